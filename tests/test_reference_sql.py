@@ -9,11 +9,11 @@ import duckdb
 import pytest
 
 from opsledger.compare import diff_spark_with_rows
-from opsledger.jobs import cafes, car_sales, timeline, workforce
+from opsledger.jobs import cafes, car_sales, streams, timeline, workforce
 from opsledger.plans.sql import reference_sql
 from opsledger.sources.tables import SCHEMAS
 
-JOBS = {name: fn for module in (car_sales, cafes, workforce, timeline)
+JOBS = {name: fn for module in (car_sales, cafes, workforce, timeline, streams)
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and not name.startswith("_")}
 
