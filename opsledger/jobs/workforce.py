@@ -79,10 +79,11 @@ def close_projects(spark: SparkSession, root: str, store: TableStore | None = No
     inp = Inputs(spark, root)
     store = _store(spark, "close_projects", store)
     result = wf.close_projects(inp.projects, inp.work_logs, inp.close_requests, as_of)
+    detail = store.write(result["detail"], "close_outcome")
     store.write(result["projects"], "projects")
-    store.append_new(result["bonus_logs"], "work_log_additions", ["id"])
-    store.write(result["rejects"], "close_rejects")
-    return store.write(result["outcome"], "close_outcome")
+    store.append_new(wf.bonus_logs(detail, as_of), "work_log_additions", ["id"])
+    store.write(wf.close_rejects(detail), "close_rejects")
+    return wf.close_outcome(detail)
 
 
 def validate_work_entries(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.functions.text import code_point_sum
 from opsledger.functions.timeutil import utc_date, utc_timestamp
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -49,9 +50,11 @@ def letter_of_sum(total: Column) -> Column:
 
 
 def text_letter(text: Column) -> Column:
-    """Checksum letter of one text: letter values (code point - 96) summed; "z" when empty/NULL."""
-    values = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("bigint") - F.lit(96))
-    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    """Checksum letter of one text: letter values (code point - 96) summed; "z" when empty/NULL.
+
+    The sum of letter values is the code point total less 96 per character.
+    """
+    total = code_point_sum(text) - F.lit(96) * F.length(text).cast("bigint")
     return F.when(text.isNull() | (F.length(text) == 0), F.lit("z")).otherwise(letter_of_sum(total))
 
 

@@ -34,9 +34,15 @@ MSG_HOURS = "Hours out of bounds"
 _CHANGE_SCHEMA = "array<struct<employee_id:string,rate_change:string>>"
 
 
-def distinct_logs(logs: DataFrame) -> DataFrame:
-    """Work logs with copies collapsed (rows sharing an id are equal)."""
-    return logs.dropDuplicates(["id"])
+def distinct_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Work logs with copies collapsed, keeping `columns` (default: all) besides the id.
+
+    Rows sharing an id are equal copies, so a distinct over the id and the wanted columns
+    is the same as keeping one row per id; it plans as a hash aggregate and shuffles only
+    the columns the job reads.
+    """
+    cols = logs.columns if columns is None else ["id"] + [c for c in columns if c != "id"]
+    return logs.select(*cols).distinct()
 
 
 # Rate changes ----------------------------------------------------------------------------
@@ -132,7 +138,11 @@ def rate_history_rebuild(employees: DataFrame, changes: DataFrame, percent: int
 
 def project_log_stats(logs: DataFrame) -> DataFrame:
     """Per project: hours logged (NULLs skipped) and distinct workers."""
-    return distinct_logs(logs).groupBy("project_id").agg(
+    return _log_stats(distinct_logs(logs, ["project_id", "employee_id", "work_hours"]))
+
+
+def _log_stats(unique_logs: DataFrame) -> DataFrame:
+    return unique_logs.groupBy("project_id").agg(
         F.sum("work_hours").alias("logged_hours"),
         F.count_distinct("employee_id").alias("workers"))
 
@@ -168,7 +178,7 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
     once per log of the project when positive. Returns the outcome rows, the projects
     snapshot, the bonus work-log rows and the rejects.
     """
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = requests.distinct()
     first = reqs.groupBy("project_id").agg(
         F.min_by("request_id", F.struct("requested_at", "request_id")).alias("_first"))
     status = projects.select(F.col("id").alias("project_id"), "is_active", "estimated_time")
@@ -180,30 +190,45 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
         F.lit(None).cast("string").alias("employee_id"), F.lit(None).cast("date").alias("work_date"),
         F.lit(None).cast("int").alias("work_hours"), F.lit(MSG_PROJECT_CLOSED).alias("message"))
 
-    stats = project_log_stats(logs)
+    unique_logs = distinct_logs(logs, ["project_id", "employee_id", "work_hours"])
+    stats = _log_stats(unique_logs)
     bonus = _bonus(F.col("estimated_time"), F.col("logged_hours"), F.col("workers"))
     payable = closing.join(stats, "project_id").select(
         "project_id", "request_id", bonus.alias("_hours")) \
         .filter(F.col("_hours").isNotNull())
-    per_log = distinct_logs(logs).select(F.col("id").alias("_log_id"), "project_id", "employee_id") \
+    per_log = unique_logs.select(F.col("id").alias("_log_id"), "project_id", "employee_id") \
         .join(payable, "project_id")
     bonus_rows = per_log.select(
         F.lit("bonus").alias("kind"), "request_id", "project_id", "employee_id",
         F.lit(as_of).alias("work_date"), F.col("_hours").alias("work_hours"),
         F.lit(None).cast("string").alias("message"), "_log_id")
-    outcome = bonus_rows.select(*CLOSE_COLUMNS).unionByName(rejects)
+    detail = bonus_rows.unionByName(rejects.withColumn("_log_id", F.lit(None).cast("string")))
 
     closed_ids = closing.select(F.col("project_id").alias("id"), F.lit(True).alias("_closed"))
     snapshot = projects.join(closed_ids, "id", "left").select(
         "id", "name",
         F.when(F.col("_closed"), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
         "estimated_time")
-    bonus_logs = bonus_rows.select(
+    return {"detail": detail, "outcome": close_outcome(detail), "projects": snapshot,
+            "bonus_logs": bonus_logs(detail, as_of), "rejects": close_rejects(detail)}
+
+
+def close_outcome(detail: DataFrame) -> DataFrame:
+    """The outcome rows of a closing run (bonus and reject rows)."""
+    return detail.select(*CLOSE_COLUMNS)
+
+
+def bonus_logs(detail: DataFrame, as_of: dt.date) -> DataFrame:
+    """Bonus rows as work-log rows; ids derive from the request and the source log, so
+    booking the same run twice adds nothing."""
+    return detail.filter(F.col("kind") == "bonus").select(
         stable_uuid("request_id", "_log_id").alias("id"), "employee_id", "project_id", "work_date",
         "work_hours", F.lit(False).alias("required_review"), F.lit(False).alias("is_paid"),
         utc_timestamp(dt.datetime(as_of.year, as_of.month, as_of.day)).alias("logged_at"))
-    return {"outcome": outcome, "projects": snapshot, "bonus_logs": bonus_logs,
-            "rejects": rejects.select("request_id", "project_id", "message")}
+
+
+def close_rejects(detail: DataFrame) -> DataFrame:
+    return detail.filter(F.col("kind") == "reject").select("request_id", "project_id", "message")
 
 
 # Time entries -------------------------------------------------------------------------------
@@ -217,7 +242,7 @@ def validate_work_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
     entries need review when hours > 16 or the work date is after the submission day or more
     than 7 days before it. Columns: the entry's own plus status, message, required_review.
     """
-    unique = entries.dropDuplicates(["entry_id"])
+    unique = entries.distinct()
     status = projects.select(F.col("id").alias("project_id"), "is_active")
     joined = unique.join(status, "project_id", "left")
     today = utc_date("submitted_at")
@@ -248,7 +273,7 @@ def accepted_as_logs(judged: DataFrame) -> DataFrame:
 
 def best_project_workers(logs: DataFrame, employees: DataFrame, n: int = 3) -> DataFrame:
     """Per project, the n staff names with the most hours (then most logs); namesakes merge."""
-    named = distinct_logs(logs).join(employees.select(F.col("id").alias("employee_id"), "name"), "employee_id")
+    named = distinct_logs(logs, ["project_id", "employee_id", "work_hours"]).join(employees.select(F.col("id").alias("employee_id"), "name"), "employee_id")
     totals = named.groupBy("project_id", "name").agg(
         F.sum("work_hours").alias("total_hours"), F.count(F.lit(1)).alias("_logs"))
     top = top_n_per_group(totals, ["project_id"],
@@ -265,7 +290,7 @@ def monthly_payroll(logs: DataFrame, employees: DataFrame, begin: dt.date = dt.d
     """
     in_range = logs.filter(F.col("work_date").between(date_lit(begin), date_lit(end))
                            & (F.col("is_paid") == F.lit(False)))
-    hours = distinct_logs(in_range).groupBy("employee_id", "required_review") \
+    hours = distinct_logs(in_range, ["employee_id", "required_review", "work_hours"]).groupBy("employee_id", "required_review") \
         .agg(F.sum("work_hours").alias("worked_hours"))
     rates = employees.select(F.col("id").alias("employee_id"), "rate")
     paid = hours.join(rates, "employee_id")
