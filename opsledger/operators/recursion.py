@@ -1,0 +1,28 @@
+"""Recursive expansion of a seed table, the DataFrame form of WITH RECURSIVE ... UNION ALL.
+
+Each level applies `step` to the rows produced by the previous level until a level is empty
+or `max_depth` is reached; the result is the union of all levels. Every few levels the
+frontier is checkpointed to the shared checkpoint folder, which cuts the growing lineage
+(a lost executor then recomputes at most those few levels).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def recursive_expand(seeds: DataFrame, step: Callable[[DataFrame], DataFrame], max_depth: int,
+                     checkpoint_every: int = 8) -> DataFrame:
+    levels = [seeds]
+    frontier = seeds
+    for depth in range(1, max_depth + 1):
+        frontier = step(frontier)
+        if depth % checkpoint_every == 0:
+            frontier = frontier.checkpoint()
+        if frontier.isEmpty():
+            break
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)

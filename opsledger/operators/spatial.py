@@ -107,34 +107,46 @@ def _closest_pair(points: DataFrame, group: list[str], id_col: str, budget_per_p
                        *[F.max(c).alias(f"hi{i}") for i, c in enumerate((x, y, z))]).first()
     n = stats["n"]
     if n < 2:
-        return _candidates(points, 1.0, group, id_col).limit(0).withColumn("distance", F.lit(0.0))
+        return _no_pairs(points, group, id_col)
     extent = max(stats[f"hi{i}"] - stats[f"lo{i}"] for i in range(3)) or 1.0
     cell = max(extent / math.sqrt(n), 1e-3)
     budget = budget_per_point * n + 10_000
-    for _ in range(60):
+    too_small = 0.0  # largest cube side proven to miss the closest pair
+    for _ in range(200):
         cells = _with_cells(points, cell)
         occupancy = cells.groupBy(*group, "_cx", "_cy", "_cz").agg(F.count(F.lit(1)).alias("_n"))
         around = _neighbour_copies(occupancy).groupBy(*group, "_cx", "_cy", "_cz") \
             .agg(F.sum("_n").alias("_near"))
         load = occupancy.join(around, group + ["_cx", "_cy", "_cz"]) \
             .agg(F.sum(F.col("_n") * F.col("_near")).alias("pairs")).first()["pairs"] or 0
-        if load > budget:
+        if load > budget and cell / 2 > too_small:
             cell /= 2
             continue
         cand = _candidates(points, cell, group, id_col).persist()
         best = cand.agg(F.min("_approx").alias("m")).first()["m"]
         if best is None or best > cell * (1 - 2 * _REL_MARGIN) - _ABS_MARGIN:
             cand.unpersist()
+            if best is None and cell > 2 * extent:
+                # Every pair of a group shares or neighbours a cube: no group has two points.
+                return _no_pairs(points, group, id_col)
+            too_small = max(too_small, cell)
             cell *= 4 if best is None else 2
             continue
         near = cand.filter(F.col("_approx") <= best * (1 + _REL_MARGIN) + _ABS_MARGIN)
         exact = near.withColumn("distance", geodesic_distance("a_lon", "a_lat", "b_lon", "b_lat"))
         result = exact.orderBy("distance", f"a_{id_col}", f"b_{id_col}").limit(1) \
             .drop("_approx", "_cx", "_cy", "_cz")
-        return spark.createDataFrame(result.collect(), result.schema)
+        rows = result.collect()
+        cand.unpersist()
+        return spark.createDataFrame(rows, result.schema)
     raise RuntimeError("closest pair search did not settle on a cube size")
 
 
+def _no_pairs(points: DataFrame, group: list[str], id_col: str) -> DataFrame:
+    return (_candidates(points, 1.0, group, id_col).limit(0).withColumn("distance", F.lit(0.0))
+            .drop("_approx", "_cx", "_cy", "_cz"))
+
+
 def polygon_cells(polygons: DataFrame, geom_col: str, cell_deg: float) -> DataFrame:
     """Each polygon repeated once per grid cell its bounding box touches."""
     pts = F.flatten(F.col(geom_col))

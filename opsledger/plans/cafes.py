@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.functions.compare import verdict
 from opsledger.functions.jsonmaps import json_number, member, object_entries
 from opsledger.functions.keys import stable_uuid
 from opsledger.functions.numeric import exact_mean, exact_sum
 from opsledger.operators import quality
+from opsledger.operators.compare import compare_tables
 from opsledger.operators.ranking import extremes_with_ties, top_n_per_group
 from opsledger.operators.rows import first_per_key, latest_per_key
 
@@ -236,12 +236,7 @@ def report_snapshot_compare(reports: DataFrame) -> DataFrame:
     rows = counting_reports(reports).select("cafe_name", "report_date", "loaded_at", "avg_check", "manager")
     last = latest_per_key(rows, ["cafe_name"], ["report_date", "loaded_at"])
     first = first_per_key(rows, ["cafe_name"], [F.col("report_date"), -F.unix_micros("loaded_at")])
-    pair = last.alias("l").join(first.alias("f"), "cafe_name")
-    columns = ["avg_check", "manager", "report_date", "loaded_at"]
-    verdicts = [F.struct(F.lit(c).alias("column"), verdict(F.col(f"l.{c}"), F.col(f"f.{c}")).alias("verdict"))
-                for c in columns]
-    return pair.select("cafe_name", F.explode(F.array(*verdicts)).alias("v")) \
-        .select("cafe_name", "v.column", "v.verdict")
+    return compare_tables(last, first, ["cafe_name"], ["avg_check", "manager", "report_date", "loaded_at"])
 
 
 # Approximate counts ------------------------------------------------------------------------

@@ -84,3 +84,13 @@ def test_daily_sales_latest_load_wins_and_negative_is_left_out(spark):
     venues = cafes.venue_dimension(reports, _menus(spark, [("A", "{}", 0)]))
     got = {(r.sales_date, r.avg_check) for r in cafes.daily_sales(reports, venues).collect()}
     assert got == {(dt.date(2021, 1, 1), Decimal("20.00")), (dt.date(2021, 1, 2), None)}
+
+
+def test_compare_tables_verdicts_and_nulls(spark):
+    from opsledger.operators.compare import compare_tables
+
+    left = spark.createDataFrame([(1, "a", 2, [1, 2, 3]), (2, None, 1, [1])], "k int, t string, n int, arr array<int>")
+    right = spark.createDataFrame([(1, "b", 1, [1, 2, 2, 4]), (2, "x", 1, [1])], "k int, t string, n int, arr array<int>")
+    got = {(r.k, r.column): r.verdict for r in compare_tables(left, right, ["k"], ["t", "n", "arr"]).collect()}
+    assert got == {(1, "t"): "Less", (1, "n"): "Greater", (1, "arr"): "Greater",
+                   (2, "t"): None, (2, "n"): "Equal", (2, "arr"): "Equal"}
