@@ -46,24 +46,28 @@ def _fold_partition(batches: Iterator[pd.DataFrame], key: str, start: str, chang
         keys = pdf[key].tolist()
         starts = pdf[start].tolist()
         changes = pdf[change].tolist()
-        rates = []
+        rates, befores = [], []
         for k, s, c in zip(keys, starts, changes):
             if k != current_key:
                 current_key = k
                 rate = None if s is None or pd.isna(s) else int(s)
+            befores.append(rate)
             rate = step_rate(rate, None if c is None or pd.isna(c) else c, floor)
             rates.append(rate)
-        yield pdf.assign(**{out: pd.array(rates, dtype="Int64")})
+        yield pdf.assign(**{out: pd.array(rates, dtype="Int64"),
+                            f"{out}_before": pd.array(befores, dtype="Int64")})
 
 
 def ordered_rate_fold(changes: DataFrame, key: str, order: list[str], start: str, change: str,
                       out: str = "rate", floor: int = 500) -> DataFrame:
     """Fold `change` percentages per `key` in `order`, starting from column `start`.
 
-    Returns the input rows with `out`, the rate right after each change.
+    Returns the input rows with `out`, the rate right after each change, and `<out>_before`.
     """
     ordered = changes.repartition(key).sortWithinPartitions(key, *order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(out, T.LongType(), True)])
+    schema = T.StructType(ordered.schema.fields + [T.StructField(out, T.LongType(), True),
+                                                   T.StructField(f"{out}_before", T.LongType(), True)])
     folded = ordered.mapInPandas(
         partial(_fold_partition, key=key, start=start, change=change, out=out, floor=floor), schema)
-    return folded.withColumn(out, folded[out].cast("int"))
+    return (folded.withColumn(out, folded[out].cast("int"))
+            .withColumn(f"{out}_before", folded[f"{out}_before"].cast("int")))

@@ -45,8 +45,15 @@ def venue_districts(venues: DataFrame, districts: DataFrame) -> DataFrame:
     return venues.join(matches, "venue_id", "left").select("name", "type", "district_name")
 
 
-def district_venue_extremes(venues: DataFrame, districts: DataFrame) -> DataFrame:
-    """Districts with the most and the fewest venues among districts holding any; ties kept."""
+def district_venue_extremes(venues: DataFrame, districts: DataFrame, include_empty: bool = False) -> DataFrame:
+    """Districts with the most and the fewest venues; ties kept.
+
+    As in the original report, only districts holding a venue take part, so an empty
+    district is never the minimum; `include_empty=True` counts them with 0.
+    """
     counts = venue_district_matches(venues, districts).groupBy("district_name") \
         .agg(F.count(F.lit(1)).alias("cnt"))
+    if include_empty:
+        counts = districts.select("district_name").join(counts, "district_name", "left") \
+            .select("district_name", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
     return extremes_with_ties(counts, "cnt", which="both").orderBy(F.desc("cnt"), "district_name")

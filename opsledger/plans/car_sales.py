@@ -32,16 +32,23 @@ def _comma() -> Column:
     return F.instr(F.col("auto"), ",")
 
 
-def parse_sales(raw: DataFrame) -> DataFrame:
-    """The raw rows with the text fields every table is cut from."""
+def parse_sales(raw: DataFrame, trim: bool = False) -> DataFrame:
+    """The raw rows with the text fields every table is cut from.
+
+    By default the model keeps its leading space and the colour the space after the comma,
+    as the original load cut them; `trim=True` strips both.
+    """
     trimmed = F.trim(F.col("person"))
+    model = F.when(_comma() > 0, F.expr("substring(auto, instr(auto, ' '), instr(auto, ',') - instr(auto, ' '))"))
+    color = F.expr("substr(auto, instr(auto, ',') + 1)")
+    if trim:
+        model, color = F.trim(model), F.trim(color)
     return raw.select(
         "*",
         (_comma() > 0).alias("has_comma"),
         F.split_part(F.col("auto"), F.lit(" "), F.lit(1)).alias("brand"),
-        F.when(_comma() > 0, F.expr("substring(auto, instr(auto, ' '), instr(auto, ',') - instr(auto, ' '))"))
-        .alias("model"),
-        F.expr("substr(auto, instr(auto, ',') + 1)").alias("color"),
+        model.alias("model"),
+        color.alias("color"),
         F.split_part(trimmed, F.lit(" "), F.lit(1)).alias("name"),
         F.split_part(trimmed, F.lit(" "), F.lit(2)).alias("surname"),
     )
@@ -63,8 +70,13 @@ def unique_buyer_rows(parsed: DataFrame) -> DataFrame:
     return grouped.filter("_rows = 1").select(*_buyer_key(), *[F.col("_row")[c].alias(c) for c in others])
 
 
-def buyer_dimension(parsed: DataFrame) -> DataFrame:
-    rows = unique_buyer_rows(parsed)
+def buyer_dimension(parsed: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Buyer triples. By default only triples on exactly one row (repeat buyers are dropped,
+    as the original load did); `keep_repeats=True` keeps one row per distinct triple."""
+    if keep_repeats:
+        rows = parsed.select(*_buyer_key()).distinct()
+    else:
+        rows = unique_buyer_rows(parsed)
     return rows.select(stable_long_id(*_buyer_key()).alias("buyer_id"), *_buyer_key())
 
 
@@ -111,9 +123,12 @@ def assert_unique_cars(cars: DataFrame) -> None:
         raise ValueError(f"brand and model must identify one car; repeated: {pairs}")
 
 
-def resolved_purchases(parsed: DataFrame) -> DataFrame:
-    """Every raw row that becomes a purchase, with its ids and the values they stand for."""
-    rows = unique_buyer_rows(parsed)
+def resolved_purchases(parsed: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Every raw row that becomes a purchase, with its ids and the values they stand for.
+
+    With `keep_repeats=True` every sale of a repeat buyer is kept (see `buyer_dimension`).
+    """
+    rows = parsed if keep_repeats else unique_buyer_rows(parsed)
     display = F.concat(F.col("name"), F.lit(" "), F.col("surname"))
     matched = rows.filter(_has_car(rows) & (F.col("person") == display))
     return matched.select(
@@ -186,10 +201,12 @@ BLOCKING_RULES = ["pk_buyer_id", "pk_origin_id", "pk_color_id", "pk_car_id", "pk
 # Reports -------------------------------------------------------------------------------
 
 
-def consumption_completeness(raw: DataFrame) -> DataFrame:
-    """Share of raw rows stating a fuel consumption (of rows having it, despite the title)."""
-    return raw.agg(share_rounded(F.count("gasoline_consumption"), F.count(F.lit(1)))
-                   .cast("decimal(3,2)").alias("share"))
+def consumption_completeness(raw: DataFrame, missing: bool = False) -> DataFrame:
+    """Share of raw rows stating a fuel consumption, as the original report computed it
+    despite its title; `missing=True` gives the share of rows lacking it instead."""
+    rows = F.count(F.lit(1))
+    part = (rows - F.count("gasoline_consumption")) if missing else F.count("gasoline_consumption")
+    return raw.agg(share_rounded(part, rows).cast("decimal(3,2)").alias("share"))
 
 
 def _mean_price() -> Column:
@@ -210,12 +227,14 @@ def monthly_price(purchases: DataFrame, year: int = 2022) -> DataFrame:
             .select("month", F.lit(year).alias("year"), "avg_price"))
 
 
-def buyer_car_lists(purchases: DataFrame) -> DataFrame:
-    """Comma-joined "brand model" entries per buyer display name (namesakes merged)."""
-    named = purchases.select(F.concat(F.col("name"), F.lit(" "), F.col("surname")).alias("person"),
+def buyer_car_lists(purchases: DataFrame, by_id: bool = False) -> DataFrame:
+    """Comma-joined "brand model" entries per buyer display name (namesakes merged, as the
+    original report grouped them); `by_id=True` keeps one row per buyer instead."""
+    named = purchases.select("buyer_id", F.concat(F.col("name"), F.lit(" "), F.col("surname")).alias("person"),
                              F.concat(F.col("brand"), F.lit(" "), F.col("model")).alias("car"))
-    return named.groupBy("person").agg(
-        F.expr("listagg(car, ',') WITHIN GROUP (ORDER BY car)").alias("cars"))
+    group = ["buyer_id", "person"] if by_id else ["person"]
+    lists = named.groupBy(*group).agg(F.expr("listagg(car, ',') WITHIN GROUP (ORDER BY car)").alias("cars"))
+    return lists.select(*group, "cars")
 
 
 def origin_list_price_range(purchases: DataFrame) -> DataFrame:

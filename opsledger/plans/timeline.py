@@ -15,15 +15,20 @@ from opsledger.functions.timeutil import utc_date, utc_timestamp
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def nearest_event(events: DataFrame, key: str, time: str, as_of: dt.datetime) -> DataFrame:
+def nearest_event(events: DataFrame, key: str, time: str, as_of: dt.datetime,
+                  all_keys: DataFrame | None = None) -> DataFrame:
     """Per key: the earliest time at or after `as_of`, else the latest before, else 1970-01-01.
 
-    One aggregation with conditional min and max, combined map-side.
+    One aggregation with conditional min and max, combined map-side. Keys without rows are
+    absent, as in the original report; pass `all_keys` (a table of keys) to list them too,
+    with the 1970 sentinel.
     """
     now = utc_timestamp(as_of)
     t = F.col(time)
     picked = events.groupBy(key).agg(
         F.min(F.when(t >= now, t)).alias("_next"), F.max(F.when(t < now, t)).alias("_prev"))
+    if all_keys is not None:
+        picked = all_keys.select(key).distinct().join(picked, key, "left")
     return picked.select(key, F.coalesce("_next", "_prev", utc_timestamp(EPOCH)).alias(time))
 
 
@@ -58,13 +63,17 @@ def text_letter(text: Column) -> Column:
     return F.when(text.isNull() | (F.length(text) == 0), F.lit("z")).otherwise(letter_of_sum(total))
 
 
-def letter_checksum(docs: DataFrame, group: str = "source", text: str = "text") -> DataFrame:
+def letter_checksum(docs: DataFrame, group: str = "source", text: str = "text",
+                    letters_only: bool = False) -> DataFrame:
     """One checksum letter per group from the letters of its documents (order irrelevant).
 
     Each document is reduced to its letter in the JVM; the group sums letter values with a
-    map-side combined aggregate.
+    map-side combined aggregate. Every character counts by default, as in the original
+    functions; `letters_only=True` counts only the letters a to z, which keeps every
+    result inside a to z.
     """
-    per_doc = docs.select(group, (F.ascii(text_letter(F.col(text))) - F.lit(96)).cast("bigint").alias("_v"))
+    source = F.regexp_replace(F.col(text), "[^a-z]", "") if letters_only else F.col(text)
+    per_doc = docs.select(group, (F.ascii(text_letter(source)) - F.lit(96)).cast("bigint").alias("_v"))
     return per_doc.groupBy(group).agg(F.sum("_v").alias("_s")).select(
         group, letter_of_sum(F.col("_s")).alias("letter"))
 

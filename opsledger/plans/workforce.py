@@ -30,6 +30,7 @@ BONUS_SHARE = Decimal("0.75")
 HISTORY_START = dt.date(2020, 12, 26)
 MSG_PROJECT_CLOSED = "Project closed"
 MSG_HOURS = "Hours out of bounds"
+MSG_NOT_FOUND = "Project not found"
 
 _CHANGE_SCHEMA = "array<struct<employee_id:string,rate_change:string>>"
 
@@ -78,7 +79,7 @@ def fold_rate_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     applied = changes.withColumn("_key", F.lower("employee_id")).join(staff, "_key")
     folded = ordered_rate_fold(applied, "_key", CHANGE_ORDER, "start_rate", "rate_change", "rate", RATE_FLOOR)
     return folded.select("request_id", "position", F.col("staff_id").alias("employee_id"), "rate",
-                         utc_date("requested_at").alias("from_date"), "requested_at")
+                         utc_date("requested_at").alias("from_date"), "requested_at", "rate_before")
 
 
 def apply_written_rates(employees: DataFrame, written: DataFrame) -> DataFrame:
@@ -116,8 +117,11 @@ def history_backfill(employees: DataFrame, from_date: dt.date = HISTORY_START) -
                             F.lit(from_date).alias("from_date"))
 
 
-def history_rows(written: DataFrame) -> DataFrame:
-    """Rate history rows recorded for written staff rows (one per write)."""
+def history_rows(written: DataFrame, changed_only: bool = False) -> DataFrame:
+    """Rate history rows recorded for written staff rows: one per write, as the original
+    trigger fired on every update; `changed_only=True` keeps only writes that changed the rate."""
+    if changed_only:
+        written = written.filter(~F.col("rate").eqNullSafe(F.col("rate_before")))
     return written.select("request_id", "position", "employee_id", "rate", "from_date")
 
 
@@ -169,7 +173,8 @@ CLOSE_COLUMNS = ["kind", "request_id", "project_id", "employee_id", "work_date",
 
 
 def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
-                   as_of: dt.date = dt.date(2024, 7, 1)) -> dict[str, DataFrame]:
+                   as_of: dt.date = dt.date(2024, 7, 1), per_worker: bool = False,
+                   reject_unknown: bool = False) -> dict[str, DataFrame]:
     """Close requested projects in request order.
 
     The first request of a project that is not inactive closes it (unknown projects and
@@ -177,18 +182,28 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
     A closed project books floor(0.75 * (estimate - logged) / workers) hours, capped at 16,
     once per log of the project when positive. Returns the outcome rows, the projects
     snapshot, the bonus work-log rows and the rejects.
+
+    Options give the evident intent where the original procedure differs from it:
+    `per_worker=True` books one bonus row per distinct worker instead of one per log, and
+    `reject_unknown=True` rejects requests for projects that do not exist ("Project not found").
     """
     reqs = requests.distinct()
     first = reqs.groupBy("project_id").agg(
         F.min_by("request_id", F.struct("requested_at", "request_id")).alias("_first"))
     status = projects.select(F.col("id").alias("project_id"), "is_active", "estimated_time")
     judged = reqs.join(first, "project_id").join(status, "project_id", "left")
-    closes = (F.col("request_id") == F.col("_first")) & F.coalesce(F.col("is_active"), F.lit(True))
+    known = F.lit(True)
+    if reject_unknown:
+        judged = judged.join(projects.select(F.col("id").alias("project_id"), F.lit(True).alias("_known")),
+                             "project_id", "left")
+        known = F.col("_known").isNotNull()
+    closes = (F.col("request_id") == F.col("_first")) & F.coalesce(F.col("is_active"), F.lit(True)) & known
     closing = judged.filter(closes)
     rejects = judged.filter(~closes).select(
         F.lit("reject").alias("kind"), "request_id", "project_id",
         F.lit(None).cast("string").alias("employee_id"), F.lit(None).cast("date").alias("work_date"),
-        F.lit(None).cast("int").alias("work_hours"), F.lit(MSG_PROJECT_CLOSED).alias("message"))
+        F.lit(None).cast("int").alias("work_hours"),
+        F.when(known, F.lit(MSG_PROJECT_CLOSED)).otherwise(F.lit(MSG_NOT_FOUND)).alias("message"))
 
     unique_logs = distinct_logs(logs, ["project_id", "employee_id", "work_hours"])
     stats = _log_stats(unique_logs)
@@ -196,8 +211,10 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
     payable = closing.join(stats, "project_id").select(
         "project_id", "request_id", bonus.alias("_hours")) \
         .filter(F.col("_hours").isNotNull())
-    per_log = unique_logs.select(F.col("id").alias("_log_id"), "project_id", "employee_id") \
-        .join(payable, "project_id")
+    per_log = unique_logs.select(F.col("id").alias("_log_id"), "project_id", "employee_id")
+    if per_worker:
+        per_log = per_log.groupBy("project_id", "employee_id").agg(F.min("_log_id").alias("_log_id"))
+    per_log = per_log.join(payable, "project_id")
     bonus_rows = per_log.select(
         F.lit("bonus").alias("kind"), "request_id", "project_id", "employee_id",
         F.lit(as_of).alias("work_date"), F.col("_hours").alias("work_hours"),
@@ -234,16 +251,17 @@ def close_rejects(detail: DataFrame) -> DataFrame:
 # Time entries -------------------------------------------------------------------------------
 
 
-def validate_work_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
+def validate_work_entries(entries: DataFrame, projects: DataFrame, reject_unknown: bool = False) -> DataFrame:
     """Judge each entry: rejected with a reason, or accepted with a review flag.
 
     Rules in order: the project is inactive ("Project closed"; unknown projects and NULL
     status pass); hours below 1 or above 24 ("Hours out of bounds"; NULL passes). Accepted
     entries need review when hours > 16 or the work date is after the submission day or more
     than 7 days before it. Columns: the entry's own plus status, message, required_review.
+    `reject_unknown=True` also rejects entries for projects that do not exist.
     """
     unique = entries.distinct()
-    status = projects.select(F.col("id").alias("project_id"), "is_active")
+    status = projects.select(F.col("id").alias("project_id"), "is_active", F.lit(True).alias("_known"))
     joined = unique.join(status, "project_id", "left")
     today = utc_date("submitted_at")
     closed = F.coalesce(F.col("is_active") == F.lit(False), F.lit(False))
@@ -251,7 +269,10 @@ def validate_work_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
     review = (F.coalesce(F.col("hours") > 16, F.lit(False))
               | F.coalesce(F.col("work_date") > today, F.lit(False))
               | F.coalesce(F.col("work_date") < F.date_sub(today, 7), F.lit(False)))
-    message = F.when(closed, MSG_PROJECT_CLOSED).when(bad_hours, MSG_HOURS)
+    message = F.when(closed, MSG_PROJECT_CLOSED)
+    if reject_unknown:
+        message = message.when(F.col("_known").isNull(), MSG_NOT_FOUND)
+    message = message.when(bad_hours, MSG_HOURS)
     return joined.select(
         *unique.columns, F.when(message.isNull(), "accepted").otherwise("rejected").alias("status"),
         message.alias("message"), F.when(message.isNull(), review).alias("required_review"))
@@ -271,27 +292,41 @@ def accepted_as_logs(judged: DataFrame) -> DataFrame:
 # Reports -------------------------------------------------------------------------------------
 
 
-def best_project_workers(logs: DataFrame, employees: DataFrame, n: int = 3) -> DataFrame:
-    """Per project, the n staff names with the most hours (then most logs); namesakes merge."""
-    named = distinct_logs(logs, ["project_id", "employee_id", "work_hours"]).join(employees.select(F.col("id").alias("employee_id"), "name"), "employee_id")
-    totals = named.groupBy("project_id", "name").agg(
+def best_project_workers(logs: DataFrame, employees: DataFrame, n: int = 3, by_id: bool = False) -> DataFrame:
+    """Per project, the n staff names with the most hours (then most logs).
+
+    Namesakes merge, as the original function grouped by name; `by_id=True` ranks
+    employees instead (the result then also carries employee_id).
+    """
+    named = distinct_logs(logs, ["project_id", "employee_id", "work_hours"]).join(
+        employees.select(F.col("id").alias("employee_id"), "name"), "employee_id")
+    group = ["project_id", "employee_id", "name"] if by_id else ["project_id", "name"]
+    totals = named.groupBy(*group).agg(
         F.sum("work_hours").alias("total_hours"), F.count(F.lit(1)).alias("_logs"))
     top = top_n_per_group(totals, ["project_id"],
                           [F.desc_nulls_first("total_hours"), F.desc("_logs"), F.asc("name")], n)
-    return top.select("project_id", "name", F.col("total_hours").cast("bigint"))
+    keep = ["project_id", "employee_id", "name"] if by_id else ["project_id", "name"]
+    return top.select(*keep, F.col("total_hours").cast("bigint"))
 
 
 def monthly_payroll(logs: DataFrame, employees: DataFrame, begin: dt.date = dt.date(2024, 4, 1),
-                    end: dt.date = dt.date(2024, 4, 30)) -> DataFrame:
+                    end: dt.date = dt.date(2024, 4, 30), merge_review: bool = False) -> DataFrame:
     """Pay for unpaid hours in [begin, end] at the current rate, hours above 160 at 1.25.
 
     One row per (employee, review flag): flagged hours have their own threshold. The filter
     runs before copies are collapsed (copies are equal, so they pass or fail together).
+    `merge_review=True` pays each employee's hours together, with one 160-hour threshold,
+    and flags the row when any of its hours need review.
     """
     in_range = logs.filter(F.col("work_date").between(date_lit(begin), date_lit(end))
                            & (F.col("is_paid") == F.lit(False)))
-    hours = distinct_logs(in_range, ["employee_id", "required_review", "work_hours"]).groupBy("employee_id", "required_review") \
-        .agg(F.sum("work_hours").alias("worked_hours"))
+    unique = distinct_logs(in_range, ["employee_id", "required_review", "work_hours"])
+    if merge_review:
+        hours = unique.groupBy("employee_id").agg(
+            F.sum("work_hours").alias("worked_hours"),
+            F.coalesce(F.bool_or("required_review"), F.lit(False)).alias("required_review"))
+    else:
+        hours = unique.groupBy("employee_id", "required_review").agg(F.sum("work_hours").alias("worked_hours"))
     rates = employees.select(F.col("id").alias("employee_id"), "rate")
     paid = hours.join(rates, "employee_id")
     worked = F.col("worked_hours").cast("decimal(20,0)")

@@ -97,3 +97,18 @@ def test_enforce_schema_refuses_unreadable_text(spark):
     df = spark.createDataFrame([Row(id="x1")])
     with pytest.raises(Exception):
         enforce_schema(df, SALES_SCHEMA.__class__([SALES_SCHEMA["id"]])).collect()
+
+
+def test_options_keep_repeats_trim_missing_and_by_id(spark):
+    raw = _raw(spark, [
+        ("Acme Road Star, red", True, "100.00", "Ann Lee", "1", 0, "USA"),
+        ("Acme Road Star, red", False, "120.00", "Ann Lee", "1", 0, "USA"),
+        ("Acme Road Star, red", True, "90.00", "Ann Lee", "2", 0, "USA"),
+    ])
+    parsed = car.parse_sales(raw, trim=True)
+    assert {(r.model, r.color) for r in parsed.collect()} == {("Road Star", "red")}
+    assert car.buyer_dimension(parsed, keep_repeats=True).count() == 2
+    assert car.resolved_purchases(parsed, keep_repeats=True).count() == 3
+    lists = car.buyer_car_lists(car.resolved_purchases(parsed, keep_repeats=True), by_id=True).collect()
+    assert sorted(r.cars for r in lists) == ["Acme Road Star", "Acme Road Star,Acme Road Star"]
+    assert car.consumption_completeness(raw, missing=True).first().share == Decimal("0.33")

@@ -68,3 +68,13 @@ def test_recursive_expand_steps_like_the_closed_form(spark):
            .agg(F.max("v").alias("m")).collect()}
     closed = {r.bound: r.m for r in bounds.select("bound", timeline.max_pronic_below(F.col("bound")).alias("m")).collect()}
     assert {b: got.get(b, 0) for b in closed} == closed
+
+
+def test_options_all_keys_and_letters_only(spark):
+    df = spark.createDataFrame([(1, None, None)], SCHEMAS["dividends"])
+    keys = spark.createDataFrame([(1,), (2,)], "client_id long")
+    now = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    got = {r.client_id for r in timeline.nearest_event(df, "client_id", "dividend_time", now, all_keys=keys).collect()}
+    assert got == {1, 2}
+    docs = spark.createDataFrame([(1, "A b!", "s")], "doc_id long, text string, source string")
+    assert timeline.letter_checksum(docs, letters_only=True).first().letter == "b"

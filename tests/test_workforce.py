@@ -110,3 +110,25 @@ def test_work_log_audit_first_rule(spark):
     got = {r.id: r.reason for r in wf.work_log_audit(logs, emps, projects).collect()}
     assert got == {"L1": "unknown employee", "L2": "unknown project", "L3": "hours missing",
                    "L4": "hours out of bounds", "L5": None}
+
+
+def test_options_per_worker_unknown_projects_and_merged_review(spark):
+    projects = _projects(spark, [("P1", "one", True, 100)])
+    logs = _logs(spark, [("L1", "E1", "P1", 1, 20, False, False), ("L2", "E1", "P1", 2, 20, True, False),
+                         ("L3", "E2", "P1", 3, 20, False, False)])
+    reqs = spark.createDataFrame([(1, "P1", T0), (2, "P9", T0)], SCHEMAS["close_requests"])
+    out = wf.close_projects(projects, logs, reqs, dt.date(2024, 7, 1), per_worker=True, reject_unknown=True)
+    rows = sorted((r.kind, r.request_id, r.employee_id, r.work_hours, r.message) for r in out["outcome"].collect())
+    assert rows == [("bonus", 1, "E1", 15, None), ("bonus", 1, "E2", 15, None),
+                    ("reject", 2, None, None, "Project not found")]
+    emps = spark.createDataFrame([("E1", "a", 500, dt.date(2020, 1, 1))], SCHEMAS["employees"])
+    merged = wf.monthly_payroll(logs, emps, merge_review=True).collect()
+    assert [(r.id, r.required_review, r.worked_hours) for r in merged] == [("E1", True, 40)]
+
+
+def test_history_changed_only_skips_unchanged_writes(spark):
+    emps = _employees(spark, [500])
+    reqs = _requests(spark, ['[{"employee_id": "E0", "rate_change": -10}, {"employee_id": "E0", "rate_change": 10}]'])
+    written = wf.fold_rate_changes(emps, wf.parse_rate_requests(reqs)[0])
+    assert [r.rate for r in wf.history_rows(written).orderBy("position").collect()] == [500, 550]
+    assert [r.rate for r in wf.history_rows(written, changed_only=True).collect()] == [550]
