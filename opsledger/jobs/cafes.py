@@ -150,8 +150,7 @@ def cafe_model_load(spark: SparkSession, root: str, store: TableStore | None = N
     q = quality
     report = store.write(q.union_reports([
         q.unique_violations(venues, "venues", "pk_venue_id", ["venue_id"]),
-        q.unique_violations(managers, "managers", "pk_manager_id", ["manager_id"]),
-        q.unique_violations(managers, "managers", "unique_phone", ["phone"]),
+        q.unique_violations_many(managers, "managers", {"pk_manager_id": ["manager_id"], "unique_phone": ["phone"]}),
         q.unique_violations(spans, "work_dates", "pk_venue_manager", ["venue_id", "manager_id"]),
         q.foreign_key_violations(spans, "work_dates", "fk_venue", ["venue_id"], venues, ["venue_id"]),
         q.foreign_key_violations(spans, "work_dates", "fk_manager", ["manager_id"], managers, ["manager_id"]),

@@ -39,6 +39,39 @@ def unique_violations(df: DataFrame, table: str, rule: str, keys: list[str]) ->
     return _report(groups, table, rule, F.sum("_n"))
 
 
+def unique_violations_many(df: DataFrame, table: str, rules: dict[str, list[str]]) -> DataFrame:
+    """Several unique rules of one table in one aggregation (one shuffle) via grouping sets.
+
+    Each rule's key set is grouped together with a flag saying all its parts are non-NULL;
+    `grouping_id()` tells which rule a group belongs to.
+    """
+    names = list(rules)
+    key_cols = list(dict.fromkeys(c for keys in rules.values() for c in keys))
+    flags = [f"_ok{i}" for i in range(len(names))]
+    flagged = df.select(*key_cols, *[
+        reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in rules[name]]).alias(flag)
+        for name, flag in zip(names, flags)])
+    all_cols = key_cols + flags
+    sets = [rules[name] + [flag] for name, flag in zip(names, flags)]
+    groups = flagged.groupingSets(sets, *all_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid"))
+    width = len(all_cols)
+    gid_of = {}
+    for name, keys in zip(names, sets):
+        gid_of[name] = sum(1 << (width - 1 - j) for j, c in enumerate(all_cols) if c not in keys)
+    rule = F.lit(None).cast("string")
+    ok = F.lit(False)
+    for (name, gid), flag in zip(gid_of.items(), flags):
+        rule = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(rule)
+        ok = F.when(F.col("_gid") == gid, F.col(flag)).otherwise(ok)
+    broken = groups.select(rule.alias("rule"), ok.alias("_ok"), "_n").filter(F.col("_ok") & (F.col("_n") > 1))
+    per_rule = broken.groupBy("rule").agg(F.sum("_n").alias("violations"))
+    spark = df.sparkSession
+    all_rules = spark.createDataFrame([(n,) for n in names], "rule string")
+    return all_rules.join(per_rule, "rule", "left").select(
+        F.lit(table).alias("table_name"), "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+
+
 def not_null_violations(df: DataFrame, table: str, rule: str, col: str) -> DataFrame:
     return _report(df, table, rule, F.count_if(F.col(col).isNull()))
 

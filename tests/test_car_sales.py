@@ -112,3 +112,15 @@ def test_options_keep_repeats_trim_missing_and_by_id(spark):
     lists = car.buyer_car_lists(car.resolved_purchases(parsed, keep_repeats=True), by_id=True).collect()
     assert sorted(r.cars for r in lists) == ["Acme Road Star", "Acme Road Star,Acme Road Star"]
     assert car.consumption_completeness(raw, missing=True).first().share == Decimal("0.33")
+
+
+def test_grouped_unique_checks_equal_single_checks(spark):
+    from opsledger.operators import quality
+
+    # Made-up keyed rows with repeats and NULL key parts.
+    df = spark.createDataFrame([(1, "a", "x"), (1, "b", None), (2, "a", None), (3, None, "y"), (3, "c", "y")],
+                               "k int, p string, q string")
+    rules = {"k": ["k"], "p": ["p"], "pq": ["p", "q"], "q": ["q"]}
+    many = {r.rule: r.violations for r in quality.unique_violations_many(df, "t", rules).collect()}
+    single = {name: quality.unique_violations(df, "t", name, keys).first().violations for name, keys in rules.items()}
+    assert many == single == {"k": 4, "p": 2, "pq": 0, "q": 2}
