@@ -162,3 +162,14 @@ def cafe_model_load(spark: SparkSession, root: str, store: TableStore | None = N
     q.assert_no_violations(report, ["pk_venue_id", "pk_manager_id", "pk_venue_manager", "pk_date_venue",
                                     "fk_venue", "fk_manager", "check_nonnegative"])
     return sales.select(*cafes.SALES_COLUMNS)
+
+
+def venue_monthly_check_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean check per venue with a rolling three-month average."""
+    return cafes.monthly_check_trend(_sales(Inputs(spark, root)))
+
+
+def manager_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Separate stints of each manager at each venue (a return starts a new stint)."""
+    inp = Inputs(spark, root)
+    return cafes.manager_stints(inp.cafe_reports, _venues(inp))

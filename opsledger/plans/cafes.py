@@ -247,3 +247,52 @@ def approx_venue_managers(reports: DataFrame, lg_k: int = 12) -> DataFrame:
     pair = F.to_json(F.struct(F.col("manager").alias("m"), F.col("manager_phone").alias("p")))
     return valid_reports(reports).groupBy("cafe_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).cast("bigint").alias("managers"))
+
+
+# Trends and stints ---------------------------------------------------------------------------
+
+
+def monthly_check_trend(sales: DataFrame) -> DataFrame:
+    """Per venue and calendar month: mean daily check, reporting days, and the mean of the
+    monthly means over the three calendar months ending with this one.
+
+    Sales are reduced to one row per venue and month before the window, so each window
+    partition holds at most one row per month of the venue's history.
+    """
+    from pyspark.sql import Window
+
+    monthly = sales.groupBy("name", "type", F.trunc("sales_date", "month").alias("month_start")).agg(
+        exact_mean(exact_sum("avg_check"), F.count("avg_check")).alias("_mean"),
+        F.count(F.lit(1)).alias("days"))
+    index = F.year("month_start") * 12 + F.month("month_start")
+    last_three = Window.partitionBy("name", "type").orderBy(index).rangeBetween(-2, 0)
+    rolling = F.sum("_mean").over(last_three) / F.count("_mean").over(last_three)
+    return monthly.select(
+        "name", "type", "month_start", F.round("_mean", 2).cast("decimal(18,2)").alias("avg_check"),
+        F.col("days").cast("bigint"), F.round(rolling, 2).cast("decimal(18,2)").alias("rolling_3m_avg"))
+
+
+def manager_stints(reports: DataFrame, venues: DataFrame) -> DataFrame:
+    """Unbroken runs of report days of one manager at one venue.
+
+    Each venue day takes the manager of its latest-loaded valid row. A stint ends when
+    another manager reports for the venue, so a manager who leaves and returns gets two
+    stints (tenure spans merge them). Days are reduced per venue first, so a window
+    partition holds at most one row per calendar day of the venue's history.
+    """
+    from pyspark.sql import Window
+
+    daily = latest_per_key(
+        valid_reports(reports).select("cafe_name", "report_date", "manager", "manager_phone", "loaded_at"),
+        ["cafe_name", "report_date"], "loaded_at")
+    daily = daily.join(venues.select(F.col("name").alias("cafe_name")).distinct(), "cafe_name", "left_semi")
+    by_day = Window.partitionBy("cafe_name").orderBy("report_date")
+    who = F.struct("manager", "manager_phone")
+    changed = F.coalesce(F.lag(who).over(by_day) != who, F.lit(True)).cast("int")
+    runs = daily.withColumn("_new", changed).withColumn(
+        "_stint", F.sum("_new").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy("cafe_name", "_stint", "manager", "manager_phone").agg(
+        F.min("report_date").alias("date_begin"), F.max("report_date").alias("date_end"),
+        F.count(F.lit(1)).alias("report_days")).select(
+        F.col("cafe_name").alias("venue_name"), F.col("manager").alias("manager_name"), "manager_phone",
+        "date_begin", "date_end", F.col("report_days").cast("bigint"))

@@ -94,3 +94,18 @@ def test_compare_tables_verdicts_and_nulls(spark):
     got = {(r.k, r.column): r.verdict for r in compare_tables(left, right, ["k"], ["t", "n", "arr"]).collect()}
     assert got == {(1, "t"): "Less", (1, "n"): "Greater", (1, "arr"): "Greater",
                    (2, "t"): None, (2, "n"): "Equal", (2, "arr"): "Equal"}
+
+
+def test_manager_stints_split_on_return(spark):
+    day = lambda d: dt.date(2021, 1, d)
+    rows = [(day(1), "A", "bar", Decimal("1"), "Ann", "1", 37.5, 55.7, T0),
+            (day(2), "A", "bar", Decimal("1"), "Ann", "1", 37.5, 55.7, T0),
+            (day(3), "A", "bar", Decimal("1"), "Bob", "2", 37.5, 55.7, T0),
+            (day(3), "A", "bar", Decimal("1"), "Ann", "1", 37.5, 55.7, T0 + dt.timedelta(days=1)),
+            (day(5), "A", "bar", Decimal("1"), "Bob", "2", 37.5, 55.7, T0),
+            (day(9), "A", "bar", Decimal("1"), "Ann", "1", 37.5, 55.7, T0)]
+    reports = spark.createDataFrame(rows, SCHEMAS["cafe_reports"])
+    venues = cafes.venue_dimension(reports, _menus(spark, [("A", "{}", 0)]))
+    got = sorted((r.manager_name, r.date_begin.day, r.date_end.day, r.report_days)
+                 for r in cafes.manager_stints(reports, venues).collect())
+    assert got == [("Ann", 1, 3, 3), ("Ann", 9, 9, 1), ("Bob", 5, 5, 1)]
