@@ -92,12 +92,13 @@ def _closest_pair(points: DataFrame, group: list[str], id_col: str, budget_per_p
             .filter("_n > 1").limit(1).collect())
     if same:
         row = same[0]
-        data = [tuple(row["_a"][c] for c in cols) + tuple(row["_b"][c] for c in cols) + (0.0,)]
-        names = [f"a_{c}" for c in cols] + [f"b_{c}" for c in cols] + ["distance"]
-        schema = points.select(*[F.col(c).alias(f"a_{c}") for c in cols],
-                               *[F.col(c).alias(f"b_{c}") for c in cols],
+        others = [c for c in cols if c not in group]
+        data = [tuple(row[g] for g in group) + tuple(row["_a"][c] for c in others)
+                + tuple(row["_b"][c] for c in others) + (0.0,)]
+        schema = points.select(*group, *[F.col(c).alias(f"a_{c}") for c in others],
+                               *[F.col(c).alias(f"b_{c}") for c in others],
                                F.lit(0.0).alias("distance")).schema
-        return spark.createDataFrame(data, schema).toDF(*names)
+        return spark.createDataFrame(data, schema)
 
     # 2. Search the cube size: small enough to bound candidates, large enough that the best
     #    candidate is closer than one cube side (then no closer pair can be missed).

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,11 +37,14 @@ def _checkpoint(store: TableStore, name: str) -> str:
 
 
 def _latest_batch_per_group(store: TableStore, table: str, group: list[str]) -> DataFrame:
-    """All rows of the newest batch that wrote each group."""
+    """All rows of the newest batch that wrote each group.
+
+    The newest batch per group is a map-side combined max (one row per group), joined
+    back on (group, batch); a group with very many rows never gathers in one task.
+    """
     log = store.read_batches(table)
-    newest = Window.partitionBy(*group)
-    return (log.withColumn("_newest", F.max("batch").over(newest))
-            .filter(F.col("batch") == F.col("_newest")).drop("_newest", "batch"))
+    newest = log.groupBy(*group).agg(F.max("batch").alias("batch"))
+    return log.join(newest, group + ["batch"], "left_semi").drop("batch")
 
 
 # Posts ------------------------------------------------------------------------------------

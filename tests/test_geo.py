@@ -58,8 +58,10 @@ def test_pairs_within_equals_brute_force(spark, radius):
 
 def test_closest_pair_same_point_gives_zero(spark):
     _, df = _points(spark, 60, seed=3)
-    row = closest_pair(df, ["type"], "venue_id").first()
-    assert row.distance == 0.0 and {row.a_name, row.b_name} == {"same1", "same2"}
+    result = closest_pair(df, ["type"], "venue_id")
+    row = result.first()
+    assert row.distance == 0.0 and {row.a_name, row.b_name} == {"same1", "same2"} and row.type == "bar"
+    assert set(result.columns) == set(pairs_within(df, 1.0, ["type"], "venue_id").columns)
 
 
 def test_closest_pair_equals_brute_force(spark):
