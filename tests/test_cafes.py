@@ -109,3 +109,32 @@ def test_manager_stints_split_on_return(spark):
     got = sorted((r.manager_name, r.date_begin.day, r.date_end.day, r.report_days)
                  for r in cafes.manager_stints(reports, venues).collect())
     assert got == [("Ann", 1, 3, 3), ("Ann", 9, 9, 1), ("Bob", 5, 5, 1)]
+
+
+def test_menu_jobs_on_real_menus_equal_python_json(spark, data_dir):
+    from decimal import ROUND_HALF_UP
+
+    from opsledger.jobs import cafes as cafe_jobs
+    from opsledger.sources.tables import Inputs
+
+    root = str(data_dir / "sf0.1")
+    inp = Inputs(spark, root)
+    latest = {}
+    for r in inp.cafe_menus.collect():
+        if r.cafe_name not in latest or r.updated_at > latest[r.cafe_name][0]:
+            latest[r.cafe_name] = (r.updated_at, json.loads(r.menu))
+    expected_items = {(n, s, i): Decimal(str(p)).quantize(Decimal("0.01"))
+                      for n, (_, m) in latest.items() for s, sec in m.items() if isinstance(sec, dict)
+                      for i, p in sec.items()}
+    got_items = {(r.cafe_name, r.section, r.item): r.price for r in cafe_jobs.menu_items(spark, root).collect()}
+    assert got_items == expected_items
+
+    venues = {r.name: json.loads(r.menu) for r in cafes.venue_dimension(inp.cafe_reports, inp.cafe_menus).collect()}
+    counts = {n: len(m["Пицца"]) for n, m in venues.items() if m.get("Пицца") is not None}
+    top = max(counts.values())
+    assert {(r.name, r.cnt) for r in cafe_jobs.largest_pizza_menu(spark, root).collect()} == \
+        {(n, c) for n, c in counts.items() if c == top}
+    best = {n: max(int(Decimal(str(p)).quantize(Decimal(1), ROUND_HALF_UP)) for p in m["Пицца"].values())
+            for n, m in venues.items() if m.get("Пицца")}
+    got = {r.restaurant: r.price for r in cafe_jobs.priciest_pizza(spark, root).collect()}
+    assert got == best

@@ -102,3 +102,52 @@ def test_district_extremes_keep_ties(spark):
                                    "venue_id string, name string, type string, lon double, lat double")
     got = {(r.district_name, r.cnt) for r in cafe_geo.district_venue_extremes(venues, polys).collect()}
     assert got == {("A", 2), ("B", 1), ("C", 1)}
+
+
+def _even_odd(ring, x, y):
+    inside = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        if (y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1:
+            inside = not inside
+    return inside
+
+
+def _on_ring(ring, x, y):
+    return any((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) == 0
+               and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2)
+               for (x1, y1), (x2, y2) in zip(ring, ring[1:]))
+
+
+def test_spatial_jobs_on_real_venues_equal_brute_force(spark, data_dir):
+    from opsledger.jobs import cafes as cafe_jobs
+    from opsledger.sources.tables import Inputs
+
+    root = str(data_dir / "sf0.1")
+    inp = Inputs(spark, root)
+    from opsledger.plans import cafes as cafe_plans
+    venues = [r.asDict() for r in cafe_plans.venue_dimension(inp.cafe_reports, inp.cafe_menus).collect()]
+
+    pairs = []
+    for a, b in itertools.combinations(venues, 2):
+        if a["type"] == b["type"]:
+            pairs.append((vincenty_inverse([a["lon"]], [a["lat"]], [b["lon"]], [b["lat"]])[0], a["name"], b["name"]))
+    within = {frozenset((x, y)) for d, x, y in pairs if d <= 200.0}
+    got = {frozenset((r.name_1, r.name_2)) for r in cafe_jobs.venue_pairs_within_distance(spark, root).collect()}
+    assert got == within
+    closest = cafe_jobs.closest_venue_pair(spark, root).first()
+    assert closest.distance == pytest.approx(min(pairs)[0], abs=1e-6)
+
+    districts = [(r.district_name, [[(p.lon, p.lat) for p in ring] for ring in r.district_geom])
+                 for r in inp.districts.collect()]
+    expected = {}
+    for v in venues:
+        x, y = v["lon"], v["lat"]
+        hit = None
+        for name, rings in districts:
+            if any(_on_ring(ring, x, y) for ring in rings):
+                continue
+            if _even_odd(rings[0], x, y) and not any(_even_odd(h, x, y) for h in rings[1:]):
+                hit = name
+        expected[v["name"]] = hit
+    got = {r.name: r.district_name for r in cafe_jobs.venue_districts(spark, root).collect()}
+    assert got == expected
