@@ -2,7 +2,9 @@
 
 A `TableStore` is one folder of Parquet tables. Writes never replace data: a table is
 written once per store (`write`) or grown by keyed, idempotent appends (`append_new`).
-A fresh store per run keeps earlier runs intact; reusing a store makes reruns idempotent.
+A fresh store per run keeps earlier runs intact. Rerunning a job into the same store
+completes what is missing: tables already written completely are kept as they are, and
+keyed appends add only rows whose key is new, so nothing is booked twice.
 Append-only change logs (`append_batch`) carry a batch number so that a replayed
 micro-batch rewrites only its own folder, and readers keep the newest version per key.
 """
@@ -33,17 +35,32 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def exists(self, table: str) -> bool:
+        return self._exists(self.path(table))
+
+    def complete(self, table: str) -> bool:
+        """True when a write of `table` committed (Spark leaves a _SUCCESS marker)."""
+        return self._exists(f"{self.path(table)}/_SUCCESS")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write `df` as a new table and return it read back (which also cuts its lineage)."""
+        """Write `df` as a new table and return it read back (which also cuts its lineage).
+
+        A table this store already holds completely is returned as it is (a rerun of the
+        same job); a table left half-written by a failed run is reported, not removed.
+        """
+        if self.complete(table):
+            return self.read(table)
+        if self.exists(table):
+            raise RuntimeError(f"{self.path(table)} holds an unfinished write; use a new store")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
