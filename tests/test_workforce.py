@@ -132,3 +132,29 @@ def test_history_changed_only_skips_unchanged_writes(spark):
     written = wf.fold_rate_changes(emps, wf.parse_rate_requests(reqs)[0])
     assert [r.rate for r in wf.history_rows(written).orderBy("position").collect()] == [500, 550]
     assert [r.rate for r in wf.history_rows(written, changed_only=True).collect()] == [550]
+
+
+def test_fold_equals_sequential_python_under_any_partitioning(spark):
+    import random
+
+    from opsledger.operators.fold import ordered_rate_fold
+
+    for seed in (1, 2, 3):
+        rnd = random.Random(seed)
+        starts = {f"E{i}": rnd.choice([None, 480, 500, 900, 1500]) for i in range(6)}
+        rows = []
+        for n in range(300):
+            # One employee takes about a third of the changes; times repeat so order falls to ids.
+            key = "E0" if rnd.random() < 0.33 else f"E{rnd.randrange(1, 6)}"
+            pct = None if rnd.random() < 0.03 else Decimal(rnd.randrange(-400, 400)) / 10
+            rows.append((key, starts[key], rnd.randrange(20), n, rnd.randrange(3), pct))
+        df = spark.createDataFrame(rows, "k string, start int, t int, req long, pos int, pct decimal(12,4)")
+        expected = {}
+        for key in starts:
+            rate = starts[key]
+            for _, _, t, req, pos, pct in sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[3], r[4])):
+                rate = step_rate(rate, pct, 500)
+                expected[req] = rate
+        for parts in (1, 7):
+            folded = ordered_rate_fold(df.repartition(parts), "k", ["t", "req", "pos"], "start", "pct")
+            assert {r.req: r.rate for r in folded.collect()} == expected, (seed, parts)
