@@ -85,9 +85,18 @@ def daily_post_count_result(store: TableStore) -> DataFrame:
 # Time entries --------------------------------------------------------------------------------
 
 
-def entry_validation_writer(entries: DataFrame, projects: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Judge each entry once and append accepted ones to the work logs as unpaid."""
-    unique = entries.dropDuplicates(["entry_id"])
+def entry_validation_writer(entries: DataFrame, projects: DataFrame, store: TableStore,
+                            copies_within: str | None = None) -> DataStreamWriter:
+    """Judge each entry once and append accepted ones to the work logs as unpaid.
+
+    By default every entry id seen is kept in the state store, so a copy arriving at any
+    later time is still recognised. When copies are known to arrive within a bounded time
+    of each other, `copies_within` (e.g. "7 days", by submission time) bounds that state.
+    """
+    if copies_within:
+        unique = entries.withWatermark("submitted_at", copies_within).dropDuplicatesWithinWatermark(["entry_id"])
+    else:
+        unique = entries.dropDuplicates(["entry_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = wf.validate_work_entries(batch, projects).persist()
