@@ -77,9 +77,13 @@ class TableStore:
             fresh = fresh.join(self.read(table).select(*keys), keys, "left_anti")
         fresh.write.mode("append").parquet(self.path(table))
 
-    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
+    def append_batch(self, df: DataFrame, table: str, batch_id: int,
+                     partition_by: list[str] | None = None) -> None:
         """Write one micro-batch into its own folder; a replay of the batch rewrites that folder."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={int(batch_id)}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch={int(batch_id)}")
 
     def read_batches(self, table: str) -> DataFrame:
         return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))

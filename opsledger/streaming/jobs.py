@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,10 +32,25 @@ from opsledger.plans.timeline import running_total
 from opsledger.sources.store import TableStore
 
 
+# Request logs are hash-partitioned into this many buckets by the key they update, so a
+# micro-batch re-reads only the buckets of the keys it touches.
+LOG_BUCKETS = 64
+
+
 def _checkpoint(store: TableStore, name: str) -> str:
     return store.path(f"_checkpoints/{name}")
 
 
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _touched_log(store: TableStore, table: str, fresh: DataFrame) -> DataFrame:
+    """The request log restricted to the buckets `fresh` writes to (partition pruning)."""
+    buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+    return store.read_batches(table).filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+
+
 def _latest_batch_per_group(store: TableStore, table: str, group: list[str]) -> DataFrame:
     """All rows of the newest batch that wrote each group.
 
@@ -148,9 +163,10 @@ def rate_history_writer(requests: DataFrame, employees: DataFrame, store: TableS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes, quarantine = wf.parse_rate_requests(batch)
+        changes = changes.withColumn("bucket", _bucket(F.lower("employee_id"))).persist()
         store.append_batch(quarantine, "rate_request_quarantine", batch_id)
-        store.append_batch(changes, "rate_changes", batch_id)
-        log = store.read_batches("rate_changes").drop("batch").dropDuplicates(["request_id", "position"])
+        store.append_batch(changes, "rate_changes", batch_id, partition_by=["bucket"])
+        log = _touched_log(store, "rate_changes", changes).dropDuplicates(["request_id", "position"])
         touched = changes.select(F.lower("employee_id").alias("_key")).distinct()
         relevant = log.join(touched, F.lower(log["employee_id"]) == touched["_key"], "left_semi")
         written = wf.fold_rate_changes(employees, relevant).persist()
@@ -159,6 +175,7 @@ def rate_history_writer(requests: DataFrame, employees: DataFrame, store: TableS
             written.select(F.col("employee_id").alias("id")).distinct(), "id", "left_semi")
         store.append_batch(staff, "staff", batch_id)
         written.unpersist()
+        changes.unpersist()
 
     return (requests.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "rates")))
@@ -184,10 +201,10 @@ def close_request_writer(requests: DataFrame, projects: DataFrame, logs: DataFra
     """Log requests; re-decide every project a batch touches from all its requests so far."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"])
-        store.append_batch(fresh, "close_requests", batch_id)
-        log = store.read_batches("close_requests").drop("batch").dropDuplicates(["request_id"])
-        touched = fresh.select("project_id").distinct()
+        logged = batch.dropDuplicates(["request_id"]).withColumn("bucket", _bucket(F.col("project_id"))).persist()
+        store.append_batch(logged, "close_requests", batch_id, partition_by=["bucket"])
+        log = _touched_log(store, "close_requests", logged).dropDuplicates(["request_id"])
+        touched = logged.select("project_id").distinct()
         result = wf.close_projects(projects, logs, log.join(touched, "project_id", "left_semi"), as_of)
         store.append_batch(result["detail"], "close_outcome", batch_id)
         detail = store.read(f"close_outcome/batch={int(batch_id)}")
@@ -195,6 +212,7 @@ def close_request_writer(requests: DataFrame, projects: DataFrame, logs: DataFra
         store.append_batch(wf.close_rejects(detail), "close_rejects", batch_id)
         status = result["projects"].join(touched.select(F.col("project_id").alias("id")), "id", "left_semi")
         store.append_batch(status, "projects", batch_id)
+        logged.unpersist()
 
     return (requests.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "close")))
