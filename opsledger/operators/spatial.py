@@ -159,9 +159,26 @@ def polygon_cells(polygons: DataFrame, geom_col: str, cell_deg: float) -> DataFr
             .select("*", F.explode(F.sequence("_ly", "_hy")).alias("_gy")).drop("_ly", "_hy"))
 
 
+def grid_size_for(polygons: DataFrame, geom_col: str, per_side: int = 4) -> float:
+    """A grid cell size: the median polygon's larger bounding-box side over `per_side`.
+
+    Each polygon then covers about per_side^2 cells, whatever the polygons' scale.
+    """
+    pts = F.flatten(F.col(geom_col))
+    xs = F.transform(pts, lambda p: p["lon"])
+    ys = F.transform(pts, lambda p: p["lat"])
+    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
+    median = polygons.agg(F.percentile_approx(side, 0.5).alias("m")).first()["m"]
+    return max(float(median or 0.0) / per_side, 1e-6)
+
+
 def points_in_polygons(points: DataFrame, polygons: DataFrame, geom_col: str,
-                       x: str = "lon", y: str = "lat", cell_deg: float = 0.01) -> DataFrame:
-    """Pairs (point, polygon) where the point lies strictly inside the polygon (planar)."""
+                       x: str = "lon", y: str = "lat", cell_deg: float | None = None) -> DataFrame:
+    """Pairs (point, polygon) where the point lies strictly inside the polygon (planar).
+
+    `cell_deg` defaults to a size derived from the polygons (see `grid_size_for`).
+    """
+    cell_deg = cell_deg or grid_size_for(polygons, geom_col)
     cells = polygon_cells(polygons, geom_col, cell_deg)
     keyed = points.select("*", F.floor(F.col(x) / cell_deg).alias("_gx"),
                           F.floor(F.col(y) / cell_deg).alias("_gy"))
