@@ -123,10 +123,14 @@ def work_log_audit(spark: SparkSession, root: str, store: TableStore | None = No
     """Write clean and quarantined logs; return each log id with its reason."""
     inp = Inputs(spark, root)
     store = _store(spark, "work_log_audit", store)
-    audited = store.write(wf.work_log_audit(inp.work_logs, inp.employees, inp.projects), "audited_logs")
-    store.write(audited.filter(F.col("reason").isNull()).drop("reason"), "clean_logs")
-    store.write(audited.filter(F.col("reason").isNotNull()), "quarantined_logs")
-    return audited.select("id", "reason")
+    audited = wf.work_log_audit(inp.work_logs, inp.employees, inp.projects).persist()
+    try:
+        clean = store.write(audited.filter(F.col("reason").isNull()).drop("reason"), "clean_logs")
+        quarantined = store.write(audited.filter(F.col("reason").isNotNull()), "quarantined_logs")
+    finally:
+        audited.unpersist()
+    return clean.select("id", F.lit(None).cast("string").alias("reason")).unionByName(
+        quarantined.select("id", "reason"))
 
 
 def project_bonus_preview(spark: SparkSession, root: str) -> DataFrame:
