@@ -138,3 +138,43 @@ def test_menu_jobs_on_real_menus_equal_python_json(spark, data_dir):
             for n, m in venues.items() if m.get("Пицца")}
     got = {r.restaurant: r.price for r in cafe_jobs.priciest_pizza(spark, root).collect()}
     assert got == best
+
+
+def test_object_entries_last_key_wins_on_random_objects(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from opsledger.functions.jsonmaps import object_entries
+
+    rnd = random.Random(5)
+    keys = ["a", "b", "Пицца", 'qu"ote', "back\\slash", "x y"]
+    texts, expected = [], []
+    for _ in range(300):
+        pairs = [(rnd.choice(keys), rnd.choice([rnd.randrange(1000), rnd.randrange(1000) + 0.5,
+                                                 str(rnd.randrange(100)), None]))
+                 for _ in range(rnd.randrange(0, 6))]
+        texts.append("{" + ", ".join(f"{json.dumps(k, ensure_ascii=rnd.random() < 0.5)}: {json.dumps(v)}"
+                                     for k, v in pairs) + "}")
+        expected.append({k: v for k, v in json.loads(texts[-1]).items()})
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.e for r in df.select("i", object_entries(F.col("t")).alias("e")).collect()}
+    for i, want in enumerate(expected):
+        entries = {e["key"]: e["value"] for e in got[i]}
+        assert len(entries) == len(got[i])
+        assert entries == {k: (None if v is None else (v if isinstance(v, str) else json.dumps(v)))
+                           for k, v in want.items()}, texts[i]
+
+
+def test_cafe_reports_do_not_depend_on_partitioning(spark, data_dir):
+    from opsledger.sources.tables import Inputs
+
+    inp = Inputs(spark, str(data_dir / "sf0.01"))
+    results = []
+    for parts in (1, 13):
+        reports, menus = inp.cafe_reports.repartition(parts), inp.cafe_menus.repartition(parts)
+        venues = cafes.venue_dimension(reports, menus)
+        sales = cafes.daily_sales(reports, venues)
+        results.append((sorted(venues.collect()), sorted(cafes.top_venues_per_type(sales).collect()),
+                        sorted(cafes.report_snapshot_compare(reports).collect(), key=str)))
+    assert results[0] == results[1]
