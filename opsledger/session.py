@@ -6,12 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle sizes from
 # runtime statistics, coalesces shuffle output to the advisory partition size (rather than
-# keeping many small tasks), splits skewed join partitions, and all times are UTC.
+# keeping many small tasks), splits skewed join partitions, keeps streaming state in RocksDB
+# on local disk rather than executor memory, and all times are UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
