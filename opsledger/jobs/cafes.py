@@ -126,10 +126,8 @@ def approx_venue_managers(spark: SparkSession, root: str) -> DataFrame:
 def menu_latest_upsert(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Upsert the menu feed into the menus table: per name, the latest updated_at wins."""
     store = _store(spark, "menu_latest_upsert", store)
-    incoming = Inputs(spark, root).cafe_menus.select("cafe_name", "menu", "updated_at")
     existing = store.read("menus") if store.exists("menus") else None
-    merged = cafes.latest_menus(incoming if existing is None else existing.unionByName(incoming))
-    return store.write(merged, "menus")
+    return store.write(cafes.upsert_menus(existing, Inputs(spark, root).cafe_menus), "menus")
 
 
 def cafe_model_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -46,6 +46,13 @@ def latest_menus(menus: DataFrame) -> DataFrame:
     return latest_per_key(menus.select("cafe_name", "menu", "updated_at"), ["cafe_name"], "updated_at")
 
 
+def upsert_menus(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge a menu load into the menus table: per name the latest updated_at wins, so the
+    result depends only on the rows seen, not on their order or batching."""
+    rows = incoming.select("cafe_name", "menu", "updated_at")
+    return latest_menus(rows if existing is None else existing.unionByName(rows))
+
+
 def report_quarantine(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """Report rows the load refuses, each with the first rule it breaks."""
     names = latest_menus(menus).select("cafe_name", F.lit(True).alias("_has_menu"))

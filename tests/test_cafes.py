@@ -178,3 +178,13 @@ def test_cafe_reports_do_not_depend_on_partitioning(spark, data_dir):
         results.append((sorted(venues.collect()), sorted(cafes.top_venues_per_type(sales).collect()),
                         sorted(cafes.report_snapshot_compare(reports).collect(), key=str)))
     assert results[0] == results[1]
+
+
+def test_menu_upsert_depends_only_on_rows_seen(spark, data_dir):
+    from opsledger.sources.tables import Inputs
+
+    menus = Inputs(spark, str(data_dir / "odd")).cafe_menus
+    newest_first = menus.filter(menus.updated_at >= "2020-01-01"), menus.filter(menus.updated_at < "2020-01-01")
+    stepwise = cafes.upsert_menus(cafes.upsert_menus(None, newest_first[0]), newest_first[1])
+    at_once = cafes.upsert_menus(None, menus)
+    assert sorted(stepwise.collect()) == sorted(at_once.collect())
