@@ -28,3 +28,13 @@ def test_model_load_gives_the_same_ids_in_a_new_run(spark, data_dir, scratch):
     car_sales.car_sales_model_load(spark, root, two)
     for table in ("buyers", "origins", "colors", "cars", "purchases"):
         assert sorted(one.read(table).collect()) == sorted(two.read(table).collect()), table
+
+
+def test_replayed_batch_rewrites_only_its_folder_and_newest_row_wins(spark, scratch):
+    store = TableStore(spark, f"{scratch}/log")
+    rows = lambda data: spark.createDataFrame(data, "k int, v string")
+    store.append_batch(rows([(1, "a"), (2, "a")]), "log", 0)
+    store.append_batch(rows([(2, "b")]), "log", 1)
+    store.append_batch(rows([(2, "b"), (3, "b")]), "log", 1)  # a replay of batch 1
+    assert store.read_batches("log").count() == 4
+    assert sorted((r.k, r.v) for r in store.read_latest("log", ["k"]).collect()) == [(1, "a"), (2, "b"), (3, "b")]
