@@ -28,6 +28,9 @@ _REL_MARGIN = 1e-3
 _ABS_MARGIN = 0.5
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+# The cube itself and the 13 neighbours "after" it: every pair of distinct adjacent cubes
+# appears exactly once as (cube, cube + offset).
+_HALF_SHELL = [o for o in _OFFSETS if o >= (0, 0, 0)]
 
 
 def _with_cells(points: DataFrame, cell: float) -> DataFrame:
@@ -36,23 +39,29 @@ def _with_cells(points: DataFrame, cell: float) -> DataFrame:
                          F.floor(z / cell).alias("_cz"))
 
 
-def _neighbour_copies(cells: DataFrame) -> DataFrame:
-    offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in _OFFSETS])
-    return (cells.select("*", F.explode(offsets).alias("_o"))
+def _neighbour_copies(cells: DataFrame, offsets: list[tuple[int, int, int]] = _OFFSETS) -> DataFrame:
+    """Each row copied to the cubes at the given offsets (with `_same` true for offset 0)."""
+    arr = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in offsets])
+    return (cells.select("*", F.explode(arr).alias("_o"))
             .withColumn("_cx", F.col("_cx") + F.col("_o")[0])
             .withColumn("_cy", F.col("_cy") + F.col("_o")[1])
             .withColumn("_cz", F.col("_cz") + F.col("_o")[2])
+            .withColumn("_same", (F.col("_o")[0] == 0) & (F.col("_o")[1] == 0) & (F.col("_o")[2] == 0))
             .drop("_o"))
 
 
 def _candidates(points: DataFrame, cell: float, group: list[str], id_col: str) -> DataFrame:
-    """Pairs (a, b), a.id < b.id, of equal group in the same or adjacent cubes."""
+    """Each unordered pair of equal group in the same or adjacent cubes, once.
+
+    One side is copied to its own cube and the 13 cubes of the half shell, so a pair in
+    different cubes meets once; a pair in one cube is kept in id order.
+    """
     cells = _with_cells(points, cell)
     keys = group + ["_cx", "_cy", "_cz"]
     a = cells.select(*[F.col(c).alias(f"a_{c}") if c not in keys else F.col(c) for c in cells.columns])
-    b = _neighbour_copies(cells)
-    b = b.select(*[F.col(c).alias(f"b_{c}") if c not in keys else F.col(c) for c in b.columns])
-    pairs = a.join(b, keys).filter(F.col(f"a_{id_col}") < F.col(f"b_{id_col}"))
+    b = _neighbour_copies(cells, _HALF_SHELL)
+    b = b.select(*[F.col(c).alias(f"b_{c}") if c not in keys + ["_same"] else F.col(c) for c in b.columns])
+    pairs = a.join(b, keys).filter(~F.col("_same") | (F.col(f"a_{id_col}") < F.col(f"b_{id_col}"))).drop("_same")
     return pairs.withColumn("_approx", local_distance("a_lon", "a_lat", "b_lon", "b_lat"))
 
 
