@@ -3,7 +3,8 @@
 * `pairs_within` finds every pair of points within a geodesic radius: points are bucketed
   into cubes of side r over Earth-centred coordinates. A chord is never longer than the
   geodesic, so both points of a pair within r lie in the same or adjacent cubes. One side
-  is copied to its 27 neighbouring cubes and joined on the cube key.
+  is copied to its own cube and the 13 cubes of the half shell (so each pair of cubes
+  meets once) and joined on the cube key.
 * `closest_pair` first looks for points sharing a location, then searches cube sizes
   until the candidate count stays within a budget and the closest candidate is provably
   the closest pair. Only a handful of one-row aggregates reach the driver.
