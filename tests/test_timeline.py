@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from opsledger.plans import timeline
-from opsledger.sources.tables import SCHEMAS
+from opsledger.sources.tables import SCHEMAS, Inputs
 
 UTC = dt.timezone.utc
 
@@ -78,3 +78,19 @@ def test_options_all_keys_and_letters_only(spark):
     assert got == {1, 2}
     docs = spark.createDataFrame([(1, "A b!", "s")], "doc_id long, text string, source string")
     assert timeline.letter_checksum(docs, letters_only=True).first().letter == "b"
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from opsledger.functions.timeutil import utc_date
+
+    t = dt.datetime(2024, 1, 1, 23, 30, tzinfo=UTC)
+    df = spark.createDataFrame([(t,)], "ts timestamp")
+    posts = timeline.daily_running_count(Inputs(spark, str(data_dir / "sf0.01")).posts)
+    before = sorted(posts.collect(), key=str)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2024, 1, 1)
+        assert sorted(posts.collect(), key=str) == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
