@@ -18,13 +18,24 @@ from opsledger.llm.graph import connected_components
 from opsledger.llm.simhash import segments_for
 
 BITS = 56
-NOT_WORD = r"[^\p{L}\p{N}]+"
+NOT_WORD = r"[\s\p{Punct}]+"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 EDIT_BLOCK = 1000
 
 
 def line_words(line: Column) -> Column:
-    """The line's words in lower case; the first may be empty."""
-    return F.split(F.lower(line), NOT_WORD)
+    """The line's words in lower case, without ASCII punctuation; a line without any has one empty word."""
+    return F.split(F.btrim(F.lower(line), F.lit(SPACES + PUNCTUATION)), NOT_WORD)
+
+
+def _hashes(line: Column) -> Column:
+    return F.transform(line_words(line), lambda w: F.xxhash64(w))
+
+
+def word_letters(hashes: Column) -> Column:
+    """A text with one letter for each word's hash, so that edits of words can be counted as edits of letters."""
+    codes = F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0x7FFF)), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _majority(hashes: Column, width: int) -> Column:
@@ -43,14 +54,14 @@ def _majority(hashes: Column, width: int) -> Column:
 def line_fingerprint(hashes: Column) -> Column:
     """SimHash of 56 bits of the words' hashes; longer lines need wider counts."""
     size = F.size(hashes)
-    return (F.when(size < 1 << 7, _majority(hashes, 8)).when(size < 1 << 13, _majority(hashes, 14))
+    return (F.when(size < 1 << 6, _majority(hashes, 7)).when(size < 1 << 7, _majority(hashes, 8)).when(size < 1 << 13, _majority(hashes, 14))
             .otherwise(_majority(hashes, 28)))
 
 
 def edit_similarity(left: Column, right: Column, least: float) -> Column:
-    """Whether the texts' edit similarity is at least `least`.
+    """Whether at most 1 - `least` of the words, given as letters, differ by edits.
 
-    Texts of over EDIT_BLOCK characters are compared block by block, which never overstates it.
+    Lines of over EDIT_BLOCK words are compared block by block, which never overstates how similar they are.
     """
     blocks = lambda text: F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / EDIT_BLOCK).cast("int")),
                                       lambda i: F.substring(text, i * EDIT_BLOCK + 1, F.lit(EDIT_BLOCK)))
@@ -94,9 +105,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
     """
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
     exploded = texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")))
-    counted = exploded.select("doc_id", "version", "pos", F.filter(line_words(F.col("col")), lambda w: w != "")
-                              .alias("words")).filter(F.size("words") >= min_words)
-    hashed = counted.select("doc_id", "version", "pos", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = exploded.select("doc_id", "version", "pos", _hashes(F.col("col")).alias("hashes")) \
+        .select(F.explode(F.array(F.struct("*"))).alias("line")).select("line.*").filter(F.size("hashes") >= min_words)
     lines = stored(hashed.select(F.struct("doc_id", "version", "pos").alias("place"), F.xxhash64("hashes").alias("line"),
                                  line_fingerprint(F.col("hashes")).alias("bits")), "lines")
     distinct = stored(lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.count("*").alias("count")),
@@ -108,10 +118,10 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
               .agg(F.collect_set(F.struct("line", "pos")).alias("wanted")))
     joined = texts.join(places, "doc_id").filter(F.xxhash64("text") == F.col("version"))
     found = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
-    plain = found.select("w.line", F.array_join(line_words(F.get("lines", F.col("w.pos"))), " ").alias("plain")) \
+    letters = found.select("w.line", word_letters(_hashes(F.get("lines", F.col("w.pos")))).alias("letters")) \
         .dropDuplicates(["line"])
-    plain = stored(plain, "line-texts")
-    checked = (pairs.join(plain.toDF("a", "left"), "a").join(plain.toDF("b", "right"), "b")
+    letters = stored(letters, "line-texts")
+    checked = (pairs.join(letters.toDF("a", "left"), "a").join(letters.toDF("b", "right"), "b")
                .filter(edit_similarity(F.col("left"), F.col("right"), similarity)).select("a", "b"))
     groups = connected_components(checked)
 
