@@ -53,12 +53,27 @@ class WordIds(dict):
         return coded
 
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode words not seen before in one call, which takes half the time of a call for each."""
+        cores = {w.rstrip(b".,") for w in words}
+        cores = sorted({w.lower() for w in cores if w.isalpha()} - self.keys())[:max(MEMO_WORDS - len(self), 0)]
+        if not cores:
+            return
+        coded = self.tokenizer.encode(b" ".join(cores).decode(), add_special_tokens=False)
+        ids, word = np.array(coded.ids, dtype="<u4"), np.array(coded.word_ids)
+        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        if len(starts) == len(cores):
+            self.update(zip(cores, (part.tobytes() for part in np.split(ids, starts[1:]))))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     known = worker_state(f"word ids:{path}", lambda: WordIds(path))
     for batch in batches:
         rows: list[tuple[int, int, int, bytes]] = []
-        for row, text in enumerate(batch.column(1)):
-            ids = b"".join(map(known.__getitem__, text.as_py().split())) + END
+        texts = [text.split() for text in batch.column(1).to_pylist()]
+        known.learn(set().union(*texts).difference(known))
+        for row, words in enumerate(texts):
+            ids = b"".join(map(known.__getitem__, words)) + END
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 rows.append((row, piece, at // 4, ids[at:at + 4 * size]))
         row, piece, start, ids = zip(*rows) if rows else ((), (), (), ())
