@@ -109,12 +109,13 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
         .select(F.explode(F.array(F.struct("*"))).alias("line")).select("line.*").filter(F.size("hashes") >= min_words)
     lines = stored(hashed.select(F.struct("doc_id", "version", "pos").alias("place"), F.xxhash64("hashes").alias("line"),
                                  line_fingerprint(F.col("hashes")).alias("bits")), "lines")
-    distinct = stored(lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.count("*").alias("count")),
+    distinct = stored(lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count")),
                       "distinct-lines")
 
     pairs = stored(near_line_pairs(distinct.select("line", "bits"), max_bits), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = (distinct.join(wanted, "line").select("line", "first.*").groupBy("doc_id", "version")
+    # The last place has an id if any has, and the document can be found by it.
+    places = (distinct.join(wanted, "line").select("line", "last.*").groupBy("doc_id", "version")
               .agg(F.collect_set(F.struct("line", "pos")).alias("wanted")))
     joined = texts.join(places, "doc_id").filter(F.xxhash64("text") == F.col("version"))
     found = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
