@@ -86,7 +86,8 @@ def local_distance(lon1, lat1, lon2, lat2) -> Column:
     m = F.lit(WGS84_A * (1 - WGS84_E2)) / F.pow(w, 1.5)
     n = F.lit(WGS84_A) / F.sqrt(w)
     dy = m * F.radians(lat2 - lat1)
-    dx = n * F.cos(phi) * F.radians(lon2 - lon1)
+    # The shorter way round, also across the 180th meridian.
+    dx = n * F.cos(phi) * F.radians(F.pmod(lon2 - lon1 + 540, F.lit(360.0)) - 180)
     return F.sqrt(dx * dx + dy * dy)
 
 

@@ -167,7 +167,9 @@ def yearly_check_change(sales: DataFrame, exclude_year: int | None = 2023) -> Da
         .cast("decimal(18,2)").alias("year_avg"))
     prev = F.lag("year_avg").over(Window.partitionBy("name", "type").orderBy("year_sales"))
     with_prev = yearly.withColumn("prev_year", prev)
-    pct = F.round((F.col("year_avg") / F.col("prev_year") - F.lit(1)) * F.lit(100), 2)
+    change = F.when(F.col("prev_year") == 0, F.raise_error("a venue's mean check was zero in the year before")) \
+        .otherwise(F.col("year_avg") / F.col("prev_year"))
+    pct = F.round((change - F.lit(1)) * F.lit(100), 2)
     return with_prev.select("year_sales", "name", "type", "year_avg", "prev_year",
                             pct.cast("decimal(18,2)").alias("pct_change"))
 
@@ -248,10 +250,10 @@ def report_snapshot_compare(reports: DataFrame) -> DataFrame:
 
 
 def approx_venue_managers(reports: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Approximate distinct (manager, phone) pairs per venue name (HLL sketches)."""
+    """Approximate distinct (manager, phone) pairs per venue name (theta sketches, exact for small counts)."""
     pair = F.to_json(F.struct(F.col("manager").alias("m"), F.col("manager_phone").alias("p")))
     return valid_reports(reports).groupBy("cafe_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).cast("bigint").alias("managers"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(pair, lg_k)).cast("bigint").alias("managers"))
 
 
 # Trends and stints ---------------------------------------------------------------------------

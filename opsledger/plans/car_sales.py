@@ -237,7 +237,8 @@ def buyer_car_lists(purchases: DataFrame, by_id: bool = False) -> DataFrame:
 
 def origin_list_price_range(purchases: DataFrame) -> DataFrame:
     """Highest and lowest list price (before discount) per origin; a 100% discount fails."""
-    list_price = F.when(F.col("discount") == 0, F.col("price")).otherwise(
+    list_price = F.when(F.col("discount") == 0, F.col("price")).when(
+        F.col("discount") == 100, F.raise_error("a discount of 100 percent leaves no list price")).otherwise(
         F.col("price") * F.lit(100) / (F.lit(100) - F.col("discount")))
     return purchases.groupBy("origin").agg(
         F.round(F.max(list_price), 2).cast("decimal(20,2)").alias("max_price"),

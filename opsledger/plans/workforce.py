@@ -52,7 +52,10 @@ def distinct_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFram
 def parse_rate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(changes, quarantine): one row per change of every payload that is a JSON array of
     objects; payloads that are not valid JSON arrays go to quarantine whole."""
-    items = F.when(F.json_array_length("payload").isNotNull(), F.from_json("payload", _CHANGE_SCHEMA))
+    # In brackets, text after the array or a cut-off one makes the whole malformed.
+    whole = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{_CHANGE_SCHEMA}>",
+                        {"allowSingleQuotes": "false"})
+    items = F.when(F.json_array_length("payload").isNotNull() & (F.size(whole) == 1), F.get(whole, F.lit(0)))
     parsed = requests.select("request_id", "requested_at", "payload", items.alias("_items"))
     quarantine = parsed.filter(F.col("_items").isNull()).select(
         "request_id", "requested_at", "payload", F.lit("invalid payload").alias("reason"))
@@ -236,10 +239,10 @@ def close_outcome(detail: DataFrame) -> DataFrame:
 
 
 def bonus_logs(detail: DataFrame, as_of: dt.date) -> DataFrame:
-    """Bonus rows as work-log rows; ids derive from the request and the source log, so
-    booking the same run twice adds nothing."""
+    """Bonus rows as work-log rows. A project closes once, so ids derive from the source log
+    alone: whichever request closes it, a log has one bonus."""
     return detail.filter(F.col("kind") == "bonus").select(
-        stable_uuid("request_id", "_log_id").alias("id"), "employee_id", "project_id", "work_date",
+        stable_uuid(F.lit("bonus"), "_log_id").alias("id"), "employee_id", "project_id", "work_date",
         "work_hours", F.lit(False).alias("required_review"), F.lit(False).alias("is_paid"),
         utc_timestamp(dt.datetime(as_of.year, as_of.month, as_of.day)).alias("logged_at"))
 
@@ -351,6 +354,6 @@ def work_log_audit(logs: DataFrame, employees: DataFrame, projects: DataFrame) -
 
 
 def approx_project_workers(logs: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Approximate distinct employees per project (HLL sketches; copies do not matter)."""
+    """Approximate distinct employees per project (theta sketches, exact for small counts; copies do not matter)."""
     return logs.groupBy("project_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).cast("bigint").alias("workers"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", lg_k)).cast("bigint").alias("workers"))

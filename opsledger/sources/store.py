@@ -1,10 +1,10 @@
 """Where jobs write the tables they own.
 
-A `TableStore` is one folder of Parquet tables. Writes never replace data: a table is
-written once per store (`write`) or grown by keyed, idempotent appends (`append_new`).
-A fresh store per run keeps earlier runs intact. Rerunning a job into the same store
-completes what is missing: tables already written completely are kept as they are, and
-keyed appends add only rows whose key is new, so nothing is booked twice.
+A `TableStore` is one folder of Parquet tables. Writes never touch earlier data: each `write`
+makes a new version of its table, and readers take the newest complete one. Other tables
+grow by keyed, idempotent appends (`append_new`), which add only rows whose key is new, so
+nothing is booked twice. A fresh store per run keeps earlier runs intact; a second load into the same
+store updates its tables.
 Append-only change logs (`append_batch`) carry a batch number so that a replayed
 micro-batch rewrites only its own folder, and readers keep the newest version per key.
 """
@@ -44,28 +44,37 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._exists(self.path(table))
 
-    def complete(self, table: str) -> bool:
-        """True when a write of `table` committed (Spark leaves a _SUCCESS marker)."""
-        return self._exists(f"{self.path(table)}/_SUCCESS")
+    def _versions(self, table: str) -> list[str]:
+        """Folders of the table's versions that exist, oldest first; some may be unfinished."""
+        paths, number = [], 1
+        while self._exists(path := self.path(table) + (f"@{number}" if number > 1 else "")):
+            paths.append(path)
+            number += 1
+        return paths
+
+    def current(self, table: str) -> str:
+        """Folder of the newest complete version (Spark leaves a _SUCCESS marker when a write commits)."""
+        for path in reversed(self._versions(table)):
+            if self._exists(f"{path}/_SUCCESS"):
+                return path
+        return self.path(table)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.current(table))
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write `df` as a new table and return it read back (which also cuts its lineage).
+        """Write `df` as the table's next version and return it read back (which also cuts its lineage).
 
-        A table this store already holds completely is returned as it is (a rerun of the
-        same job); a table left half-written by a failed run is reported, not removed.
+        Readers take the newest complete version, so a later load replaces what the table holds, may
+        itself read the version before, and leaves it as it was if it fails.
         """
-        if self.complete(table):
-            return self.read(table)
-        if self.exists(table):
-            raise RuntimeError(f"{self.path(table)} holds an unfinished write; use a new store")
+        number = len(self._versions(table)) + 1
+        path = self.path(table) + (f"@{number}" if number > 1 else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return self.read(table)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def append_new(self, df: DataFrame, table: str, keys: list[str]) -> None:
         """Append the rows of `df` whose key is not in `table` yet.
@@ -75,7 +84,7 @@ class TableStore:
         fresh = df.dropDuplicates(keys)
         if self.exists(table):
             fresh = fresh.join(self.read(table).select(*keys), keys, "left_anti")
-        fresh.write.mode("append").parquet(self.path(table))
+        fresh.write.mode("append").parquet(self.current(table))
 
     def append_batch(self, df: DataFrame, table: str, batch_id: int,
                      partition_by: list[str] | None = None) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from opsledger.jobs import car_sales, workforce
+import pytest
+
+from opsledger.jobs import cafes, car_sales, workforce
 from opsledger.sources.store import TableStore
 
 
@@ -38,3 +40,32 @@ def test_replayed_batch_rewrites_only_its_folder_and_newest_row_wins(spark, scra
     store.append_batch(rows([(2, "b"), (3, "b")]), "log", 1)  # a replay of batch 1
     assert store.read_batches("log").count() == 4
     assert sorted((r.k, r.v) for r in store.read_latest("log", ["k"]).collect()) == [(1, "a"), (2, "b"), (3, "b")]
+
+
+def _feeds(spark, tables, folder):
+    """Write made-up feeds as the input folder of one load."""
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_second_load_updates_the_menus(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    feed = lambda rows: spark.createDataFrame(rows, "cafe_name string, menu string, day string").selectExpr(
+        "cafe_name", "menu", "timestamp(day) AS updated_at")
+    first = _feeds(spark, {"cafe_menus": feed([("a", "1", "2023-01-01"), ("b", "1", "2023-01-01")])}, f"{scratch}/1")
+    second = _feeds(spark, {"cafe_menus": feed([("b", "2", "2023-02-01"), ("c", "1", "2023-02-01")])}, f"{scratch}/2")
+    cafes.menu_latest_upsert(spark, first, store)
+    for _ in range(2):  # repeating a load adds nothing
+        cafes.menu_latest_upsert(spark, second, store)
+        assert sorted((r.cafe_name, r.menu) for r in store.read("menus").collect()) == [("a", "1"), ("b", "2"), ("c", "1")]
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.write(spark.range(3), "t")
+    with pytest.raises(Exception):
+        store.write(spark.range(3).selectExpr("raise_error('refused') AS id"), "t")
+    assert store.read("t").count() == 3
+    store.write(spark.range(5), "t")
+    assert store.read("t").count() == 5

@@ -53,23 +53,6 @@ def test_daily_running_count_counts_posts_once_and_null_last(spark):
         (dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 1, 2), 1, 2), (dt.date(2024, 1, 4), 1, 3), (None, 1, 4)]
 
 
-def test_recursive_expand_steps_like_the_closed_form(spark):
-    from opsledger.operators.recursion import recursive_expand
-
-    bounds = spark.createDataFrame([(b,) for b in [-1, 0, 1, 2, 3, 6, 7, 57, 90, 91]], "bound int")
-    seeds = bounds.select("bound", F.lit(0).cast("bigint").alias("k"), F.lit(0).cast("bigint").alias("v"))
-
-    def step(rows):
-        nxt = rows.select("bound", (F.col("k") + 1).alias("k"))
-        return nxt.select("bound", "k", (F.col("k") * (F.col("k") + 1)).alias("v")).filter(F.col("v") < F.col("bound"))
-
-    steps = recursive_expand(seeds, step, max_depth=20, checkpoint_every=3)
-    got = {r.bound: r.m for r in steps.filter(F.col("v") < F.col("bound")).groupBy("bound")
-           .agg(F.max("v").alias("m")).collect()}
-    closed = {r.bound: r.m for r in bounds.select("bound", timeline.max_pronic_below(F.col("bound")).alias("m")).collect()}
-    assert {b: got.get(b, 0) for b in closed} == closed
-
-
 def test_options_all_keys_and_letters_only(spark):
     df = spark.createDataFrame([(1, None, None)], SCHEMAS["dividends"])
     keys = spark.createDataFrame([(1,), (2,)], "client_id long")

@@ -158,3 +158,16 @@ def test_fold_equals_sequential_python_under_any_partitioning(spark):
         for parts in (1, 7):
             folded = ordered_rate_fold(df.repartition(parts), "k", ["t", "req", "pos"], "start", "pct")
             assert {r.req: r.rate for r in folded.collect()} == expected, (seed, parts)
+
+
+def test_only_whole_json_arrays_are_applied(spark):
+    good = '[{"employee_id": "a", "rate_change": 5}]'
+    payloads = [good, good + " junk", good.replace('"', "'"), good[:-9], good[:-1], "{}", None, f"{good},{good}", "[]"]
+    changes, quarantine = wf.parse_rate_requests(_requests(spark, payloads))
+    assert [r.request_id for r in changes.collect()] == [0]
+    assert sorted(r.request_id for r in quarantine.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_small_approximate_counts_are_exact(spark):
+    logs = spark.range(100 * 300).selectExpr("string(id % 300) AS project_id", "string(id) AS employee_id")
+    assert {r.workers for r in wf.approx_project_workers(logs).collect()} == {100}
