@@ -1,6 +1,6 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
-Lines are compared by their words in lower case, without punctuation. Each gets a SimHash
+Lines are compared by their words in lower case, without punctuation around the line. Each gets a SimHash
 fingerprint. Fingerprints that differ in few bits share some of their blocks, so lines meet in a join
 on blocks, and those whose edit similarity is high enough are linked. Of each connected group
 of lines only the first occurrence stays. All of it is DataFrame and SQL functions.
@@ -18,44 +18,43 @@ from opsledger.llm.graph import connected_components
 from opsledger.llm.simhash import segments_for
 
 BITS = 56
-NOT_WORD = r"[\s\p{Punct}]+"
+LANES = BITS // 2
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 EDIT_BLOCK = 1000
 
 
-def line_words(line: Column) -> Column:
-    """The line's words in lower case, without ASCII punctuation; a line without any has one empty word."""
-    return F.split(F.btrim(F.lower(line), F.lit(SPACES + PUNCTUATION)), NOT_WORD)
+def _words(line: Column) -> Column:
+    """What stands between spaces in lower case, without punctuation around the line; may hold empty texts."""
+    return F.split(F.replace(F.btrim(F.lower(line), F.lit(SPACES + PUNCTUATION)), F.lit("\t"), F.lit(" ")), " ")
 
 
-def _hashes(line: Column) -> Column:
-    return F.transform(line_words(line), lambda w: F.xxhash64(w))
-
-
-def word_letters(hashes: Column) -> Column:
+def word_letters(line: Column) -> Column:
     """A text with one letter for each word's hash, so that edits of words can be counted as edits of letters."""
-    codes = F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(0x7FFF)), 4, "0"))
+    codes = F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(0x7FFF)), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _majority(hashes: Column, width: int) -> Column:
-    """Bits set in over half of the hashes; counts of `width` bits lie side by side in long numbers."""
-    lanes = sum(1 << (width * lane) for lane in range(BITS // width))
-    spare = F.lit((1 << (width - 1)) - 1).cast("long") - F.floor(F.size(hashes) / 2)
-    found = F.lit(0).cast("long")
-    for bit in range(width):
-        counts = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(
-            h, bit).bitwiseAND(F.lit(lanes)))
-        over = (counts + spare * F.lit(lanes)).bitwiseAND(F.lit(lanes << (width - 1)))
-        found = found.bitwiseOR(F.shiftrightunsigned(over, width - 1 - bit))
-    return found
+def line_fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
+    """Return place (doc_id, version, pos), line and bits of every line of at least `min_words` words.
 
-
-def line_fingerprint(hashes: Column) -> Column:
-    """SimHash of 56 bits of the words' hashes; longer lines need wider counts."""
-    size = F.size(hashes)
-    return (F.when(size < 1 << 6, _majority(hashes, 7)).when(size < 1 << 7, _majority(hashes, 8)).when(size < 1 << 13, _majority(hashes, 14))
-            .otherwise(_majority(hashes, 28)))
+    `line` is a hash of the words in their order, `bits` their SimHash: a bit is set if it is in over half
+    of the words' hashes. The words are rows, and two bits are counted in each sum, 28 binary places apart.
+    Partial sums are made where the text is read, so one row per line is shuffled.
+    """
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("version"), "text")
+    lines = rows.select("row", "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    words = lines.select("row", "doc_id", "version", "pos", F.posexplode(_words(F.col("line"))).alias("at", "word")).filter("word <> ''") \
+        .select("row", "doc_id", "version", "pos", "at", F.xxhash64("word").alias("hash"))
+    two = F.lit(1 | 1 << LANES)
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(two)).alias(f"s{i}") for i in range(LANES)]
+    counted = words.groupBy("row", "doc_id", "version", "pos").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("at", "hash")).alias("line"), *sums).filter(F.col("n") >= min_words)
+    bits = F.lit(0).cast("long")
+    for i in range(LANES):
+        low, high = F.col(f"s{i}").bitwiseAND(F.lit((1 << LANES) - 1)), F.shiftrightunsigned(f"s{i}", LANES)
+        for bit, count in ((i, low), (i + LANES, high)):
+            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
+    return counted.select(F.struct("doc_id", "version", "pos").alias("place"), "line", bits.alias("bits"))
 
 
 def edit_similarity(left: Column, right: Column, least: float) -> Column:
@@ -104,11 +103,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
     `min_words` words never go. Missing and empty texts have none.
     """
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
-    exploded = texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")))
-    hashed = exploded.select("doc_id", "version", "pos", _hashes(F.col("col")).alias("hashes")) \
-        .select(F.explode(F.array(F.struct("*"))).alias("line")).select("line.*").filter(F.size("hashes") >= min_words)
-    lines = stored(hashed.select(F.struct("doc_id", "version", "pos").alias("place"), F.xxhash64("hashes").alias("line"),
-                                 line_fingerprint(F.col("hashes")).alias("bits")), "lines")
+    lines = stored(line_fingerprints(texts, min_words), "lines")
     distinct = stored(lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count")),
                       "distinct-lines")
 
@@ -119,7 +114,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
               .agg(F.collect_set(F.struct("line", "pos")).alias("wanted")))
     joined = texts.join(places, "doc_id").filter(F.xxhash64("text") == F.col("version"))
     found = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
-    letters = found.select("w.line", word_letters(_hashes(F.get("lines", F.col("w.pos")))).alias("letters")) \
+    letters = found.select("w.line", word_letters(F.get("lines", F.col("w.pos"))).alias("letters")) \
         .dropDuplicates(["line"])
     letters = stored(letters, "line-texts")
     checked = (pairs.join(letters.toDF("a", "left"), "a").join(letters.toDF("b", "right"), "b")
