@@ -171,3 +171,12 @@ def manager_stints(spark: SparkSession, root: str) -> DataFrame:
     """Separate stints of each manager at each venue (a return starts a new stint)."""
     inp = Inputs(spark, root)
     return cafes.manager_stints(inp.cafe_reports, _venues(inp))
+
+
+def venue_manager_changes(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return cafes.venue_manager_changes(inp.cafe_reports, inp.cafe_menus)
+
+
+def venue_peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return cafes.venue_peer_comparison(_sales(Inputs(spark, root)), venue_districts(spark, root))

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans import car_sales as car
-from opsledger.sources.sales_export import enforce_schema
+from opsledger.sources.sales_export import enforce_schema, parse_sales_files
 from opsledger.sources.store import TableStore
 from opsledger.sources.tables import read_table
 from opsledger.operators import quality
@@ -34,6 +34,18 @@ def car_sales_ingest(spark: SparkSession, root: str, store: TableStore | None =
     return _store(spark, "car_sales_ingest", store).write(checked, "car_sales_raw")
 
 
+def car_sales_csv_ingest(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Load whole CSV files as the raw sales table; a file with any fault is reported and adds nothing."""
+    rows, refused = parse_sales_files(read_table(spark, root, "car_sales_csv"))
+    store = _store(spark, "car_sales_csv_ingest", store)
+    store.write(refused, "refused_files")
+    return store.write(rows, "car_sales_raw")
+
+
+def customer_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    return car.customer_purchase_history(_raw(spark, root))
+
+
 def buyer_dimension(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     buyers = car.buyer_dimension(_parsed(spark, root))
     return _store(spark, "buyer_dimension", store).write(buyers, "buyers")
@@ -54,10 +66,9 @@ def car_dimension(spark: SparkSession, root: str, store: TableStore | None = Non
     brand and model."""
     parsed = _parsed(spark, root)
     store = _store(spark, "car_dimension", store)
+    car.assert_unique_cars(car.car_dimension(parsed))
     store.write(car.car_rejects(parsed), "car_rejects")
-    cars = store.write(car.car_dimension(parsed), "cars")
-    car.assert_unique_cars(cars)
-    return cars
+    return store.write(car.car_dimension(parsed), "cars")
 
 
 def purchase_fact(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -77,6 +88,7 @@ def car_sales_model_load(spark: SparkSession, root: str, store: TableStore | Non
     the same ids."""
     parsed = _parsed(spark, root)
     store = _store(spark, "car_sales_model_load", store)
+    car.assert_unique_cars(car.car_dimension(parsed))
     resolved = car.resolved_purchases(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(car.car_rejects(parsed), "car_rejects")

@@ -50,18 +50,47 @@ def index_rates(spark: SparkSession, root: str, store: TableStore | None = None,
     return staff
 
 
+def _record_rates(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Append rows to the one rate history table, each once: a change by its request and position, an
+    opening rate by employee and day."""
+    opening = F.concat_ws(":", F.lit("opening"), "employee_id", "from_date")
+    if "request_id" in rows.columns:
+        keyed = rows.withColumn("entry", F.when(F.col("request_id").isNull(), opening)
+                                .otherwise(F.concat_ws(":", F.lit("change"), "request_id", "position")))
+    else:
+        keyed = rows.select(F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("int").alias("position"), "*",
+                            opening.alias("entry"))
+    store.append_new(keyed.select("entry", "request_id", "position", "employee_id", "rate", "from_date"), "rate_history", ["entry"])
+    return store.read("rate_history").drop("entry")
+
+
 def rate_history_backfill(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Record every employee's opening rate."""
     store = _store(spark, "rate_history_backfill", store)
-    store.append_new(wf.history_backfill(Inputs(spark, root).employees), "rate_history", ["employee_id", "from_date"])
-    return store.read("rate_history")
+    history = _record_rates(store, wf.history_backfill(Inputs(spark, root).employees))
+    return history.filter("request_id is null").select("employee_id", "rate", "from_date")
 
 
 def rate_history_capture(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Record every change of a rate."""
     inp = Inputs(spark, root)
     store = _store(spark, "rate_history_capture", store)
     written = wf.fold_rate_changes(inp.employees, _changes(inp))
-    store.append_new(wf.history_rows(written), "rate_history", ["request_id", "position"])
-    return store.read("rate_history")
+    return _record_rates(store, wf.history_rows(written)).filter("request_id is not null")
+
+
+def staff_rate_periods(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Record opening rates, those of new staff included, and changes; return the periods of each rate."""
+    inp = Inputs(spark, root)
+    store = _store(spark, "staff_rate_periods", store)
+    history = store.write(wf.staff_rate_history(inp.employees, _changes(inp)), "staff_rate_history")
+    _record_rates(store, history)
+    return wf.rate_periods(history)
+
+
+def project_labour_cost(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return wf.project_labour_cost(inp.work_logs, wf.rate_periods(wf.staff_rate_history(inp.employees, _changes(inp))))
 
 
 def rate_history_rebuild(spark: SparkSession, root: str, store: TableStore | None = None,

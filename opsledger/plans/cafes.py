@@ -299,3 +299,31 @@ def manager_stints(reports: DataFrame, venues: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("report_days")).select(
         F.col("cafe_name").alias("venue_name"), F.col("manager").alias("manager_name"), "manager_phone",
         "date_begin", "date_end", F.col("report_days").cast("bigint"))
+
+
+def venue_manager_changes(reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Per venue name and year, the report days whose manager differs from that of the report day before."""
+    rows = valid_reports(reports).select("cafe_name", "report_date", "loaded_at", F.struct("manager", "manager_phone").alias("manager"))
+    daily = latest_per_key(rows, ["cafe_name", "report_date"], "loaded_at").join(menus.select("cafe_name").distinct(), "cafe_name", "left_semi")
+    before = F.lag("manager").over(Window.partitionBy("cafe_name").orderBy("report_date"))
+    changed = before.isNotNull() & ~before.eqNullSafe(F.col("manager"))
+    days = daily.select(F.col("cafe_name").alias("name"), F.year("report_date").alias("year"), changed.alias("changed"))
+    return days.groupBy("name", "year").agg(F.count_if("changed").alias("changes"))
+
+
+def venue_peer_comparison(sales: DataFrame, located: DataFrame) -> DataFrame:
+    """Each venue's mean check beside the mean of the other venues of its type and district.
+
+    `located` has name, type and district_name. Sums per group, less the venue itself, give the peers'
+    mean, so venues are never paired.
+    """
+    money = "decimal(18,2)"
+    means = _venue_means(sales, ["name", "type"]).select("name", "type", F.round("mean", 2).cast(money).alias("avg_check"))
+    venues = located.filter("district_name is not null").select("name", "type", "district_name").distinct() \
+        .join(means.filter("avg_check is not null"), ["name", "type"])
+    groups = venues.groupBy("type", "district_name").agg(exact_sum("avg_check").alias("_sum"), (F.count("*") - 1).alias("peers"))
+    joined = venues.join(groups, ["type", "district_name"]).withColumn(
+        "peer_avg", F.round(exact_mean(F.col("_sum") - F.col("avg_check"), "peers"), 2).cast(money))
+    difference = F.when(F.col("peer_avg") != 0, (F.col("avg_check") - F.col("peer_avg")) * 100 / F.col("peer_avg"))
+    return joined.select("name", "type", "district_name", "avg_check", "peers", "peer_avg",
+                         F.round(difference, 2).cast(money).alias("pct_diff"))

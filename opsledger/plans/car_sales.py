@@ -247,3 +247,17 @@ def origin_list_price_range(purchases: DataFrame) -> DataFrame:
 
 def phone_prefix_buyers(buyers: DataFrame, prefix: str = "+1") -> DataFrame:
     return buyers.agg(F.count_if(F.col("phone").startswith(prefix)).cast("bigint").alias("buyers"))
+
+
+def customer_purchase_history(raw: DataFrame) -> DataFrame:
+    """Purchases, money spent and first and last purchase of each customer.
+
+    Every sale counts, whatever its description. A customer is a name, without surplus spaces, and the
+    digits of a phone.
+    """
+    name = F.regexp_replace(F.btrim("person", F.lit(" ")), " +", " ")
+    sales = raw.select(name.alias("name"), F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
+                       F.round("price", 2).alias("paid"), "date")
+    return sales.groupBy("name", "phone").agg(
+        F.count("*").alias("purchases"), F.sum("paid").cast("decimal(38,2)").alias("total_paid"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))

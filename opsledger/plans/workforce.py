@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.keys import stable_uuid
@@ -208,7 +208,8 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
         F.lit(None).cast("int").alias("work_hours"),
         F.when(known, F.lit(MSG_PROJECT_CLOSED)).otherwise(F.lit(MSG_NOT_FOUND)).alias("message"))
 
-    unique_logs = distinct_logs(logs, ["project_id", "employee_id", "work_hours"])
+    requested = logs.join(reqs.select("project_id").distinct(), "project_id", "left_semi")
+    unique_logs = distinct_logs(requested, ["project_id", "employee_id", "work_hours"])
     stats = _log_stats(unique_logs)
     bonus = _bonus(F.col("estimated_time"), F.col("logged_hours"), F.col("workers"))
     payable = closing.join(stats, "project_id").select(
@@ -357,3 +358,45 @@ def approx_project_workers(logs: DataFrame, lg_k: int = 12) -> DataFrame:
     """Approximate distinct employees per project (theta sketches, exact for small counts; copies do not matter)."""
     return logs.groupBy("project_id").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("employee_id", lg_k)).cast("bigint").alias("workers"))
+
+
+# Rates over time --------------------------------------------------------------------------
+
+
+def staff_rate_history(employees: DataFrame, changes: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
+    """History rows of the whole staff: the rate each employee joined with, and every change since.
+
+    Employees join on the day they were hired, or on `start` if that is later; changes requested before
+    are not for them. The first row has no request_id, position and requested_at.
+    """
+    joined = employees.select("id", F.greatest("hired_on", F.lit(start)).alias("from_date"), "rate")
+    since = joined.select(F.lower("id").alias("_key"), F.col("from_date").alias("_since"))
+    known = (F.lower(changes["employee_id"]) == since["_key"]) & (utc_date(changes["requested_at"]) >= since["_since"])
+    written = fold_rate_changes(employees, changes.join(since, known, "left_semi"))
+    return joined.select(F.col("id").alias("employee_id"), "from_date", "rate").unionByName(
+        written.select("employee_id", "from_date", "rate", *CHANGE_ORDER), allowMissingColumns=True)
+
+
+def rate_periods(history: DataFrame) -> DataFrame:
+    """Periods without gaps in which each rate was in force; the last change of a day counts."""
+    # A struct of missing values sorts before all others, so a change on the first day wins over the first row.
+    daily = history.groupBy("employee_id", F.col("from_date").alias("valid_from")).agg(
+        F.max_by("rate", F.struct(*CHANGE_ORDER)).alias("rate"))
+    following = F.lead("valid_from").over(Window.partitionBy("employee_id").orderBy("valid_from"))
+    return daily.select("employee_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), "rate")
+
+
+def project_labour_cost(logs: DataFrame, periods: DataFrame) -> DataFrame:
+    """Hours and cost per project and month, each day at the rate its employee had then.
+
+    Hours are summed per project, employee and day before they meet the rates.
+    """
+    days = distinct_logs(logs, ["project_id", "employee_id", "work_date", "work_hours"]).groupBy(
+        "project_id", F.lower("employee_id").alias("_key"), "work_date").agg(F.sum("work_hours").alias("hours"))
+    rates = periods.select(F.lower("employee_id").alias("_rated"), "valid_from", "valid_to", "rate")
+    in_force = (F.col("_key") == F.col("_rated")) & (F.col("work_date") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("work_date") <= F.col("valid_to")))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return days.join(rates, in_force, "left").groupBy("project_id", F.trunc("work_date", "MM").alias("month")).agg(
+        total(F.col("hours")).alias("hours"), total(F.col("hours") * F.col("rate")).alias("cost"),
+        total(F.when(F.col("rate").isNull(), F.col("hours"))).alias("uncosted_hours"))

@@ -7,7 +7,7 @@ stored, so a single unreadable value fails the whole load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.sources.tables import SCHEMAS
@@ -34,3 +34,56 @@ def enforce_schema(df: DataFrame, schema=SALES_SCHEMA) -> DataFrame:
                            F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), src.cast("string"))))
                     .otherwise(typed).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+# One field with the start of what follows it excluded: quoted (doubled quotes stand for one), plain or empty.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n][^,\n]*+|)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?\n"
+
+
+def _records(content: Column) -> Column:
+    return F.regexp_extract_all(content, F.lit(_RECORD), F.lit(0))
+
+
+def _ended(content: Column) -> Column:
+    return F.when(content.endswith("\n") | (content == ""), content).otherwise(F.concat(content, F.lit("\n")))
+
+
+def _value(field: Column) -> Column:
+    """Text of one field; only a null without quotes is missing."""
+    quoted = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), quoted).when(field != "null", field)
+
+
+def parse_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, refused) of whole CSV files, given as rows of file_id and content.
+
+    The first record of a file is its header. A file is refused whole, with a reason, if its quotes don't
+    match, a record has not one field for every column, a value does not fit its column, or an id is
+    missing or repeated in it. `refused` has file_id and reason.
+    """
+    text = files.select("file_id", _ended(F.coalesce("content", F.lit(""))).alias("text"))
+    split = text.select("file_id", F.length("text").alias("size"), _records(F.col("text")).alias("records"))
+    covered = F.aggregate("records", F.lit(0), lambda n, r: n + F.length(r))
+    records = split.select("file_id", (covered != F.col("size")).alias("_torn"),
+                           F.explode_outer(F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"))
+    line = F.concat(F.lit(","), F.regexp_replace("record", r"\r?\n\z", ""))
+    fields = records.select("file_id", "_torn", F.regexp_extract_all(line, F.lit(f",({_FIELD})"), F.lit(1)).alias("fields"))
+    texts = fields.select("file_id", "_torn", F.col("fields").isNull().alias("_none"), F.size("fields").alias("_size"),
+                          *[_value(F.get("fields", F.lit(i))).alias(f"_{i}") for i in range(len(SALES_SCHEMA))])
+    typed, unreadable = [], F.lit(False)
+    for i, field in enumerate(SALES_SCHEMA.fields):
+        value = F.col(f"_{i}").try_cast(field.dataType)
+        if field.dataType.typeName() == "date":
+            value = F.when(F.col(f"_{i}").rlike(r"^\d{4}-\d\d-\d\d\z"), value)
+        typed.append(value.alias(field.name))
+        unreadable = unreadable | (F.col(f"_{i}").isNotNull() & value.isNull())
+    rows = texts.select("file_id", "_torn", "_none", (F.col("_size") != len(SALES_SCHEMA)).alias("_short"),
+                        unreadable.alias("_unreadable"), *typed)
+    ids = rows.filter("not _none").groupBy("file_id", "id").agg(F.count("*").alias("n"))
+    bad_ids = ids.filter("id is null or n > 1").select("file_id", F.lit("missing or repeated id").alias("reason"))
+    faults = rows.select("file_id", F.when(F.col("_torn"), "unmatched quotes").when(~F.col("_none") & F.col("_short"), "wrong number of fields")
+                         .when(F.col("_unreadable"), "unreadable value").alias("reason")).filter("reason is not null")
+    refused = faults.union(bad_ids).groupBy("file_id").agg(F.max("reason").alias("reason"))
+    good = rows.filter("not _none").join(refused, "file_id", "left_anti")
+    return good.select("file_id", *SALES_SCHEMA.names), refused

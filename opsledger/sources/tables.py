@@ -31,6 +31,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("auto", _S), ("gasoline_consumption", T.DecimalType(3, 1)),
         ("price", T.DecimalType(12, 5)), ("date", _D), ("person", _S), ("phone", _S),
         ("discount", _I), ("brand_origin", _S)),
+    # The export's files as they arrive: one whole CSV file per row.
+    "car_sales_csv": _schema(("file_id", _L), ("content", _S)),
     # Cafe chain: daily report rows, menu feed and the city districts.
     "cafe_reports": _schema(
         ("report_date", _D), ("cafe_name", _S), ("type", _S), ("avg_check", T.DecimalType(18, 2)),
