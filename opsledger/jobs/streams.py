@@ -23,13 +23,13 @@ def _feed(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def post_feed_dedup_stream(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = _store(spark, "post_feed_dedup_stream", store)
-    run_available(sj.post_dedup_writer(_feed(spark, root, "posts"), store))
+    run_available(sj.post_writer(_feed(spark, root, "posts"), store))
     return sj.post_dedup_result(store)
 
 
 def post_daily_count_stream(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     store = _store(spark, "post_daily_count_stream", store)
-    run_available(sj.daily_post_count_writer(_feed(spark, root, "posts"), store))
+    run_available(sj.post_writer(_feed(spark, root, "posts"), store))
     return sj.daily_post_count_result(store)
 
 
@@ -43,8 +43,8 @@ def cafe_report_stream_upsert(spark: SparkSession, root: str, store: TableStore
     inp = Inputs(spark, root)
     store = _store(spark, "cafe_report_stream_upsert", store)
     venues = store.write(cafes.venue_dimension(inp.cafe_reports, inp.cafe_menus), "venues")
-    run_available(sj.sales_upsert_writer(_feed(spark, root, "cafe_reports"), venues, store))
-    return sj.sales_upsert_result(store)
+    run_available(sj.sales_upsert_writer(_feed(spark, root, "cafe_reports"), store))
+    return sj.sales_upsert_result(store, venues)
 
 
 def rate_history_stream(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -7,8 +7,7 @@ reads the current state of the job's output tables.
 
 Three patterns keep the outputs exact under restarts and late arrivals:
 
-* Streaming state: posts are deduplicated by id with a watermark on arrival time; time
-  entries by id in the state store; daily post counts are a stateful aggregate.
+* Streaming state: time entries are deduplicated by id in the state store.
 * Change logs: every micro-batch writes its rows to its own `batch=N` folder (a replay
   rewrites that folder only); readers keep the newest row per key (merge on read).
 * Recompute by key: rate changes and close requests must be applied in request order even
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from opsledger.functions.timeutil import utc_date
-from opsledger.operators.rows import latest_per_key
 from opsledger.plans import cafes
 from opsledger.plans import workforce as wf
 from opsledger.plans.timeline import running_total
@@ -48,6 +46,8 @@ def _bucket(key: Column) -> Column:
 def _touched_log(store: TableStore, table: str, fresh: DataFrame) -> DataFrame:
     """The request log restricted to the buckets `fresh` writes to (partition pruning)."""
     buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+    if not buckets:  # the table may have no rows, and so no files, yet
+        return fresh.drop("bucket")
     return store.read_batches(table).filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
 
 
@@ -65,36 +65,25 @@ def _latest_batch_per_group(store: TableStore, table: str, group: list[str]) ->
 # Posts ------------------------------------------------------------------------------------
 
 
-def deduplicated_posts(posts: DataFrame, delay: str = "10 days") -> DataFrame:
-    """Each post once; copies may arrive up to `delay` apart (by arrival time)."""
-    return posts.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["post_id"])
+def post_writer(posts: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Log the posts of every batch. Copies are dropped on reading, so none is lost however late it arrives."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(batch.dropDuplicates(["post_id"]), "posts", batch_id)
 
-def post_dedup_writer(posts: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append each new post to the posts table (the file sink commits each batch once)."""
-    return (deduplicated_posts(posts).writeStream.format("parquet").outputMode("append")
-            .option("path", store.path("posts")).option("checkpointLocation", _checkpoint(store, "posts")))
+    return (posts.writeStream.outputMode("append").foreachBatch(write)
+            .option("checkpointLocation", _checkpoint(store, "posts")))
 
 
 def post_dedup_result(store: TableStore) -> DataFrame:
-    return store.read("posts").select("post_id", "created_at", "author_id", "received_at")
-
-
-def daily_post_count_writer(posts: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep posts per UTC day of creation; late posts update their own day."""
-    daily = deduplicated_posts(posts).groupBy(utc_date("created_at").alias("dt")) \
-        .agg(F.count(F.lit(1)).alias("cnt"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch, "daily_post_counts", batch_id)
-
-    # One row per day, so the complete table is re-emitted each batch; the newest batch wins.
-    return (daily.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", _checkpoint(store, "daily_post_counts")))
+    """Each post once; rows of one id are copies."""
+    return store.read_batches("posts").select("post_id", "created_at", "author_id", "received_at").dropDuplicates(["post_id"])
 
 
 def daily_post_count_result(store: TableStore) -> DataFrame:
-    return running_total(store.read_latest("daily_post_counts", ["dt"]))
+    """Posts per UTC day of creation with their running total."""
+    posts = store.read_batches("posts").select("post_id", utc_date("created_at").alias("dt")).distinct()
+    return running_total(posts.groupBy("dt").agg(F.count(F.lit(1)).alias("cnt")))
 
 
 # Time entries --------------------------------------------------------------------------------
@@ -116,7 +105,7 @@ def entry_validation_writer(entries: DataFrame, projects: DataFrame, store: Tabl
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = wf.validate_work_entries(batch, projects).persist()
         store.append_batch(judged, "entry_results", batch_id)
-        store.append_batch(wf.accepted_as_logs(judged), "work_log_additions", batch_id)
+        store.append_new(wf.accepted_as_logs(judged), "work_log_additions", ["id"])
         store.append_batch(judged.filter(F.col("status") == "rejected"), "rejected_entries", batch_id)
         judged.unpersist()
 
@@ -131,28 +120,27 @@ def entry_validation_result(store: TableStore) -> DataFrame:
 # Cafe reports ---------------------------------------------------------------------------------
 
 
-def sales_upsert_writer(reports: DataFrame, venues: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Log each batch's daily checks (latest load per venue and day) and its quarantine."""
-    venue_keys = venues.select("venue_id", F.col("name").alias("cafe_name"), "type")
+def sales_upsert_writer(reports: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Log each batch's daily checks (latest load per name and day) and its quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refused = batch.filter(~F.col("type").isin(cafes.VENUE_TYPES) | (F.col("avg_check") < 0))
         reason = F.when(~F.col("type").isin(cafes.VENUE_TYPES), "invalid type").otherwise("negative check")
         store.append_batch(refused.withColumn("reason", reason), "report_quarantine", batch_id)
-        latest = cafes.latest_daily_checks(cafes.counting_reports(batch))
-        changes = latest.join(venue_keys, "cafe_name").select(
-            "venue_id", F.col("cafe_name").alias("name"), "type", F.col("report_date").alias("sales_date"),
-            "avg_check", "loaded_at")
-        store.append_batch(changes, "sales_changes", batch_id)
+        store.append_batch(cafes.latest_daily_checks(cafes.counting_reports(batch)), "daily_checks", batch_id)
 
     return (reports.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "sales")))
 
 
-def sales_upsert_result(store: TableStore) -> DataFrame:
-    """The sales table: per venue and day, the check of the latest load seen so far."""
-    changes = store.read_batches("sales_changes").drop("batch")
-    return latest_per_key(changes, ["venue_id", "sales_date"], "loaded_at").select(*cafes.SALES_COLUMNS)
+def sales_upsert_result(store: TableStore, venues: DataFrame) -> DataFrame:
+    """The sales table: per venue and day, the check of the latest load seen so far.
+
+    Names meet the venues only here, so reports sent before their venue was known count once it is.
+    """
+    checks = cafes.latest_daily_checks(store.read_batches("daily_checks"))
+    return checks.join(venues.select(F.col("name").alias("cafe_name"), "type"), "cafe_name").select(
+        F.col("cafe_name").alias("name"), "type", F.col("report_date").alias("sales_date"), "avg_check")
 
 
 # Rate changes ----------------------------------------------------------------------------------
@@ -208,7 +196,7 @@ def close_request_writer(requests: DataFrame, projects: DataFrame, logs: DataFra
         result = wf.close_projects(projects, logs, log.join(touched, "project_id", "left_semi"), as_of)
         store.append_batch(result["detail"], "close_outcome", batch_id)
         detail = store.read(f"close_outcome/batch={int(batch_id)}")
-        store.append_batch(wf.bonus_logs(detail, as_of), "work_log_additions", batch_id)
+        store.append_new(wf.bonus_logs(detail, as_of), "work_log_additions", ["id"])
         store.append_batch(wf.close_rejects(detail), "close_rejects", batch_id)
         status = result["projects"].join(touched.select(F.col("project_id").alias("id")), "id", "left_semi")
         store.append_batch(status, "projects", batch_id)

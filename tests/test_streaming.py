@@ -3,6 +3,7 @@ arriving in several micro-batches and (for request feeds) out of request order."
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -52,12 +53,12 @@ def test_post_streams_survive_restart(spark, scratch, inputs):
     posts = inputs.posts
     paths = _split_feed(posts, "received_at", f"{scratch}/src")
     store = TableStore(spark, f"{scratch}/store")
-    _run_in_two_halves(spark, scratch, "posts", paths, lambda s: sj.post_dedup_writer(s, store))
+    _run_in_two_halves(spark, scratch, "posts", paths, lambda s: sj.post_writer(s, store))
     got = sj.post_dedup_result(store)
     assert got.count() == posts.select("post_id").distinct().count() == got.select("post_id").distinct().count()
 
     counts = TableStore(spark, f"{scratch}/counts")
-    _run_in_two_halves(spark, f"{scratch}/c", "posts", paths, lambda s: sj.daily_post_count_writer(s, counts))
+    _run_in_two_halves(spark, f"{scratch}/c", "posts", paths, lambda s: sj.post_writer(s, counts))
     expected = [r.asDict() for r in daily_running_count(posts).collect()]
     assert diff_spark_with_rows(sj.daily_post_count_result(counts), expected) == []
 
@@ -86,9 +87,9 @@ def test_report_stream_upsert_equals_batch(spark, scratch, inputs):
     venues = cafes.venue_dimension(reports, menus)
     paths = _split_feed(reports, "loaded_at", f"{scratch}/src")
     store = TableStore(spark, f"{scratch}/store")
-    _run_in_two_halves(spark, scratch, "cafe_reports", paths, lambda s: sj.sales_upsert_writer(s, venues, store))
+    _run_in_two_halves(spark, scratch, "cafe_reports", paths, lambda s: sj.sales_upsert_writer(s, store))
     expected = [r.asDict() for r in cafes.daily_sales(reports, venues).select(*cafes.SALES_COLUMNS).collect()]
-    assert diff_spark_with_rows(sj.sales_upsert_result(store), expected) == []
+    assert diff_spark_with_rows(sj.sales_upsert_result(store, venues), expected) == []
 
 
 def test_rate_stream_applies_late_batches_in_request_order(spark, scratch, inputs):
@@ -111,3 +112,40 @@ def test_close_stream_applies_late_requests_in_order(spark, scratch, inputs):
                        lambda s: sj.close_request_writer(s, inputs.projects, inputs.work_logs, store))
     expected = [r.asDict() for r in wf.close_projects(inputs.projects, inputs.work_logs, requests)["outcome"].collect()]
     assert diff_spark_with_rows(sj.close_request_result(store), expected) == []
+
+
+def test_reports_of_later_venues_and_late_posts_count(spark, scratch, inputs):
+    store = TableStore(spark, f"{scratch}/store")
+    names = [r.cafe_name for r in inputs.cafe_menus.select("cafe_name").distinct().orderBy("cafe_name").limit(2).collect()]
+    reports = inputs.cafe_reports.filter(F.col("cafe_name").isin(names))
+    paths = _split_feed(reports, "loaded_at", f"{scratch}/src")
+    _run_in_two_halves(spark, scratch, "cafe_reports", paths, lambda s: sj.sales_upsert_writer(s, store))
+    for known in (names[:1], names):
+        venues = cafes.venue_dimension(reports, inputs.cafe_menus.filter(F.col("cafe_name").isin(known)))
+        expected = [r.asDict() for r in cafes.daily_sales(reports, venues).select(*cafes.SALES_COLUMNS).collect()]
+        assert diff_spark_with_rows(sj.sales_upsert_result(store, venues), expected) == []
+
+    paths = _split_feed(inputs.posts, "received_at", f"{scratch}/p", descending=True)
+    posts = TableStore(spark, f"{scratch}/posts")
+    _run_in_two_halves(spark, f"{scratch}/q", "posts", paths, lambda s: sj.post_writer(s, posts))
+    assert sj.post_dedup_result(posts).count() == inputs.posts.select("post_id").distinct().count()
+
+
+def test_rate_stream_starts_with_invalid_payloads(spark, scratch, inputs):
+    # Made-up payload, cut off on purpose.
+    broken = inputs.rate_requests.limit(1).withColumn("payload", F.lit('[{"employee_id": '))
+    broken.write.parquet(f"{scratch}/feed")
+    store = TableStore(spark, f"{scratch}/store")
+    run_available(sj.rate_history_writer(read_feed(spark, f"{scratch}/feed", SCHEMAS["rate_requests"]), inputs.employees, store))
+    assert sj.rate_history_result(store).count() == 0
+
+
+def test_late_earlier_close_request_books_each_bonus_once(spark, scratch):
+    day = lambda d: dt.datetime(2024, 6, d)
+    projects = spark.createDataFrame([("p", "n", True, 100)], SCHEMAS["projects"])
+    logs = spark.createDataFrame([("l", "e", "p", dt.date(2024, 1, 1), 8, False, False, day(1))], SCHEMAS["work_logs"])
+    store = TableStore(spark, f"{scratch}/store")
+    for request, at in ((2, 9), (1, 3)):
+        spark.createDataFrame([(request, "p", day(at))], SCHEMAS["close_requests"]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        run_available(sj.close_request_writer(read_feed(spark, f"{scratch}/feed", SCHEMAS["close_requests"]), projects, logs, store))
+    assert store.read("work_log_additions").count() == 1
