@@ -96,11 +96,14 @@ class ClassModels:
         """Code of each word with the one before it; the text's start is a context of its own."""
         return np.append(self.size, ids[:-1]) * self.size + ids
 
-    def features(self, text: bytes) -> tuple[float, float]:
-        """Mean ratio per word of the text, and of its most toxic expression of EXPRESSION words."""
+    def features(self, text: bytes) -> tuple[float, float, float]:
+        """Mean ratio per word of the text and of its most toxic expression of EXPRESSION words, and its size.
+
+        In a long text some expression stands out by chance, so the size counts against it.
+        """
         words = words_of(text)
         if not words:
-            return 0.0, 0.0
+            return 0.0, 0.0, 0.0
         ids = self.ids(words)
         codes = self.codes(ids)
         at = np.searchsorted(self.pairs[:-1], codes)
@@ -109,7 +112,7 @@ class ClassModels:
             ratio = np.where(self.pairs[at] == codes, self.pair_ratio[at], ratio)
         sums = np.append(0.0, np.cumsum(ratio))
         width = min(EXPRESSION, len(words))
-        return float(ratio.mean()), float((sums[width:] - sums[:-width]).max() / EXPRESSION)
+        return float(ratio.mean()), float((sums[width:] - sums[:-width]).max() / EXPRESSION), float(np.log1p(len(words)))
 
 
 def calibrate(features: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -134,13 +137,13 @@ def fit(examples: list[tuple[bytes, int]]) -> tuple[ClassModels, np.ndarray]:
             for words in texts[1 - part::2]:
                 features.append(models.features(b" ".join(words)))
                 labels.append(label)
-    weights = calibrate(np.array(features).reshape(-1, 2), np.array(labels, dtype=float))
+    weights = calibrate(np.array(features).reshape(-1, 3), np.array(labels, dtype=float))
     return ClassModels(*split), weights
 
 
 def _score(batches: Iterator[pa.RecordBatch], models: ClassModels, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features = np.array([models.features(t.as_py()) for t in batch.column(1)]).reshape(-1, 2)
+        features = np.array([models.features(t.as_py()) for t in batch.column(1)]).reshape(-1, 3)
         scores = 1 / (1 + np.exp(-np.clip(weights[0] + features @ weights[1:], -30, 30)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
