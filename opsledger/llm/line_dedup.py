@@ -1,131 +1,147 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
-Lines are compared by their words in lower case, without punctuation around the line. Each gets a SimHash
-fingerprint. Fingerprints that differ in few bits share some of their blocks, so lines meet in a join
-on blocks, and those whose edit similarity is high enough are linked. Of each connected group
+Lines are compared by their words in lower case, without punctuation around the line. Equal lines of any length
+form a group. Lines whose words differ by few edits are linked: an edit changes at most two pairs of neighbouring
+words, so if every line puts its pairs in one common order, similar lines share some of their first ones. Lines meet
+in a join on those, and an edit distance decides. No similar line is missed. Of each connected group
 of lines only the first occurrence stays. All of it is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.common import SPACES, stored
 from opsledger.llm.graph import connected_components
-from opsledger.llm.simhash import segments_for
 
-BITS = 56
-LANES = BITS // 2
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-EDIT_BLOCK = 1000
+HASH_BITS = 48
+# Lines of so many words must share more than one pair, as their parities tell little.
+LONG = 100
 
 
 def _words(line: Column) -> Column:
-    """What stands between spaces in lower case, without punctuation around the line; may hold empty texts."""
-    return F.split(F.replace(F.btrim(F.lower(line), F.lit(SPACES + PUNCTUATION)), F.lit("\t"), F.lit(" ")), " ")
+    """What stands between spaces in lower case, without punctuation around the line."""
+    trimmed = F.btrim(F.lower(line), F.lit(SPACES + PUNCTUATION))
+    return F.array_remove(F.split(F.replace(trimmed, F.lit("\t"), F.lit(" ")), " "), "")
 
 
 def word_letters(line: Column) -> Column:
     """A text with one letter for each word's hash, so that edits of words can be counted as edits of letters."""
-    codes = F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(0x7FFF)), 4, "0"))
+    codes = F.transform(_words(line), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(0x7FFF)), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def line_fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
-    """Return place (doc_id, version, pos), line and bits of every line of at least `min_words` words.
+def allowed_edits(words: Column, similarity: float, each: int = 1) -> Column:
+    """How many edits a line of so many words may have, times `each`; rounding never takes one away."""
+    return F.floor(words * (each * (1 - similarity)) + 1e-6).cast("int")
 
-    `line` is a hash of the words in their order, `bits` their SimHash: a bit is set if it is in over half
-    of the words' hashes. The words are rows, and two bits are counted in each sum, 28 binary places apart.
-    Partial sums are made where the text is read, so one row per line is shuffled.
-    """
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("version"), "text")
-    lines = rows.select("row", "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    words = lines.select("row", "doc_id", "version", "pos", F.posexplode(_words(F.col("line"))).alias("at", "word")).filter("word <> ''") \
-        .select("row", "doc_id", "version", "pos", "at", F.xxhash64("word").alias("hash"))
-    two = F.lit(1 | 1 << LANES)
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(two)).alias(f"s{i}") for i in range(LANES)]
-    counted = words.groupBy("row", "doc_id", "version", "pos").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("at", "hash")).alias("line"), *sums).filter(F.col("n") >= min_words)
-    bits = F.lit(0).cast("long")
-    for i in range(LANES):
-        low, high = F.col(f"s{i}").bitwiseAND(F.lit((1 << LANES) - 1)), F.shiftrightunsigned(f"s{i}", LANES)
-        for bit, count in ((i, low), (i + LANES, high)):
-            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    return counted.select(F.struct("doc_id", "version", "pos").alias("place"), "line", bits.alias("bits"))
-
-
-def edit_similarity(left: Column, right: Column, least: float) -> Column:
-    """Whether at most 1 - `least` of the words, given as letters, differ by edits.
-
-    Lines of over EDIT_BLOCK words are compared block by block, which never overstates how similar they are.
-    """
-    blocks = lambda text: F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / EDIT_BLOCK).cast("int")),
-                                      lambda i: F.substring(text, i * EDIT_BLOCK + 1, F.lit(EDIT_BLOCK)))
-    none = F.lit("")
-    distances = F.zip_with(blocks(left), blocks(right), lambda a, b: F.levenshtein(
-        F.coalesce(a, none), F.coalesce(b, none)))
-    longest = F.greatest(F.length(left), F.length(right))
-    near_size = F.least(F.length(left), F.length(right)) >= least * longest
-    return near_size & (F.aggregate(distances, F.lit(0), lambda a, b: a + b) <= (1 - least) * longest)
 
+def line_features(texts: DataFrame, similarity: float) -> DataFrame:
+    """Return place (doc_id, version, pos), line and features of every line with a word.
 
-def near_line_pairs(lines: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b) of lines whose fingerprints `bits` differ in at most `max_bits` bits.
-
-    `lines` has columns line and bits. Lines of one fingerprint are linked to the first of them, and
-    only those are joined on blocks, so equal lines never meet each other pair by pair.
+    `line` is a hash of the words in their order and `n` their number. `even` and `odd` are parities: each word
+    flips one of 128 bits, so an edit changes two at most. `keys` are the line's first pairs of neighbouring
+    words, those of long words first, as they are rare; similar lines share at least `need` of them.
+    """
+    lines = texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    words = lines.select(F.struct("doc_id", "version", "pos").alias("place"), _words(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    coded = words.select("place", F.xxhash64("words").alias("line"), F.size("words").alias("n"), F.transform("words", lambda w: (
+        F.least(F.length(w), F.lit(8191)).cast("long") * F.lit(1 << HASH_BITS)
+        + F.xxhash64(w).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))).alias("codes"))
+    n, zero = F.col("n"), F.lit(0).cast("long")
+    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
+    parity = lambda half: F.aggregate("codes", zero, lambda bits, code: F.when(
+        code.bitwiseAND(F.lit(64)) == half, bits.bitwiseXOR(bit(code))).otherwise(bits))
+    pairs = F.array_distinct(F.zip_with(F.slice("codes", 1, n - 1), F.slice("codes", 2, n - 1), lambda a, b: a + b))
+    changed, more = allowed_edits(n, similarity, 2), F.when(n > LONG, F.floor(n / 10).cast("int")).otherwise(1)
+    sized = coded.withColumn("pairs", F.when(allowed_edits(n + 1, similarity) > 0, F.sort_array(pairs, asc=False)))
+    return sized.select("place", "line", "n", parity(0).alias("even"), parity(64).alias("odd"),
+                        F.greatest(F.lit(1), F.least(more, F.size("pairs") - changed)).alias("need"),
+                        F.slice("pairs", 1, changed + more).alias("keys"))
+
+
+def is_similar(left: Column, right: Column, similarity: float) -> Column:
+    """Whether at most 1 - `similarity` of the words, given as letters, differ by edits."""
+    most = allowed_edits(F.greatest(F.length(left), F.length(right)), similarity)
+    return F.call_function("levenshtein", left, right, most) >= 0
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether the sizes and parities of the lines l and r allow it."""
+    most = allowed_edits(F.greatest("l.n", "r.n"), similarity)
+    flipped = F.bit_count(F.col("l.even").bitwiseXOR(F.col("r.even"))) + F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd")))
+    return (F.abs(F.col("l.n") - F.col("r.n")) <= most) & (flipped <= 2 * most)
+
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the lines l and r that met on enough keys."""
+    return (met.groupBy(F.col("l.line").alias("a"), F.col("r.line").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("l.need", "r.need")).alias("need"))
+            .filter("shared >= need").select("a", "b"))
+
+
+def similar_lines(texts: DataFrame, distinct: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
+    """Return line and group of all lines that are linked to others by similarity.
+
+    First the lines of each key are compared with one of them, which joins large groups of like lines. Then all
+    lines that share a key are compared unless they are in one group already.
     """
-    firsts = stored(lines.groupBy("bits").agg(F.min("line").alias("first")), "line-prints")
-    segments = segments_for(firsts.count(), max_bits, BITS)
-    cuts = [round(i * BITS / segments) for i in range(segments + 1)]
-    parts = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, segments - max_bits)]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
-    blocks = firsts.select(F.explode(keys).alias("block"), "bits", "first")
-    near = (F.col("l.bits") < F.col("r.bits")) & (
-        F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_bits)
-    met = (blocks.alias("l").join(blocks.alias("r"), (F.col("l.block") == F.col("r.block")) & near)
-           .select(F.col("l.first").alias("a"), F.col("r.first").alias("b")).distinct())
-    same = lines.join(firsts, "bits").filter("line <> first").select(F.col("first").alias("a"), F.col("line").alias("b"))
-    return met.union(same)
-
-
-def repeated_lines(documents: DataFrame, min_words: int = 5, max_bits: int = 3,
-                   similarity: float = 0.8) -> DataFrame:
+    once = features.filter(F.size("keys") > 0).select("line", "n", "even", "odd", "need", "keys").dropDuplicates(["line"])
+    keyed = once.select(F.explode("keys").alias("key"), F.struct("line", "n", "even", "odd", "need").alias("l"))
+    same = Window.partitionBy("key")
+    shared = keyed.select("key", "l", F.min("l").over(same).alias("r"), F.count("*").over(same).alias("lines")).filter("lines > 1")
+    shared = stored(shared.select("key", "l", F.when((F.col("l.line") != F.col("r.line")) & _may_be_similar(similarity), F.col("r")).alias("r")),
+                    "line-keys")
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "line-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        # The last place has an id if any has, and the document can be found by it.
+        places = (distinct.join(wanted, "line").select("line", "last.*").groupBy("doc_id", "version")
+                  .agg(F.collect_set(F.struct("line", "pos")).alias("wanted")))
+        joined = texts.join(places, "doc_id").filter(F.xxhash64("text") == F.col("version"))
+        found = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
+        letters = stored(found.select("w.line", word_letters(F.get("lines", F.col("w.pos"))).alias("letters"))
+                         .dropDuplicates(["line"]), "line-texts")
+        return stored(pairs.join(letters.toDF("a", "left"), "a").join(letters.toDF("b", "right"), "b")
+                      .filter(is_similar(F.col("left"), F.col("right"), similarity)).select("a", "b"), "line-links")
+
+    links = checked(_candidates(shared.filter("r IS NOT NULL")))
+    groups = stored(connected_components(links).toDF("line", "group"), "line-groups")
+    grouped = shared.select("key", "l").join(groups, F.col("l.line") == F.col("line"), "left") \
+        .select("key", "l", F.coalesce("group", "l.line").alias("group"))
+    left = grouped.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high")) \
+        .filter("low < high").drop("low", "high")
+    right = left.select(F.col("key").alias("key_r"), F.col("l").alias("r"), F.col("group").alias("group_r"))
+    met = left.join(right, (F.col("key") == F.col("key_r")) & (F.col("group") != F.col("group_r")) & (F.col("l.line") < F.col("r.line"))
+                    & _may_be_similar(similarity))
+    return connected_components(links.union(checked(_candidates(met)))).toDF("line", "group")
+
+
+def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Return doc_id, version and `repeats`, the sorted positions of the lines that must go.
 
     Only documents with such lines are returned. `version` is a hash of the text; rows that
     repeat both id and text are one document. Of each group of equal or similar lines, the one in the
-    document with the smallest id, there the topmost, stays. Lines of fewer than
-    `min_words` words never go. Missing and empty texts have none.
+    document with the smallest id, there the topmost, stays. Lines are similar if edits of at most
+    1 - `similarity` of the longer one's words make them equal; it must be over 2/3. Lines without a word never go.
+    Missing and empty texts have none.
     """
+    if not 2 / 3 < similarity <= 1:
+        raise ValueError(f"similarity must be over 2/3 and at most 1, not {similarity}")
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
-    lines = stored(line_fingerprints(texts, min_words), "lines")
-    distinct = stored(lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count")),
+    lines = stored(line_features(texts, similarity), "lines")
+    distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count")),
                       "distinct-lines")
+    groups = similar_lines(texts, distinct, lines, similarity)
 
-    pairs = stored(near_line_pairs(distinct.select("line", "bits"), max_bits), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    # The last place has an id if any has, and the document can be found by it.
-    places = (distinct.join(wanted, "line").select("line", "last.*").groupBy("doc_id", "version")
-              .agg(F.collect_set(F.struct("line", "pos")).alias("wanted")))
-    joined = texts.join(places, "doc_id").filter(F.xxhash64("text") == F.col("version"))
-    found = joined.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.explode("wanted").alias("w"))
-    letters = found.select("w.line", word_letters(F.get("lines", F.col("w.pos"))).alias("letters")) \
-        .dropDuplicates(["line"])
-    letters = stored(letters, "line-texts")
-    checked = (pairs.join(letters.toDF("a", "left"), "a").join(letters.toDF("b", "right"), "b")
-               .filter(edit_similarity(F.col("left"), F.col("right"), similarity)).select("a", "b"))
-    groups = connected_components(checked)
-
-    named = (distinct.join(groups.toDF("line", "group"), "line", "left")
+    named = (distinct.join(groups, "line", "left")
              .select("line", F.coalesce("group", "line").alias("group"), "first", "count"))
     repeated = (named.groupBy("group").agg(F.min("first").alias("stays"), F.sum("count").alias("count"))
                 .filter("count > 1"))
-    going = lines.join(named.select("line", "group").join(repeated, "group").select("line", "stays"), "line") \
+    going = lines.select("line", "place").join(named.select("line", "group").join(repeated, "group").select("line", "stays"), "line") \
         .filter("place <> stays")
     return going.groupBy("place.doc_id", "place.version").agg(F.sort_array(F.collect_set("place.pos")).alias("repeats"))
 

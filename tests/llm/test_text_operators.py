@@ -145,12 +145,46 @@ def test_repeated_and_similar_lines_go(spark, nothing):
     rows = [(1, f"{line}\nOk.\nown words of the first document here"), (2, f"Ok.\n{line.upper()}\nother words of the second text"),
             (3, None), (4, ""), (5, line), (5, line), (6, f"{line}\n{line}"), (None, line), (7, similar)]
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS line", "'a' AS lines")
-    got = Counter((r.document.doc_id, r.text) for r in without_repeated_lines(frame, max_bits=12).collect())
-    assert got[(2, "Ok.\nother words of the second text")] == 1 and got[(3, None)] == got[(4, "")] == 1
+    got = Counter((r.document.doc_id, r.text) for r in without_repeated_lines(frame).collect())
+    assert got[(2, "other words of the second text")] == 1 and got[(3, None)] == got[(4, "")] == 1
     assert got[(5, "")] == 2 and got[(6, "")] == 1 and got[(7, "")] == 1 and got[(None, line)] == 1
     assert without_repeated_lines(nothing).count() == 0
 
 
+def word_edits(left: list[str], right: list[str]) -> int:
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(right, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_similar_lines_equal_all_pairs(spark):
+    """Random edits up to and over the limit, in lines of several lengths, with few and with many different words."""
+    draw, lines = random.Random(6), []
+    for size in (4, 5, 6, 10, 12, 20, 30, 50, 130):
+        for vocabulary in (12, 3000):
+            for _ in range(6):
+                line = [f"w{draw.randrange(vocabulary)}" for _ in range(size)]
+                lines.append(line)
+                for edits in {1, size // 5, size // 5 + 1}:
+                    near = list(line)
+                    for at in sorted(draw.sample(range(size), edits), reverse=True):
+                        near[at:at + 1] = draw.choice([[], ["new"], [near[at], f"n{at}"]])
+                    lines.append(near)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longest = max(len(a), len(b))
+            if group[i] != group[j] and 5 * abs(len(a) - len(b)) <= longest and 5 * word_edits(a, b) <= longest:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    stay = {r.document.doc_id for r in without_repeated_lines(frame).collect() if not r.n_removed}
+    assert stay == set(group)
+
+
 def test_benchmark_passages_equal_plain_search(spark, documents):
     words = decontaminate.words_of(TEXTS[2].encode())
     items = [(1, b" ".join(words[20:45]).decode().upper()), (2, "x"), (3, None), (4, "a, b! c"), (None, "one"), (5, "nowhere " * 12)]
