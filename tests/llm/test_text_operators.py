@@ -185,6 +185,12 @@ def test_similar_lines_equal_all_pairs(spark):
     assert stay == set(group)
 
 
+def test_short_repeated_lines_go(spark):
+    rows = [(1, "All rights reserved.\nHome"), (2, "all rights reserved\n--\n--\nhome!")]
+    got = {r.document.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "--\n--"}
+
+
 def test_benchmark_passages_equal_plain_search(spark, documents):
     words = decontaminate.words_of(TEXTS[2].encode())
     items = [(1, b" ".join(words[20:45]).decode().upper()), (2, "x"), (3, None), (4, "a, b! c"), (None, "one"), (5, "nowhere " * 12)]
