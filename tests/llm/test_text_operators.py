@@ -191,6 +191,13 @@ def test_short_repeated_lines_go(spark):
     assert got == {1: rows[0][1], 2: "--\n--"}
 
 
+def test_long_line_with_words_put_in_front_goes(spark):
+    long = " ".join(prose(7, 3000, 3000).split())
+    rows = [(1, long), (2, f"{' '.join(prose(8, 120, 120).split())} {long}")]
+    got = {r.document.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: long, 2: ""}
+
+
 def test_benchmark_passages_equal_plain_search(spark, documents):
     words = decontaminate.words_of(TEXTS[2].encode())
     items = [(1, b" ".join(words[20:45]).decode().upper()), (2, "x"), (3, None), (4, "a, b! c"), (None, "one"), (5, "nowhere " * 12)]
