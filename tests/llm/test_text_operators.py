@@ -198,6 +198,15 @@ def test_long_line_with_words_put_in_front_goes(spark):
     assert got == {1: long, 2: ""}
 
 
+def test_reordered_line_does_not_part_similar_lines(spark):
+    """Every choice of the reordered line's place is tried, as any line of a group may be its first."""
+    words = prose(11, 30, 30).rstrip(".").split()
+    rows = [(10 * i + k, " ".join(f"{w}{i}" for w in line)) for i in range(8)
+            for k, line in enumerate([words[::-1], words, words[:9] + words[10:] + words[9:10]])]
+    got = {r.document.doc_id: r.n_removed for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {i: int(i % 10 == 2) for i, _ in rows}
+
+
 def test_benchmark_passages_equal_plain_search(spark, documents):
     words = decontaminate.words_of(TEXTS[2].encode())
     items = [(1, b" ".join(words[20:45]).decode().upper()), (2, "x"), (3, None), (4, "a, b! c"), (None, "one"), (5, "nowhere " * 12)]
