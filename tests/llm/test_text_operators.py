@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from opsledger.llm import decontaminate, packing, simhash, token_counts
 from opsledger.llm.common import tokenizer_path
 from opsledger.llm.graph import connected_components
@@ -129,6 +130,12 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(2, TEXTS[2]), (2, TEXTS[2]), (None, TEXTS[2]), (None, prose(9, 70)), (None, prose(9, 70)), (5, prose(5, 90)), (4, prose(5, 90))]
+    kept = corpus_pipeline.simhash_near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(2, TEXTS[2]), (None, prose(9, 70)), (4, prose(5, 90))])
+
+
 def test_links_find_every_near_fingerprint(spark):
     draw = random.Random(3)
     prints = {draw.getrandbits(64) for _ in range(300)}
