@@ -56,9 +56,9 @@ def utf8(text: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, by: str, at_most: int) -> DataFrame:
-    """About `at_most` rows for each value of `by`, chosen by a hash of doc_id; all, if there are fewer."""
+    """About `at_most` rows for each value of `by`, chosen by a hash of doc_id and text; all, if there are fewer."""
     sizes = rows.groupBy(F.col(by).alias("_value")).agg(F.count("*").alias("_size"))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("_size") < F.lit(at_most * float(1 << 40))
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) * F.col("_size") < F.lit(at_most * float(1 << 40))
     return rows.join(F.broadcast(sizes), F.col(by).eqNullSafe(F.col("_value"))).filter(chosen).select(*rows.columns)
 
 

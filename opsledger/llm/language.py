@@ -95,7 +95,7 @@ def predict_languages(documents: DataFrame, examples: DataFrame, per_language: i
     """Return doc_id, lang_pred, score (cosine, 0 to 1) and rejected for every row of `documents`.
 
     `examples` has columns doc_id, text and lang. Centroids are fitted on a sample of about
-    `per_language` examples of each language, chosen by a hash of the id, of texts up to
+    `per_language` examples of each language, chosen by a hash of id and text, of texts up to
     `longest` characters; all documents are read whole. A text that is missing or has no
     letter is `und`, as is every text if there are no examples. Repeated rows are returned
     as often as they occur; other columns are not read.

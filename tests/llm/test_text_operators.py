@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from opsledger.llm import decontaminate, packing, simhash, token_counts
-from opsledger.llm.common import tokenizer_path
+from opsledger.llm.common import bounded_sample, tokenizer_path
 from opsledger.llm.graph import connected_components
 from opsledger.llm.language import predict_languages
 from opsledger.llm.line_dedup import without_repeated_lines
@@ -262,6 +262,11 @@ def test_languages_and_toxicity_of_held_out_texts(spark, nothing):
     assert {r.score for r in toxicity_scores(frame, nothing).collect()} == {0.5}
 
 
+def test_samples_of_rows_without_an_id_are_bounded(spark):
+    frame = spark.range(4000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CONCAT('text ', id) AS text", "'one' AS lang")
+    assert 50 < bounded_sample(frame, "lang", 100).count() < 150
+
+
 def test_archives_give_back_what_was_written(spark):
     html = "<p>a\r\n\r\nWARC/1.1\r\n</p>"
     pages = [(3, "http://b.org/x", html), (1, "https://www.a.org/", html), (2, None, None), (4, "http://b.org/a", "é"), (5, "", "")]
