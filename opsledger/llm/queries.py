@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.llm import bpe
 from opsledger.llm.common import fold, read
 from opsledger.llm.decontaminate import benchmark_passages
+from opsledger.llm.hard_negatives import hard_negatives
 from opsledger.llm.language import predict_languages
 from opsledger.llm.line_dedup import without_repeated_lines
 from opsledger.llm.line_quality import line_quality
@@ -16,6 +18,7 @@ from opsledger.llm.suffix_tree import suffix_tree_scores
 from opsledger.llm.token_counts import token_counts
 from opsledger.llm.toxicity import toxicity_scores
 from opsledger.llm.warc import archive_pages
+from opsledger.llm.whitening import whiten
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +89,25 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, and list their captures in the order of URL and time."""
     return archive_pages(read(spark, root, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    decoded = bpe.decode(bpe.encode(read(spark, root, "documents")))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh has the next label, as a wrong one to find."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its leading principal components, scaled to variance one; a row for each component."""
+    white = whiten(read(spark, root, "embeddings"))
+    parts = white.select("*", F.posexplode("whitened").alias("at", "coordinate"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
+                        F.col("coordinate").alias("whitened"), F.get("explained", "at").alias("explained"), "identity_error")
