@@ -14,6 +14,8 @@ import re
 import sys
 import unicodedata
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ ship(sys.modules[__name__])
 # How byte-level vocabularies part a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_WORDS = 300_000
+PORTION = 4_000_000  # characters
 MEMO_LENGTH = 100  # longer words are not remembered
 
 
@@ -168,7 +171,10 @@ class ByteBpe(dict):
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     coder = worker_state(f"byte bpe:{path}", lambda: ByteBpe(path))
     for batch in batches:
-        ids = coder.encode(batch.column(1).to_pylist())
+        texts = batch.column(1).to_pylist()
+        # Lists of words take ten times the room of their texts, so few texts are split at a time.
+        portions = np.cumsum([len(t) for t in texts]) // PORTION
+        ids = [i for _, part in groupby(zip(portions, texts), key=itemgetter(0)) for i in coder.encode([t for _, t in part])]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
 
