@@ -29,7 +29,7 @@ ship(sys.modules[__name__])
 
 # How byte-level vocabularies part a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_WORDS = 300_000
+MEMO_WORDS = 250_000
 PORTION = 4_000_000  # characters
 MEMO_LENGTH = 100  # longer words are not remembered
 
@@ -55,8 +55,27 @@ def distinct(places: np.ndarray) -> np.ndarray:
     return places[np.append(True, places[1:] != places[:-1])[:len(places)]]
 
 
+class Pieces(list):
+    """The bytes that each token id stands for; decodes texts."""
+
+    def __init__(self, file: dict):
+        letters, added = byte_letters(), {t["content"]: t["id"] for t in file["added_tokens"]}
+        of_id = {i: bytes(letters[c] for c in token) for token, i in file["model"]["vocab"].items()}
+        of_id |= {i: text.encode() for text, i in added.items()}
+        super().__init__(of_id.get(i, b"") for i in range(max(of_id) + 1))
+
+    def decode(self, ids: bytes) -> str:
+        """The text of `ids`, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def vocabulary_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class ByteBpe(dict):
-    """Encoder and decoder of one vocabulary file; also the memo of the words it has encoded."""
+    """Encoder of one vocabulary file; also the memo of the words it has encoded."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -64,15 +83,11 @@ class ByteBpe(dict):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        file = json.loads(self.library.to_str())
-        vocabulary, letters = file["model"]["vocab"], byte_letters()
+        file, letters = vocabulary_file(path), byte_letters()
+        vocabulary = file["model"]["vocab"]
         added = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.added = {text: np.array([i], "<u4").tobytes() for text, i in added.items()}
-        self.pieces = [b""] * (max([*vocabulary.values(), *added.values()]) + 1)
-        for token, i in vocabulary.items():
-            self.pieces[i] = bytes(letters[c] for c in token)
-        for text, i in added.items():
-            self.pieces[i] = text.encode()
+        self.size = max([*vocabulary.values(), *added.values()]) + 1
         self.of_byte = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.of_byte[byte] = vocabulary[letter]
@@ -80,7 +95,7 @@ class ByteBpe(dict):
         self.left = np.array([vocabulary[a] for a, _ in merges], np.int64)
         self.right = np.array([vocabulary[b] for _, b in merges], np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-        keys = self.left * len(self.pieces) + self.right
+        keys = self.left * self.size + self.right
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
         self.words = regex.compile(WORDS)
@@ -107,7 +122,7 @@ class ByteBpe(dict):
             """Put the pairs that start at `places` in line, by the rank of their merge."""
             places = places[symbols[places] >= 0]
             nexts = symbols[after[places]]
-            keys = np.where(nexts >= 0, symbols[places] * len(self.pieces) + nexts, -1)
+            keys = np.where(nexts >= 0, symbols[places] * self.size + nexts, -1)
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             found = self.keys[at] == keys
             places, ranks = places[found], self.ranks[at[found]]
@@ -163,10 +178,6 @@ class ByteBpe(dict):
             self.update([(w, known[w]) for w in new if len(w) <= MEMO_LENGTH][:room])
         return coded
 
-    def decode(self, ids: bytes) -> str:
-        """The text of `ids`, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     coder = worker_state(f"byte bpe:{path}", lambda: ByteBpe(path))
@@ -179,9 +190,9 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    coder = worker_state(f"byte bpe:{path}", lambda: ByteBpe(path))
+    pieces = worker_state(f"byte pieces:{path}", lambda: Pieces(vocabulary_file(path)))
     for batch in batches:
-        texts = [coder.decode(ids.as_py() or b"") for ids in batch.column(1)]
+        texts = [pieces.decode(ids.as_py() or b"") for ids in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
 

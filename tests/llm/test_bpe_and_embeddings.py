@@ -23,7 +23,12 @@ def coder():
     return bpe.ByteBpe(tokenizer_path("byte_bpe_50k.json"))
 
 
-def test_ids_equal_the_library(coder):
+@pytest.fixture(scope="module")
+def pieces():
+    return bpe.Pieces(bpe.vocabulary_file(tokenizer_path("byte_bpe_50k.json")))
+
+
+def test_ids_equal_the_library(coder, pieces):
     draw = random.Random(3)
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(draw.choices("abc eé漢🙂'1 \n", k=draw.randint(1, 60))) for _ in range(500)]
@@ -33,14 +38,14 @@ def test_ids_equal_the_library(coder):
     for text, coded in zip(texts, coder.encode(texts)):
         ids = np.frombuffer(coded, "<u4").tolist()
         assert ids == coder.library.encode(text, add_special_tokens=False).ids
-        assert coder.decode(coded) == text
+        assert pieces.decode(coded) == text
 
 
-def test_broken_characters_decode_like_the_library(coder):
+def test_broken_characters_decode_like_the_library(coder, pieces):
     ids = np.frombuffer(coder.encode(["漢字🙂"])[0], "<u4")
     for part in (ids[1:], ids[:-1], ids[::-1]):
         want = coder.library.decode(part.tolist(), skip_special_tokens=False)
-        assert coder.decode(part.tobytes()) == want
+        assert pieces.decode(part.tobytes()) == want
 
 
 def test_tables_are_coded_row_by_row(spark):
