@@ -10,8 +10,8 @@ name. The model keeps the rules of the original load:
 * A car's brand is the text before the first space; its model runs from that space
   (kept) to the first comma. Rows without a comma cannot be cut and are rejected.
 * A colour is everything after the first comma (normally starting with a space).
-* A sale becomes a purchase only when its car exists (comma present, origin known), and its
-  buyer exists with `name || ' ' || surname` equal to the untrimmed full name and the
+* A sale becomes a purchase only when its car exists (comma present, and some sale of the
+  brand and model states an origin), and its buyer exists with `name || ' ' || surname` equal to the untrimmed full name and the
   same phone.
 
 Ids are stable hashes of natural keys (see `opsledger.functions.keys`), so every table can
@@ -128,11 +128,12 @@ def assert_unique_cars(cars: DataFrame) -> None:
 def resolved_purchases(parsed: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Every raw row that becomes a purchase, with its ids and the values they stand for.
 
-    With `keep_repeats=True` every sale of a repeat buyer is kept (see `buyer_dimension`).
+    The origin is the car's: a sale that lacks it takes it from other sales of the same brand and model. With `keep_repeats=True` every sale of a repeat buyer is kept (see `buyer_dimension`).
     """
     rows = parsed if keep_repeats else unique_buyer_rows(parsed)
     display = F.concat(F.col("name"), F.lit(" "), F.col("surname"))
-    matched = rows.filter(_has_car(rows) & (F.col("person") == display))
+    cars = parsed.filter(_has_car(parsed)).groupBy("brand", "model").agg(F.min("brand_origin").alias("origin"))
+    matched = rows.filter(F.col("has_comma") & (F.col("person") == display)).join(cars, ["brand", "model"])
     return matched.select(
         F.col("id").alias("purchase_id"),
         stable_long_id("brand", "model").alias("car_id"),
@@ -140,8 +141,7 @@ def resolved_purchases(parsed: DataFrame, keep_repeats: bool = False) -> DataFra
         stable_long_id("color").alias("color_id"),
         "date",
         F.round(F.col("price"), 2).cast("decimal(9,2)").alias("price"),
-        "discount", "brand", "model", "color", "name", "surname", "phone",
-        F.col("brand_origin").alias("origin"))
+        "discount", "brand", "model", "color", "name", "surname", "phone", "origin")
 
 
 PURCHASE_COLUMNS = ["purchase_id", "car_id", "buyer_id", "color_id", "date", "price", "discount"]

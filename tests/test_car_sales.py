@@ -41,7 +41,7 @@ def test_model_keeps_leading_space_and_color_follows_comma(spark):
 def test_rows_without_comma_are_rejected_and_unmatched(spark):
     raw = _raw(spark, [
         ("Acme Nova", True, "1", "Ann Lee", "1", 0, "USA"),
-        ("Acme Nova, red", True, "1", "Cy Dee", "2", 0, None),
+        ("Acme Volt, red", True, "1", "Cy Dee", "2", 0, None),
         ("Acme Nova, red", True, "1", " Eve Fox", "3", 0, "USA"),
         ("Acme Nova, red", True, "1", "Gil Ho Jr.", "4", 0, "USA"),
         ("Acme Nova, red", True, "1", "Ida Jo", "5", 0, "USA"),
@@ -52,6 +52,18 @@ def test_rows_without_comma_are_rejected_and_unmatched(spark):
     assert reasons == {1: "no comma", 2: "no origin", 3: "no buyer", 4: "no buyer"}
 
 
+def test_a_sale_without_origin_takes_that_of_its_car(spark):
+    raw = _raw(spark, [
+        ("Acme Nova, red", True, "1", "Ann Lee", "1", 0, "USA"),
+        ("Acme Nova, blue", True, "1", "Bob Kim", "2", 0, None),
+        ("Acme Volt, blue", True, "1", "Cy Dee", "3", 0, None),
+    ])
+    parsed = car.parse_sales(raw)
+    assert {r.purchase_id: r.origin for r in car.resolved_purchases(parsed).collect()} == {1: "USA", 2: "USA"}
+    lost = car.unmatched_sales(parsed, car.purchase_fact(parsed)).collect()
+    assert [(r.id, r.reason) for r in lost] == [(3, "no origin")]
+
+
 def test_repeated_brand_and_model_fails(spark):
     raw = _raw(spark, [
         ("Acme Nova, red", True, "1", "Ann Lee", "1", 0, "USA"),
