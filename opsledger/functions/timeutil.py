@@ -17,6 +17,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The timestamp at which a calendar date starts in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_DAY_MICROS))
+
+
 def utc_timestamp(value: str | _dt.datetime) -> Column:
     """A timestamp literal for a UTC wall-clock time such as "2024-07-01 00:00:00"."""
     if isinstance(value, str):

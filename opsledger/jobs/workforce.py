@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.plans import project_ledger
 from opsledger.plans import workforce as wf
 from opsledger.sources.store import TableStore
 from opsledger.sources.tables import Inputs
@@ -110,7 +111,7 @@ def close_projects(spark: SparkSession, root: str, store: TableStore | None = No
     result = wf.close_projects(inp.projects, inp.work_logs, inp.close_requests, as_of)
     detail = store.write(result["detail"], "close_outcome")
     store.write(result["projects"], "projects")
-    store.append_new(wf.bonus_logs(detail, as_of), "work_log_additions", ["id"])
+    store.append_new(wf.bonus_logs(detail), "work_log_additions", ["id"])
     store.write(wf.close_rejects(detail), "close_rejects")
     return wf.close_outcome(detail)
 
@@ -125,6 +126,26 @@ def validate_work_entries(spark: SparkSession, root: str, store: TableStore | No
     return judged.select(*wf.VALIDATION_COLUMNS)
 
 
+def project_time_ledger(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Handle time entries and close requests in the order they came in; return the logs this adds.
+
+    Writes the projects snapshot, the refused entries and requests, and appends the new logs to the
+    work logs, each once however often the job runs.
+    """
+    inp = Inputs(spark, root)
+    store = _store(spark, "project_time_ledger", store)
+    judged = store.write(project_ledger.judge_entries(inp.projects, inp.work_entries, inp.close_requests), "entry_results")
+    result = project_ledger.close_after_entries(inp.projects, inp.work_logs, judged, inp.close_requests)
+    closed = store.write(result["detail"], "close_outcome")
+    store.write(result["projects"], "projects")
+    store.append_new(wf.accepted_as_logs(judged).unionByName(wf.bonus_logs(closed)), "work_log_additions", ["id"])
+    refused = judged.filter("status = 'rejected'").select(
+        F.lit("entry").alias("source"), F.col("entry_id").alias("source_id"), "project_id", "message")
+    store.write(refused.unionByName(wf.close_rejects(closed).select(
+        F.lit("close request").alias("source"), F.col("request_id").alias("source_id"), "project_id", "message")), "refusals")
+    return project_ledger.ledger(judged, closed)
+
+
 def best_project_workers(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return wf.best_project_workers(inp.work_logs, inp.employees)

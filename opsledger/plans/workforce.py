@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.keys import stable_uuid
 from opsledger.functions.numeric import percent_factor
-from opsledger.functions.timeutil import date_lit, utc_date, utc_timestamp
+from opsledger.functions.timeutil import date_lit, utc_date, utc_midnight
 from opsledger.operators import quality
 from opsledger.operators.fold import ordered_rate_fold
 from opsledger.operators.ranking import top_n_per_group
@@ -159,7 +159,7 @@ def _bonus(estimate: Column, logged: Column, workers: Column) -> Column:
 
     `least` would skip a NULL and return the cap, so the cap applies only to positive values.
     """
-    raw = F.floor(F.lit(BONUS_SHARE) * (estimate - logged) / workers)
+    raw = F.floor(F.lit(BONUS_SHARE) * (estimate - logged) / F.nullif(workers, F.lit(0)))
     return F.when(raw > 0, F.least(raw, F.lit(BONUS_CAP_HOURS))).cast("int")
 
 
@@ -176,15 +176,15 @@ CLOSE_COLUMNS = ["kind", "request_id", "project_id", "employee_id", "work_date",
 
 
 def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
-                   as_of: dt.date = dt.date(2024, 7, 1), per_worker: bool = False,
+                   as_of: dt.date | None = dt.date(2024, 7, 1), per_worker: bool = False,
                    reject_unknown: bool = False) -> dict[str, DataFrame]:
     """Close requested projects in request order.
 
     The first request of a project that is not inactive closes it (unknown projects and
     NULL status count as active); every other request is rejected as "Project closed".
     A closed project books floor(0.75 * (estimate - logged) / workers) hours, capped at 16,
-    once per log of the project when positive. Returns the outcome rows, the projects
-    snapshot, the bonus work-log rows and the rejects.
+    once per log of the project when positive, on `as_of` or, without it, on the UTC day of the
+    request. Returns the outcome rows, the projects snapshot, the bonus work-log rows and the rejects.
 
     Options give the evident intent where the original procedure differs from it:
     `per_worker=True` books one bonus row per distinct worker instead of one per log, and
@@ -213,7 +213,8 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
     stats = _log_stats(unique_logs)
     bonus = _bonus(F.col("estimated_time"), F.col("logged_hours"), F.col("workers"))
     payable = closing.join(stats, "project_id").select(
-        "project_id", "request_id", bonus.alias("_hours")) \
+        "project_id", "request_id", (F.lit(as_of) if as_of else utc_date("requested_at")).alias("work_date"),
+        bonus.alias("_hours")) \
         .filter(F.col("_hours").isNotNull())
     per_log = unique_logs.select(F.col("id").alias("_log_id"), "project_id", "employee_id")
     if per_worker:
@@ -221,7 +222,7 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
     per_log = per_log.join(payable, "project_id")
     bonus_rows = per_log.select(
         F.lit("bonus").alias("kind"), "request_id", "project_id", "employee_id",
-        F.lit(as_of).alias("work_date"), F.col("_hours").alias("work_hours"),
+        "work_date", F.col("_hours").alias("work_hours"),
         F.lit(None).cast("string").alias("message"), "_log_id")
     detail = bonus_rows.unionByName(rejects.withColumn("_log_id", F.lit(None).cast("string")))
 
@@ -231,7 +232,7 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
         F.when(F.col("_closed"), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
         "estimated_time")
     return {"detail": detail, "outcome": close_outcome(detail), "projects": snapshot,
-            "bonus_logs": bonus_logs(detail, as_of), "rejects": close_rejects(detail)}
+            "bonus_logs": bonus_logs(detail), "rejects": close_rejects(detail)}
 
 
 def close_outcome(detail: DataFrame) -> DataFrame:
@@ -239,13 +240,13 @@ def close_outcome(detail: DataFrame) -> DataFrame:
     return detail.select(*CLOSE_COLUMNS)
 
 
-def bonus_logs(detail: DataFrame, as_of: dt.date) -> DataFrame:
+def bonus_logs(detail: DataFrame) -> DataFrame:
     """Bonus rows as work-log rows. A project closes once, so ids derive from the source log
     alone: whichever request closes it, a log has one bonus."""
     return detail.filter(F.col("kind") == "bonus").select(
         stable_uuid(F.lit("bonus"), "_log_id").alias("id"), "employee_id", "project_id", "work_date",
         "work_hours", F.lit(False).alias("required_review"), F.lit(False).alias("is_paid"),
-        utc_timestamp(dt.datetime(as_of.year, as_of.month, as_of.day)).alias("logged_at"))
+        utc_midnight("work_date").alias("logged_at"))
 
 
 def close_rejects(detail: DataFrame) -> DataFrame:
@@ -262,13 +263,17 @@ def validate_work_entries(entries: DataFrame, projects: DataFrame, reject_unknow
     status pass); hours below 1 or above 24 ("Hours out of bounds"; NULL passes). Accepted
     entries need review when hours > 16 or the work date is after the submission day or more
     than 7 days before it. Columns: the entry's own plus status, message, required_review.
+    If `projects` has a column closed_at, a project is inactive for entries submitted after it as well.
     `reject_unknown=True` also rejects entries for projects that do not exist.
     """
     unique = entries.distinct()
-    status = projects.select(F.col("id").alias("project_id"), "is_active", F.lit(True).alias("_known"))
+    closed_at = F.col("closed_at") if "closed_at" in projects.columns else F.lit(None).cast("timestamp")
+    status = projects.select(F.col("id").alias("project_id"), "is_active", F.lit(True).alias("_known"),
+                             closed_at.alias("_closed_at"))
     joined = unique.join(status, "project_id", "left")
     today = utc_date("submitted_at")
-    closed = F.coalesce(F.col("is_active") == F.lit(False), F.lit(False))
+    closed = (F.coalesce(F.col("is_active") == F.lit(False), F.lit(False))
+              | F.coalesce(F.col("submitted_at") > F.col("_closed_at"), F.lit(False)))
     bad_hours = F.coalesce((F.col("hours") < 1) | (F.col("hours") > 24), F.lit(False))
     review = (F.coalesce(F.col("hours") > 16, F.lit(False))
               | F.coalesce(F.col("work_date") > today, F.lit(False))

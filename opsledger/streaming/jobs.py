@@ -196,7 +196,7 @@ def close_request_writer(requests: DataFrame, projects: DataFrame, logs: DataFra
         result = wf.close_projects(projects, logs, log.join(touched, "project_id", "left_semi"), as_of)
         store.append_batch(result["detail"], "close_outcome", batch_id)
         detail = store.read(f"close_outcome/batch={int(batch_id)}")
-        store.append_new(wf.bonus_logs(detail, as_of), "work_log_additions", ["id"])
+        store.append_new(wf.bonus_logs(detail), "work_log_additions", ["id"])
         store.append_batch(wf.close_rejects(detail), "close_rejects", batch_id)
         status = result["projects"].join(touched.select(F.col("project_id").alias("id")), "id", "left_semi")
         store.append_batch(status, "projects", batch_id)
