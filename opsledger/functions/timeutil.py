@@ -22,6 +22,11 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_DAY_MICROS))
 
 
+def next_month(day: Column) -> Column:
+    """The first day of the month after a date's."""
+    return F.add_months(F.trunc(day, "MM"), 1)
+
+
 def utc_timestamp(value: str | _dt.datetime) -> Column:
     """A timestamp literal for a UTC wall-clock time such as "2024-07-01 00:00:00"."""
     if isinstance(value, str):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.operators import quality
-from opsledger.plans import cafe_geo, cafes
+from opsledger.plans import cafe_geo, cafes, venue_history
 from opsledger.sources.store import TableStore
 from opsledger.sources.tables import Inputs
 
@@ -180,3 +180,24 @@ def venue_manager_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_peer_comparison(spark: SparkSession, root: str) -> DataFrame:
     return cafes.venue_peer_comparison(_sales(Inputs(spark, root)), venue_districts(spark, root))
+
+
+def menu_update_checks(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The last daily check before each menu update and the first one after it."""
+    inp = Inputs(spark, root)
+    return venue_history.menu_update_checks(inp.cafe_menus, _sales(inp), _store(spark, "menu_update_checks", store))
+
+
+def venue_manager_reach(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Venues that can be reached from each venue by managers who moved on."""
+    return venue_history.venue_manager_reach(Inputs(spark, root).cafe_reports, _store(spark, "venue_manager_reach", store))
+
+
+def yearly_check_refreshes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Every yearly mean check that a monthly refresh changed; stores the means as of the last one."""
+    inp = Inputs(spark, root)
+    store = _store(spark, "yearly_check_refreshes", store)
+    sums = store.write(venue_history.yearly_check_sums(inp.cafe_reports, inp.cafe_menus), "yearly_check_sums")
+    changes = store.write(venue_history.yearly_check_refreshes(sums), "yearly_check_changes")
+    store.write(changes.groupBy("name", "year").agg(F.max_by("new_avg", "refreshed_on").alias("avg_check")), "yearly_checks")
+    return changes

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans import audit, timeline
+from opsledger.sources.store import TableStore
 from opsledger.sources.tables import Inputs
 
 DIVIDEND_AS_OF = dt.datetime(2024, 7, 1)
@@ -16,6 +17,11 @@ def nearest_dividend(spark: SparkSession, root: str, as_of: dt.datetime = DIVIDE
     return timeline.nearest_event(Inputs(spark, root).dividends, "client_id", "dividend_time", as_of)
 
 
+def dividend_ledger(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Every dividend payment with the total paid so far to its client and to all clients."""
+    return timeline.dividend_ledger(Inputs(spark, root).dividends, store or TableStore.new_run(spark, "dividend_ledger"))
+
+
 def daily_post_running_count(spark: SparkSession, root: str) -> DataFrame:
     return timeline.daily_running_count(Inputs(spark, root).posts)
 

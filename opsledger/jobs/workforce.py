@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.functions.keys import stable_uuid
 from opsledger.plans import project_ledger
 from opsledger.plans import workforce as wf
 from opsledger.sources.store import TableStore
@@ -190,3 +191,19 @@ def project_bonus_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_project_workers(spark: SparkSession, root: str) -> DataFrame:
     return wf.approx_project_workers(Inputs(spark, root).work_logs)
+
+
+def monthly_pay_runs(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """What each monthly pay run pays; payments are appended once, however often the job runs."""
+    inp = Inputs(spark, root)
+    store = _store(spark, "monthly_pay_runs", store)
+    periods = wf.rate_periods(wf.staff_rate_history(inp.employees, _changes(inp)))
+    runs = wf.monthly_pay_runs(inp.work_logs, inp.employees, periods)
+    payment = stable_uuid("run_date", "employee_id", "work_month", "required_review").alias("payment_id")
+    store.append_new(runs.select(payment, "*"), "payments", ["payment_id"])
+    return store.read("payments").drop("payment_id")
+
+
+def project_estimate_overruns(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return wf.project_estimate_overruns(inp.projects, inp.work_logs)

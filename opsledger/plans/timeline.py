@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.text import code_point_sum
 from opsledger.functions.timeutil import utc_date, utc_timestamp
+from opsledger.operators.in_order import carry_forward
+from opsledger.sources.store import TableStore
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -32,6 +34,24 @@ def nearest_event(events: DataFrame, key: str, time: str, as_of: dt.datetime,
     return picked.select(key, F.coalesce("_next", "_prev", utc_timestamp(EPOCH)).alias(time))
 
 
+def dividend_ledger(dividends: DataFrame, store: TableStore) -> DataFrame:
+    """Every payment with what its client and all clients were paid up to and including its moment.
+
+    Equal rows are one payment. Payments without a time come after all others, together. Totals run over one row
+    per moment, so payments of the same moment share them.
+    """
+    payments = dividends.distinct()
+    order = [F.col("dividend_time").isNull().alias("undated"), F.coalesce("dividend_time", utc_timestamp(EPOCH)).alias("moment")]
+    paid = payments.groupBy("client_id", *order).agg(F.sum("amount").alias("paid"))
+    clients = carry_forward(paid, ["client_id"], ["undated", "moment"], store, "client_payments", {"client_total": "paid"})
+    moments = paid.groupBy("undated", "moment").agg(F.sum("paid").alias("paid"))
+    running = carry_forward(moments, [], ["undated", "moment"], store, "payments", {"running_total": "paid"})
+    return payments.select("*", *order).join(clients.drop("paid"), ["client_id", "undated", "moment"]) \
+        .join(running.drop("paid"), ["undated", "moment"]).select(
+            "client_id", "dividend_time", "amount", F.col("client_total").cast("decimal(38,2)"),
+            F.col("running_total").cast("decimal(38,2)"))
+
+
 def daily_running_count(posts: DataFrame, id_col: str = "post_id", time: str = "created_at") -> DataFrame:
     """Distinct posts per UTC day with a running total; NULL times form a last row.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.keys import stable_uuid
 from opsledger.functions.numeric import percent_factor
-from opsledger.functions.timeutil import date_lit, utc_date, utc_midnight
+from opsledger.functions.timeutil import date_lit, next_month, utc_date, utc_midnight
 from opsledger.operators import quality
 from opsledger.operators.fold import ordered_rate_fold
 from opsledger.operators.ranking import top_n_per_group
@@ -405,3 +405,41 @@ def project_labour_cost(logs: DataFrame, periods: DataFrame) -> DataFrame:
     return days.join(rates, in_force, "left").groupBy("project_id", F.trunc("work_date", "MM").alias("month")).agg(
         total(F.col("hours")).alias("hours"), total(F.col("hours") * F.col("rate")).alias("cost"),
         total(F.when(F.col("rate").isNull(), F.col("hours"))).alias("uncosted_hours"))
+
+
+def monthly_pay_runs(logs: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
+    """What each monthly pay run pays for every past month, hours booked late included.
+
+    A log is first paid by the run after both its month and its booking. Each run pays the worth
+    of the hours known by then less what the runs before it paid.
+    """
+    group = ["employee_id", "work_month", "required_review"]
+    known = distinct_logs(logs, ["employee_id", "work_date", "work_hours", "required_review", "logged_at"]).select(
+        "employee_id", F.trunc("work_date", "MM").alias("work_month"), "required_review", "work_hours",
+        F.greatest(next_month(utc_date("logged_at")), next_month(F.col("work_date"))).alias("run_date"))
+    new = known.groupBy("run_date", *group).agg(F.sum("work_hours").alias("hours")).filter("hours <> 0").join(
+        employees.select(F.col("id").alias("employee_id")), "employee_id", "left_semi")
+    so_far = Window.partitionBy(*group).orderBy("run_date")
+    new = new.withColumn("_after", F.sum("hours").over(so_far))
+    worth = lambda hours: hours + (OVERTIME_FACTOR - 1) * F.greatest(hours - OVERTIME_THRESHOLD, F.lit(0))
+    owed = (worth(F.col("_after")) - worth(F.col("_after") - F.col("hours"))).cast("decimal(22,2)")
+    rates = periods.select(F.col("employee_id").alias("_rated"), "valid_from", "valid_to", "rate")
+    month_end = F.last_day("work_month")
+    in_force = (F.col("employee_id") == F.col("_rated")) & (month_end >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (month_end <= F.col("valid_to")))
+    return new.join(rates, in_force, "left").select(
+        "run_date", *group, "hours", (owed * F.col("rate").cast("decimal(10,0)")).cast("decimal(38,2)").alias("pay"))
+
+
+def project_estimate_overruns(projects: DataFrame, logs: DataFrame) -> DataFrame:
+    """For each project its logged hours, and the first day on which they exceeded the estimate.
+
+    Hours are summed per day first, so the running sum sees one row per project and day.
+    """
+    days = distinct_logs(logs, ["project_id", "work_date", "work_hours"]).groupBy("project_id", "work_date").agg(
+        F.sum("work_hours").alias("hours"))
+    running = days.withColumn("_so_far", F.sum("hours").over(Window.partitionBy("project_id").orderBy("work_date")))
+    joined = projects.select(F.col("id").alias("project_id"), "estimated_time").join(running, "project_id", "left")
+    return joined.groupBy("project_id", "estimated_time").agg(
+        F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("logged_hours"),
+        F.min(F.when(F.col("_so_far") > F.col("estimated_time"), F.col("work_date"))).alias("overrun_on"))
