@@ -133,7 +133,8 @@ def menu_latest_upsert(spark: SparkSession, root: str, store: TableStore | None
 def cafe_model_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Whole load: venues, managers, work dates and daily sales, quarantine and key checks.
 
-    Returns the sales rows. Ids are hashes of natural keys, so a rerun writes the same ids.
+    Returns the sales rows. Ids are hashes of natural keys, so a rerun writes the same ids. The
+    tables are written aside, and become current together if their keys hold.
     """
     inp = Inputs(spark, root)
     store = _store(spark, "cafe_model_load", store)
@@ -141,24 +142,27 @@ def cafe_model_load(spark: SparkSession, root: str, store: TableStore | None = N
     quarantine = cafes.report_quarantine(reports, menus) \
         .filter(F.col("reason").isin("invalid type", "negative check"))
     store.write(quarantine, "report_quarantine")
-    venues = store.write(cafes.venue_dimension(reports, menus), "venues")
-    managers = store.write(cafes.manager_dimension(reports), "managers")
-    spans = store.write(cafes.tenure_spans(reports, venues, managers), "work_dates")
-    sales = store.write(cafes.daily_sales(reports, venues), "sales")
+    load = store.load()
+    venues = load.write(cafes.venue_dimension(reports, menus), "venues")
+    managers = load.write(cafes.manager_dimension(reports), "managers")
+    spans = load.write(cafes.tenure_spans(reports, venues, managers), "work_dates")
+    sales = load.write(cafes.daily_sales(reports, venues), "sales")
     q = quality
     report = store.write(q.union_reports([
-        q.unique_violations(venues, "venues", "pk_venue_id", ["venue_id"]),
-        q.unique_violations_many(managers, "managers", {"pk_manager_id": ["manager_id"], "unique_phone": ["phone"]}),
-        q.unique_violations(spans, "work_dates", "pk_venue_manager", ["venue_id", "manager_id"]),
+        q.unique_violations_many(venues, "venues", {"pk_venue_id": ["venue_id"]}, primary="pk_venue_id"),
+        q.unique_violations_many(managers, "managers", {"pk_manager_id": ["manager_id"], "unique_phone": ["phone"]},
+                                 primary="pk_manager_id"),
+        q.unique_violations_many(spans, "work_dates", {"pk_venue_manager": ["venue_id", "manager_id"]}, primary="pk_venue_manager"),
         q.foreign_key_violations(spans, "work_dates", "fk_venue", ["venue_id"], venues, ["venue_id"]),
         q.foreign_key_violations(spans, "work_dates", "fk_manager", ["manager_id"], managers, ["manager_id"]),
         q.rule_counts(spans, "work_dates", {"end_after_begin": F.col("date_end") < F.col("date_begin")}),
-        q.unique_violations(sales, "sales", "pk_date_venue", ["sales_date", "venue_id"]),
+        q.unique_violations_many(sales, "sales", {"pk_date_venue": ["sales_date", "venue_id"]}, primary="pk_date_venue"),
         q.foreign_key_violations(sales, "sales", "fk_venue", ["venue_id"], venues, ["venue_id"]),
         q.rule_counts(sales, "sales", {"check_nonnegative": F.col("avg_check") < 0}),
     ]), "key_checks")
     q.assert_no_violations(report, ["pk_venue_id", "pk_manager_id", "pk_venue_manager", "pk_date_venue",
                                     "fk_venue", "fk_manager", "check_nonnegative"])
+    load.publish()
     return sales.select(*cafes.SALES_COLUMNS)
 
 

@@ -6,7 +6,6 @@ work folder unless one is passed) and return them read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans import car_sales as car
@@ -85,23 +84,22 @@ def purchase_fact(spark: SparkSession, root: str, store: TableStore | None = Non
 def car_sales_model_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Whole load: the five tables, the rejects and the key report; returns the purchases
     with the values their ids stand for. Ids are hashes of natural keys, so a rerun writes
-    the same ids."""
+    the same ids. The tables are written aside, and become current together if their keys hold."""
     parsed = _parsed(spark, root)
     store = _store(spark, "car_sales_model_load", store)
-    car.assert_unique_cars(car.car_dimension(parsed))
-    resolved = car.resolved_purchases(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(car.car_rejects(parsed), "car_rejects")
-        buyers = store.write(car.buyer_dimension(parsed), "buyers")
-        origins = store.write(car.origin_dimension(parsed), "origins")
-        colors = store.write(car.color_dimension(parsed), "colors")
-        cars = store.write(car.car_dimension(parsed), "cars")
-        purchases = store.write(resolved.select(*car.PURCHASE_COLUMNS), "purchases")
-        report = store.write(car.model_key_checks(buyers, origins, colors, cars, purchases), "key_checks")
-        quality.assert_no_violations(report, car.BLOCKING_RULES)
-        return store.write(resolved.select(*car.RESOLVED_COLUMNS), "purchases_resolved")
-    finally:
-        resolved.unpersist()
+    load = store.load()
+    store.write(car.car_rejects(parsed), "car_rejects")
+    buyers = load.write(car.buyer_dimension(parsed), "buyers")
+    origins = load.write(car.origin_dimension(parsed), "origins")
+    colors = load.write(car.color_dimension(parsed), "colors")
+    cars = load.write(car.car_dimension(parsed), "cars")
+    columns = dict.fromkeys([*car.PURCHASE_COLUMNS, *car.RESOLVED_COLUMNS])
+    resolved = load.write(car.resolved_purchases(parsed).select(*columns), "purchases_resolved")
+    purchases = load.write(resolved.select(*car.PURCHASE_COLUMNS), "purchases")
+    report = store.write(car.model_key_checks(buyers, origins, colors, cars, purchases), "key_checks")
+    quality.assert_no_violations(report, car.BLOCKING_RULES)
+    load.publish()
+    return resolved.select(*car.RESOLVED_COLUMNS)
 
 
 def consumption_completeness(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every check returns rows (table_name, rule, violations) so checks of many tables union
 into one report. Unique checks count every row whose key, all parts non-NULL, occurs on two
-or more rows; foreign-key checks count non-NULL child keys absent from the parent.
+or more rows, and for primary keys also every row with a NULL part; foreign-key checks count
+non-NULL child keys absent from the parent.
 """
 
 from __future__ import annotations
@@ -39,9 +40,12 @@ def unique_violations(df: DataFrame, table: str, rule: str, keys: list[str]) ->
     return _report(groups, table, rule, F.sum("_n"))
 
 
-def unique_violations_many(df: DataFrame, table: str, rules: dict[str, list[str]]) -> DataFrame:
+def unique_violations_many(df: DataFrame, table: str, rules: dict[str, list[str]],
+                           primary: str | None = None) -> DataFrame:
     """Several unique rules of one table in one aggregation (one shuffle) via grouping sets.
 
+    `primary` names the rule whose key may not be NULL either.
+
     Each rule's key set is grouped together with a flag saying all its parts are non-NULL;
     `grouping_id()` tells which rule a group belongs to.
     """
@@ -64,7 +68,8 @@ def unique_violations_many(df: DataFrame, table: str, rules: dict[str, list[str]
     for (name, gid), flag in zip(gid_of.items(), flags):
         rule = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(rule)
         ok = F.when(F.col("_gid") == gid, F.col(flag)).otherwise(ok)
-    broken = groups.select(rule.alias("rule"), ok.alias("_ok"), "_n").filter(F.col("_ok") & (F.col("_n") > 1))
+    broken = groups.select(rule.alias("rule"), ok.alias("_ok"), "_n").filter(
+        (F.col("_ok") & (F.col("_n") > 1)) | (~F.col("_ok") & F.col("rule").eqNullSafe(F.lit(primary).cast("string"))))
     per_rule = broken.groupBy("rule").agg(F.sum("_n").alias("violations"))
     spark = df.sparkSession
     all_rules = spark.createDataFrame([(n,) for n in names], "rule string")

@@ -169,21 +169,24 @@ def model_key_checks(buyers: DataFrame, origins: DataFrame, colors: DataFrame, c
     checks = [
         q.unique_violations_many(buyers, "buyers", {
             "pk_buyer_id": ["buyer_id"], "unique_phone": ["phone"],
-            "unique_name_surname_phone": ["name", "surname", "phone"]}),
+            "unique_name_surname_phone": ["name", "surname", "phone"]}, primary="pk_buyer_id"),
         q.rule_counts(buyers, "buyers", {
             "name_length_20": F.length("name") > 20, "surname_length_40": F.length("surname") > 40,
             "phone_length_40": F.length("phone") > 40}),
-        q.unique_violations_many(origins, "origin", {"pk_origin_id": ["origin_id"], "unique_origin": ["origin"]}),
+        q.unique_violations_many(origins, "origin", {"pk_origin_id": ["origin_id"], "unique_origin": ["origin"]},
+                                 primary="pk_origin_id"),
         q.rule_counts(origins, "origin", {"origin_length_40": F.length("origin") > 40}),
-        q.unique_violations_many(colors, "colors", {"pk_color_id": ["color_id"], "unique_color": ["color"]}),
+        q.unique_violations_many(colors, "colors", {"pk_color_id": ["color_id"], "unique_color": ["color"]},
+                                 primary="pk_color_id"),
         q.rule_counts(colors, "colors", {"color_length_20": F.length("color") > 20}),
-        q.unique_violations_many(cars, "cars", {"pk_car_id": ["car_id"], "unique_brand_model": ["brand", "model"]}),
+        q.unique_violations_many(cars, "cars", {"pk_car_id": ["car_id"], "unique_brand_model": ["brand", "model"]},
+                                 primary="pk_car_id"),
         q.foreign_key_violations(cars, "cars", "fk_origin", ["origin_id"], origins, ["origin_id"]),
         q.rule_counts(cars, "cars", {"brand_length_20": F.length("brand") > 20,
                                      "model_length_20": F.length("model") > 20}),
         q.unique_violations_many(purchases, "purchases", {
             "pk_purchase_id": ["purchase_id"],
-            "unique_car_buyer_date_color": ["car_id", "buyer_id", "date", "color_id"]}),
+            "unique_car_buyer_date_color": ["car_id", "buyer_id", "date", "color_id"]}, primary="pk_purchase_id"),
         q.foreign_key_violations(purchases, "purchases", "fk_car", ["car_id"], cars, ["car_id"]),
         q.foreign_key_violations(purchases, "purchases", "fk_buyer", ["buyer_id"], buyers, ["buyer_id"]),
         q.foreign_key_violations(purchases, "purchases", "fk_color", ["color_id"], colors, ["color_id"]),

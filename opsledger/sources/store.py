@@ -5,6 +5,8 @@ makes a new version of its table, and readers take the newest complete one. Othe
 grow by keyed, idempotent appends (`append_new`), which add only rows whose key is new, so
 nothing is booked twice. A fresh store per run keeps earlier runs intact; a second load into the same
 store updates its tables.
+Tables that belong together are written through a `Load`: readers see none of them until all
+are published, by one small file.
 Append-only change logs (`append_batch`) carry a batch number so that a replayed
 micro-batch rewrites only its own folder, and readers keep the newest version per key.
 """
@@ -35,10 +37,13 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _file(self, path: str):
+        """The path and its file system, as Hadoop knows them."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        jpath, fs = self._file(path)
         return fs.exists(jpath)
 
     def exists(self, table: str) -> bool:
@@ -53,23 +58,43 @@ class TableStore:
         return paths
 
     def current(self, table: str) -> str:
-        """Folder of the newest complete version (Spark leaves a _SUCCESS marker when a write commits)."""
+        """Folder of the newest complete version.
+
+        Spark leaves a _SUCCESS marker when a write commits; tables of a load have a _LOAD marker naming
+        the file that publishes them.
+        """
         for path in reversed(self._versions(table)):
-            if self._exists(f"{path}/_SUCCESS"):
+            if self._exists(f"{path}/_SUCCESS") or self._published(path):
                 return path
         return self.path(table)
 
+    def _published(self, version: str) -> bool:
+        marker, fs = self._file(f"{version}/_LOAD")
+        if not fs.exists(marker):
+            return False
+        stream = fs.open(marker)
+        try:
+            return self._exists(f"{self.root}/_published/{stream.readUTF()}")
+        finally:
+            stream.close()
+
+    def load(self) -> "Load":
+        return Load(self)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.current(table))
 
+    def _next(self, table: str) -> str:
+        number = len(self._versions(table)) + 1
+        return self.path(table) + (f"@{number}" if number > 1 else "")
+
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write `df` as the table's next version and return it read back (which also cuts its lineage).
 
         Readers take the newest complete version, so a later load replaces what the table holds, may
         itself read the version before, and leaves it as it was if it fails.
         """
-        number = len(self._versions(table)) + 1
-        path = self.path(table) + (f"@{number}" if number > 1 else "")
+        path = self._next(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -104,3 +129,30 @@ class TableStore:
         ranked = log.withColumn(
             "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])))
         return ranked.filter("_rn = 1").drop("_rn", "batch")
+
+
+class Load:
+    """Tables that become current together, or not at all.
+
+    `write` puts a table aside and returns it, so that it can be checked; `publish` makes
+    all of them current at once. A load that fails before leaves every table as it was.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.name = uuid.uuid4().hex
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        path = self.store._next(table)
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        self._create(f"{path}/_LOAD")
+        return self.store.spark.read.parquet(path)
+
+    def publish(self) -> None:
+        self._create(f"{self.store.root}/_published/{self.name}")
+
+    def _create(self, path: str) -> None:
+        jpath, fs = self.store._file(path)
+        stream = fs.create(jpath, False)
+        stream.writeUTF(self.name)
+        stream.close()

@@ -25,6 +25,12 @@ def test_unique_not_null_foreign_key_and_check_rules(spark):
     assert got == {"pk": 2, "pair": 2, "k_not_null": 1, "fk": 1, "v_nonnegative": 1}
 
 
+def test_primary_keys_may_not_be_null(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (None, "b"), (None, None)], "k int, name string")
+    report = quality.unique_violations_many(rows, "t", {"pk": ["k"], "unique_name": ["name"]}, primary="pk")
+    assert {r.rule: r.violations for r in report.collect()} == {"pk": 4, "unique_name": 0}
+
+
 def test_first_failed_rule_and_completeness(spark):
     df = spark.createDataFrame([(None, 30), (5, None), (5, 8), (None, None)], "h int, d int")
     reason = quality.first_failed_rule([("missing", F.col("h").isNull()), ("too long", F.col("h") > 4)])

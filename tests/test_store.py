@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsledger.jobs import cafes, car_sales, workforce
 from opsledger.sources.store import TableStore
@@ -69,3 +70,44 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, scratch):
     assert store.read("t").count() == 3
     store.write(spark.range(5), "t")
     assert store.read("t").count() == 5
+
+
+def test_tables_of_a_load_become_current_together(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.write(spark.range(1), "a")
+    load = store.load()
+    assert load.write(spark.range(2), "a").count() == 2 and load.write(spark.range(2), "b").count() == 2
+    assert store.read("a").count() == 1
+    load.publish()
+    assert store.read("a").count() == store.read("b").count() == 2
+    store.write(spark.range(3), "a")
+    assert store.read("a").count() == 3
+
+
+def _without_key(spark, source, target, tables, table, column, row):
+    """Copy input tables; in one row of `table`, a key column becomes NULL."""
+    for name in tables:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == table:
+            df = df.withColumn(column, F.when(~F.expr(row), F.col(column)))
+        df.write.parquet(f"{target}/{name}.parquet")
+
+
+def test_a_load_with_a_missing_key_publishes_nothing(spark, data_dir, scratch):
+    root, bad, store = str(data_dir / "sf0.001"), f"{scratch}/bad", TableStore(spark, f"{scratch}/store")
+    bought = car_sales.car_sales_model_load(spark, root, store).first().purchase_id
+    tables = ("buyers", "origins", "colors", "cars", "purchases", "purchases_resolved")
+    before = {t: store.current(t) for t in tables}
+    _without_key(spark, root, bad, ["car_sales_raw"], "car_sales_raw", "id", f"id = {bought}")
+    with pytest.raises(ValueError, match="pk_purchase_id=1"):
+        car_sales.car_sales_model_load(spark, bad, store)
+    assert {t: store.current(t) for t in tables} == before
+
+    sold = cafes.cafe_model_load(spark, root, store).first()
+    tables = ("venues", "managers", "work_dates", "sales")
+    before = {t: store.current(t) for t in tables}
+    row = f"cafe_name = '{sold.name}' and report_date = date'{sold.sales_date}'"
+    _without_key(spark, root, bad, ["cafe_reports", "cafe_menus"], "cafe_reports", "report_date", row)
+    with pytest.raises(ValueError, match="pk_date_venue=1"):
+        cafes.cafe_model_load(spark, bad, store)
+    assert {t: store.current(t) for t in tables} == before
