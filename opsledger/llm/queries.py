@@ -65,8 +65,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of them; the others are held out."""
     documents = read(spark, root, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labels = read(spark, root, "labels").select("doc_id", "toxic")
-    scores = toxicity_scores(documents, documents.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    scores = toxicity_scores(documents, read(spark, root, "labels").filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

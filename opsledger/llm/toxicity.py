@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import bounded_sample, ship, utf8
+from opsledger.llm.common import ship, utf8
 
 ship(sys.modules[__name__])
 
@@ -148,21 +148,26 @@ def _score(batches: Iterator[pa.RecordBatch], models: ClassModels, weights: np.n
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
 
-def toxicity_scores(documents: DataFrame, examples: DataFrame, per_class: int = 2000,
+def toxicity_scores(documents: DataFrame, labels: DataFrame, per_class: int = 2000,
                     longest: int = 200_000) -> DataFrame:
     """Return doc_id and score (0 to 1, higher: more likely toxic) for every row of `documents`.
 
-    `examples` has columns doc_id, text and toxic (1 or 0; others are ignored). The models
-    are fitted on a sample of about `per_class` examples of either class, chosen by a hash of the id,
-    of texts up to `longest` characters; all documents are scored whole. Texts without words
-    (missing ones too) get the score of a text that says nothing. Without examples of
-    either class every score rests on the other class alone; without any it is 0.5.
-    Repeated rows are scored as often as they occur; other columns are not read.
+    `labels` has columns doc_id and toxic (1 or 0; others are ignored). The models are fitted on
+    the texts, up to `longest` bytes, of about `per_class` labelled ids of either class, chosen by a
+    hash of the id before any text is read; all documents are scored whole. Of several texts with one id,
+    the first in order is learned. Texts without words (missing ones too) get the score of a text that says
+    nothing. Without examples of either class every score rests on the other class alone; without any it is
+    0.5. Repeated rows are scored as often as they occur; other columns are not read.
     """
-    usable = examples.select("doc_id", utf8(F.col("text")).alias("text"), F.col("toxic").cast("int").alias("toxic")) \
-        .filter(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= longest))
-    rows = bounded_sample(usable, "toxic", per_class).select("text", "toxic").collect()
-    models, weights = fit(sorted((bytes(r.text), r.toxic) for r in rows))
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
+        .filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).distinct()
+    sizes = {row.toxic: row[1] for row in usable.groupBy("toxic").count().collect()}
+    share = F.create_map(*[F.lit(x) for label, size in {0: 0, 1: 0, **sizes}.items() for x in (label, per_class / max(size, 1))])
+    chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share[F.col("toxic")] * F.lit(float(1 << 40)))
+    texts = documents.select("doc_id", utf8(F.col("text")).alias("text")).filter(F.octet_length("text") <= longest)
+    # About 2 * per_class ids, whatever the size of the tables.
+    rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    models, weights = fit(sorted((bytes(r.text), r.toxic) for r in rows.collect()))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(
         partial(_score, models=models, weights=weights), f"doc_id {kind}, score double")

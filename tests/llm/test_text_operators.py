@@ -260,6 +260,10 @@ def test_languages_and_toxicity_of_held_out_texts(spark, nothing):
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, _, toxic in rows) and len(scores) == 122
     assert {r.lang_pred for r in predict_languages(frame, nothing).collect()} == {"und"}
     assert {r.score for r in toxicity_scores(frame, nothing).collect()} == {0.5}
+    assert toxicity_scores(nothing, examples).count() == 0
+    # Repeated rows, other columns and labels of unknown documents change nothing.
+    again = toxicity_scores(frame.union(frame), examples.select("doc_id", "toxic", "lang").union(examples.selectExpr("doc_id + 9999", "1", "lang")))
+    assert {(r.doc_id, r.score) for r in again.collect()} == set(scores.items()) and again.count() == 244
 
 
 def test_samples_of_rows_without_an_id_are_bounded(spark):
