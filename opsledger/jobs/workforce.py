@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions.keys import stable_uuid
-from opsledger.plans import project_ledger
+from opsledger.plans import project_ledger, rate_history
 from opsledger.plans import workforce as wf
 from opsledger.sources.store import TableStore
 from opsledger.sources.tables import Inputs
@@ -52,33 +52,19 @@ def index_rates(spark: SparkSession, root: str, store: TableStore | None = None,
     return staff
 
 
-def _record_rates(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Append rows to the one rate history table, each once: a change by its request and position, an
-    opening rate by employee and day."""
-    opening = F.concat_ws(":", F.lit("opening"), "employee_id", "from_date")
-    if "request_id" in rows.columns:
-        keyed = rows.withColumn("entry", F.when(F.col("request_id").isNull(), opening)
-                                .otherwise(F.concat_ws(":", F.lit("change"), "request_id", "position")))
-    else:
-        keyed = rows.select(F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("int").alias("position"), "*",
-                            opening.alias("entry"))
-    store.append_new(keyed.select("entry", "request_id", "position", "employee_id", "rate", "from_date"), "rate_history", ["entry"])
-    return store.read("rate_history").drop("entry")
-
-
 def rate_history_backfill(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Record every employee's opening rate."""
     store = _store(spark, "rate_history_backfill", store)
-    history = _record_rates(store, wf.history_backfill(Inputs(spark, root).employees))
-    return history.filter("request_id is null").select("employee_id", "rate", "from_date")
+    rate_history.record(store, wf.history_backfill(Inputs(spark, root).employees), "backfill")
+    return rate_history.recorded(store, "backfill").select("employee_id", "rate", "from_date")
 
 
 def rate_history_capture(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Record every change of a rate."""
     inp = Inputs(spark, root)
     store = _store(spark, "rate_history_capture", store)
-    written = wf.fold_rate_changes(inp.employees, _changes(inp))
-    return _record_rates(store, wf.history_rows(written)).filter("request_id is not null")
+    rate_history.record(store, wf.fold_rate_changes(inp.employees, _changes(inp)), "change")
+    return wf.history_rows(rate_history.recorded(store, "change"))
 
 
 def staff_rate_periods(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -86,7 +72,8 @@ def staff_rate_periods(spark: SparkSession, root: str, store: TableStore | None
     inp = Inputs(spark, root)
     store = _store(spark, "staff_rate_periods", store)
     history = store.write(wf.staff_rate_history(inp.employees, _changes(inp)), "staff_rate_history")
-    _record_rates(store, history)
+    source = F.when(F.col("request_id").isNull(), "hired").otherwise("change since hired")
+    rate_history.record(store, history.withColumn("source", source))
     return wf.rate_periods(history)
 
 
@@ -97,11 +84,17 @@ def project_labour_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_history_rebuild(spark: SparkSession, root: str, store: TableStore | None = None,
                          percent: int = 10, as_of: dt.date = AS_OF) -> DataFrame:
+    """Record opening rates, every change, and the rates after one indexing run; write the staff snapshot."""
     inp = Inputs(spark, root)
     store = _store(spark, "rate_history_rebuild", store)
-    staff, history = wf.rate_history_rebuild(inp.employees, _changes(inp), percent, as_of)
-    store.write(staff, "employees")
-    return store.write(history, "rate_history")
+    staff, written = wf.apply_rate_changes(inp.employees, _changes(inp))
+    indexed = store.write(wf.index_rates(staff, percent), "employees").select(
+        F.col("id").alias("employee_id"), "rate", F.lit(as_of).alias("from_date"), F.lit("index").alias("source"))
+    opening = wf.history_backfill(inp.employees).withColumn("source", F.lit("backfill"))
+    rate_history.record(store, written.withColumn("source", F.lit("change")).unionByName(
+        opening.unionByName(indexed), allowMissingColumns=True))
+    return rate_history.recorded(store, "backfill", "change", "index").filter(
+        (F.col("source") != "index") | (F.col("from_date") == F.lit(as_of))).select("employee_id", "rate", "from_date", "source")
 
 
 def close_projects(spark: SparkSession, root: str, store: TableStore | None = None,

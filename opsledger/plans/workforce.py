@@ -82,7 +82,7 @@ def fold_rate_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
     applied = changes.withColumn("_key", F.lower("employee_id")).join(staff, "_key")
     folded = ordered_rate_fold(applied, "_key", CHANGE_ORDER, "start_rate", "rate_change", "rate", RATE_FLOOR)
     return folded.select("request_id", "position", F.col("staff_id").alias("employee_id"), "rate",
-                         utc_date("requested_at").alias("from_date"), "requested_at", "rate_before")
+                         utc_date("requested_at").alias("from_date"), "requested_at", "rate_change", "rate_before")
 
 
 def apply_written_rates(employees: DataFrame, written: DataFrame) -> DataFrame:
@@ -128,18 +128,6 @@ def history_rows(written: DataFrame, changed_only: bool = False) -> DataFrame:
     return written.select("request_id", "position", "employee_id", "rate", "from_date")
 
 
-def rate_history_rebuild(employees: DataFrame, changes: DataFrame, percent: int = 10,
-                         as_of: dt.date = dt.date(2024, 7, 1)) -> tuple[DataFrame, DataFrame]:
-    """(staff snapshot, history): opening rows, every change, then one indexing run."""
-    staff, written = apply_rate_changes(employees, changes)
-    indexed = index_rates(staff, percent)
-    history = (history_backfill(employees).withColumn("source", F.lit("backfill"))
-               .unionByName(written.select("employee_id", "rate", "from_date", F.lit("change").alias("source")))
-               .unionByName(indexed.select(F.col("id").alias("employee_id"), "rate",
-                                           F.lit(as_of).alias("from_date"), F.lit("index").alias("source"))))
-    return indexed, history
-
-
 # Projects ---------------------------------------------------------------------------------
 
 

@@ -119,8 +119,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(table)}/batch={int(batch_id)}")
 
-    def read_batches(self, table: str) -> DataFrame:
-        return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+    def read_batches(self, table: str, schema: str | None = None) -> DataFrame:
+        """All batches of a log; with a `schema`, they may all be empty."""
+        reader = self.spark.read.option("basePath", self.path(table))
+        return (reader.schema(schema) if schema else reader).parquet(self.path(table))
 
     def read_latest(self, table: str, keys: list[str], order: list[str] | None = None) -> DataFrame:
         """Merge-on-read of a batch change log: the newest row per key wins."""

@@ -5,14 +5,16 @@ joins with, and the `TableStore` that holds its outputs and checkpoints; it retu
 `DataStreamWriter` the caller starts with the trigger it wants. Each `*_result` function
 reads the current state of the job's output tables.
 
-Three patterns keep the outputs exact under restarts and late arrivals:
+Four patterns keep the outputs exact under restarts and late arrivals:
 
 * Streaming state: time entries are deduplicated by id in the state store.
 * Change logs: every micro-batch writes its rows to its own `batch=N` folder (a replay
-  rewrites that folder only); readers keep the newest row per key (merge on read).
-* Recompute by key: rate changes and close requests must be applied in request order even
-  when a batch arrives late, so each batch re-derives the rows of the employees or projects
-  it touches from the full request log, and the newest batch wins for those keys.
+  rewrites that folder only).
+* Stored results: daily counts, sales and the rate history are updated in the parts that a batch
+  touches, so its cost follows what it brings.
+* Recompute by key: close requests must be applied in request order even when a batch arrives
+  late, so each batch re-derives the rows of the projects it touches from all their requests,
+  and the newest batch wins for those projects.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from opsledger.functions.timeutil import utc_date
-from opsledger.plans import cafes
+from opsledger.plans import cafes, rate_history
 from opsledger.plans import workforce as wf
 from opsledger.plans.timeline import running_total
+from opsledger.sources.keyed import KeyedTable
 from opsledger.sources.store import TableStore
 
 
@@ -65,25 +68,52 @@ def _latest_batch_per_group(store: TableStore, table: str, group: list[str]) ->
 # Posts ------------------------------------------------------------------------------------
 
 
+def _posts(store: TableStore) -> DataFrame:
+    schema = "post_id long, created_at timestamp, author_id long, received_at timestamp, day string, batch int"
+    return store.read_batches("posts", schema)
+
+
+def _daily_counts(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "daily_counts", "dt date, cnt long, batch long", F.date_format("dt", "yyyy-MM"))
+
+
 def post_writer(posts: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Log the posts of every batch. Copies are dropped on reading, so none is lost however late it arrives."""
+    """Append each new post to the posts table and add it to its day's count.
+
+    Copies of a post share its day, however late they arrive, so a batch reads only the stored posts of its own days.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch.dropDuplicates(["post_id"]), "posts", batch_id)
+        day = F.coalesce(utc_date("created_at").cast("string"), F.lit("none"))
+        new = batch.dropDuplicates(["post_id"]).withColumn("day", day).persist()
+        if store.exists("posts"):
+            days = [r.day for r in new.select("day").distinct().collect()]
+            earlier = _posts(store).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            fresh = new.join(earlier.select("post_id"), "post_id", "left_anti")
+        else:
+            fresh = new
+        store.append_batch(fresh, "posts", batch_id, partition_by=["day"])
+        counts = fresh.groupBy(utc_date("created_at").alias("dt")).agg(F.count("*").alias("cnt"))
+        # A replayed batch finds its own number in the days it has counted, and leaves them.
+        counted = F.max("known") >= batch_id
+        _daily_counts(store).merge(
+            counts.withColumn("batch", F.lit(batch_id).cast("long")),
+            lambda old, add: old.withColumn("known", F.col("batch")).unionByName(add, allowMissingColumns=True)
+            .groupBy("dt").agg(F.when(counted, F.max(F.when(F.col("known").isNotNull(), F.col("cnt"))))
+                               .otherwise(F.sum("cnt")).alias("cnt"), F.max("batch").alias("batch")))
+        new.unpersist()
 
     return (posts.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "posts")))
 
 
 def post_dedup_result(store: TableStore) -> DataFrame:
-    """Each post once; rows of one id are copies."""
-    return store.read_batches("posts").select("post_id", "created_at", "author_id", "received_at").dropDuplicates(["post_id"])
+    return _posts(store).select("post_id", "created_at", "author_id", "received_at")
 
 
 def daily_post_count_result(store: TableStore) -> DataFrame:
     """Posts per UTC day of creation with their running total."""
-    posts = store.read_batches("posts").select("post_id", utc_date("created_at").alias("dt")).distinct()
-    return running_total(posts.groupBy("dt").agg(F.count(F.lit(1)).alias("cnt")))
+    return running_total(_daily_counts(store).read())
 
 
 # Time entries --------------------------------------------------------------------------------
@@ -120,26 +150,31 @@ def entry_validation_result(store: TableStore) -> DataFrame:
 # Cafe reports ---------------------------------------------------------------------------------
 
 
+def _sales(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "sales", "cafe_name string, report_date date, avg_check decimal(18,2), loaded_at timestamp",
+                      F.date_format("report_date", "yyyy-MM"))
+
+
 def sales_upsert_writer(reports: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Log each batch's daily checks (latest load per name and day) and its quarantine."""
+    """Upsert each batch's daily checks into the sales table (the latest load of a name and day wins); quarantine the rest."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refused = batch.filter(~F.col("type").isin(cafes.VENUE_TYPES) | (F.col("avg_check") < 0))
         reason = F.when(~F.col("type").isin(cafes.VENUE_TYPES), "invalid type").otherwise("negative check")
         store.append_batch(refused.withColumn("reason", reason), "report_quarantine", batch_id)
-        store.append_batch(cafes.latest_daily_checks(cafes.counting_reports(batch)), "daily_checks", batch_id)
+        _sales(store).merge(cafes.latest_daily_checks(cafes.counting_reports(batch)),
+                            lambda old, new: cafes.latest_daily_checks(old.unionByName(new)))
 
     return (reports.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "sales")))
 
 
 def sales_upsert_result(store: TableStore, venues: DataFrame) -> DataFrame:
-    """The sales table: per venue and day, the check of the latest load seen so far.
+    """The sales of known venues, with their type.
 
     Names meet the venues only here, so reports sent before their venue was known count once it is.
     """
-    checks = cafes.latest_daily_checks(store.read_batches("daily_checks"))
-    return checks.join(venues.select(F.col("name").alias("cafe_name"), "type"), "cafe_name").select(
+    return _sales(store).read().join(venues.select(F.col("name").alias("cafe_name"), "type"), "cafe_name").select(
         F.col("cafe_name").alias("name"), "type", F.col("report_date").alias("sales_date"), "avg_check")
 
 
@@ -147,38 +182,23 @@ def sales_upsert_result(store: TableStore, venues: DataFrame) -> DataFrame:
 
 
 def rate_history_writer(requests: DataFrame, employees: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Log parsed changes; re-fold every employee a batch touches from the whole change log."""
+    """Fold each batch's changes into the rate history and the staff's rates; quarantine invalid payloads."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes, quarantine = wf.parse_rate_requests(batch)
-        changes = changes.withColumn("bucket", _bucket(F.lower("employee_id"))).persist()
         store.append_batch(quarantine, "rate_request_quarantine", batch_id)
-        store.append_batch(changes, "rate_changes", batch_id, partition_by=["bucket"])
-        log = _touched_log(store, "rate_changes", changes).dropDuplicates(["request_id", "position"])
-        touched = changes.select(F.lower("employee_id").alias("_key")).distinct()
-        relevant = log.join(touched, F.lower(log["employee_id"]) == touched["_key"], "left_semi")
-        written = wf.fold_rate_changes(employees, relevant).persist()
-        store.append_batch(wf.history_rows(written), "rate_history", batch_id)
-        staff = wf.apply_written_rates(employees, written).join(
-            written.select(F.col("employee_id").alias("id")).distinct(), "id", "left_semi")
-        store.append_batch(staff, "staff", batch_id)
-        written.unpersist()
-        changes.unpersist()
+        rate_history.fold_new_changes(store, employees, changes)
 
     return (requests.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "rates")))
 
 
 def rate_history_result(store: TableStore) -> DataFrame:
-    return store.read_latest("rate_history", ["request_id", "position"]) \
-        .select("request_id", "position", "employee_id", "rate", "from_date")
+    return wf.history_rows(rate_history.recorded(store, "change"))
 
 
 def staff_result(store: TableStore, employees: DataFrame) -> DataFrame:
-    """The staff table: employees touched by any batch carry their newest rate."""
-    changed = store.read_latest("staff", ["id"])
-    untouched = employees.join(changed.select("id"), "id", "left_anti")
-    return untouched.unionByName(changed)
+    return rate_history.current_staff(store, employees)
 
 
 # Close requests ----------------------------------------------------------------------------------
