@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans import car_sales as car
-from opsledger.sources.sales_export import enforce_schema, parse_sales_files
+from opsledger.sources.sales_export import enforce_schema, parse_records, without_faulty_files
 from opsledger.sources.store import TableStore
 from opsledger.sources.tables import read_table
 from opsledger.operators import quality
@@ -35,8 +35,8 @@ def car_sales_ingest(spark: SparkSession, root: str, store: TableStore | None =
 
 def car_sales_csv_ingest(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Load whole CSV files as the raw sales table; a file with any fault is reported and adds nothing."""
-    rows, refused = parse_sales_files(read_table(spark, root, "car_sales_csv"))
     store = _store(spark, "car_sales_csv_ingest", store)
+    rows, refused = without_faulty_files(store.write(parse_records(read_table(spark, root, "car_sales_csv")), "parsed_records"))
     store.write(refused, "refused_files")
     return store.write(rows, "car_sales_raw")
 

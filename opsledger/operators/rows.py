@@ -32,3 +32,11 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(0))
             .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
             .drop(key))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later steps read instead of computing it again.
+
+    Spark copies an expression into each place that uses it, but never moves one past a generator.
+    """
+    return F.explode(F.array(value))

@@ -20,7 +20,7 @@ from opsledger.functions.timeutil import date_lit, next_month, utc_date, utc_mid
 from opsledger.operators import quality
 from opsledger.operators.fold import ordered_rate_fold
 from opsledger.operators.ranking import top_n_per_group
-from opsledger.operators.rows import attach_scalars
+from opsledger.operators.rows import attach_scalars, computed_once
 
 RATE_FLOOR = 500
 BONUS_CAP_HOURS = 16
@@ -55,8 +55,9 @@ def parse_rate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     # In brackets, text after the array or a cut-off one makes the whole malformed.
     whole = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), f"array<{_CHANGE_SCHEMA}>",
                         {"allowSingleQuotes": "false"})
-    items = F.when(F.json_array_length("payload").isNotNull() & (F.size(whole) == 1), F.get(whole, F.lit(0)))
-    parsed = requests.select("request_id", "requested_at", "payload", items.alias("_items"))
+    items = F.when(F.json_array_length("payload").isNotNull() & (F.size("_whole") == 1), F.get("_whole", F.lit(0)))
+    parsed = requests.select("request_id", "requested_at", "payload", computed_once(whole).alias("_whole")) \
+        .select("request_id", "requested_at", "payload", computed_once(items).alias("_items"))
     quarantine = parsed.filter(F.col("_items").isNull()).select(
         "request_id", "requested_at", "payload", F.lit("invalid payload").alias("reason"))
     changes = parsed.filter(F.col("_items").isNotNull()).select(

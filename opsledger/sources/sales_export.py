@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.operators.rows import computed_once
 from opsledger.sources.tables import SCHEMAS
 
 SALES_SCHEMA = SCHEMAS["car_sales_raw"]
@@ -55,31 +56,40 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), quoted).when(field != "null", field)
 
 
-def parse_sales_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, refused) of whole CSV files, given as rows of file_id and content.
+def parse_records(files: DataFrame) -> DataFrame:
+    """All records of whole CSV files, each value under its declared type, with what is wrong with them.
 
-    The first record of a file is its header. A file is refused whole, with a reason, if its quotes don't
-    match, a record has not one field for every column, a value does not fit its column, or an id is
-    missing or repeated in it. `refused` has file_id and reason.
+    A file without records has one row in which only file_id and `_torn` may be set.
     """
     text = files.select("file_id", _ended(F.coalesce("content", F.lit(""))).alias("text"))
-    split = text.select("file_id", F.length("text").alias("size"), _records(F.col("text")).alias("records"))
+    split = text.select("file_id", F.length("text").alias("size"), computed_once(_records(F.col("text"))).alias("records"))
     covered = F.aggregate("records", F.lit(0), lambda n, r: n + F.length(r))
-    records = split.select("file_id", (covered != F.col("size")).alias("_torn"),
-                           F.explode_outer(F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"))
+    after_header = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
+    whole = split.select("file_id", computed_once(F.struct((covered != F.col("size")).alias("torn"), after_header.alias("records"))).alias("file"))
+    records = whole.select("file_id", F.col("file.torn").alias("_torn"), F.explode_outer("file.records").alias("record"))
     line = F.concat(F.lit(","), F.regexp_replace("record", r"\r?\n\z", ""))
-    fields = records.select("file_id", "_torn", F.regexp_extract_all(line, F.lit(f",({_FIELD})"), F.lit(1)).alias("fields"))
+    fields = records.select("file_id", "_torn", computed_once(F.regexp_extract_all(line, F.lit(f",({_FIELD})"), F.lit(1))).alias("fields"))
+    values = F.transform("fields", _value)
     texts = fields.select("file_id", "_torn", F.col("fields").isNull().alias("_none"), F.size("fields").alias("_size"),
-                          *[_value(F.get("fields", F.lit(i))).alias(f"_{i}") for i in range(len(SALES_SCHEMA))])
+                          computed_once(values).alias("_values"))
     typed, unreadable = [], F.lit(False)
     for i, field in enumerate(SALES_SCHEMA.fields):
-        value = F.col(f"_{i}").try_cast(field.dataType)
+        text = F.get("_values", F.lit(i))
+        value = text.try_cast(field.dataType)
         if field.dataType.typeName() == "date":
-            value = F.when(F.col(f"_{i}").rlike(r"^\d{4}-\d\d-\d\d\z"), value)
+            value = F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), value)
         typed.append(value.alias(field.name))
-        unreadable = unreadable | (F.col(f"_{i}").isNotNull() & value.isNull())
-    rows = texts.select("file_id", "_torn", "_none", (F.col("_size") != len(SALES_SCHEMA)).alias("_short"),
+        unreadable = unreadable | (text.isNotNull() & value.isNull())
+    return texts.select("file_id", "_torn", "_none", (F.col("_size") != len(SALES_SCHEMA)).alias("_short"),
                         unreadable.alias("_unreadable"), *typed)
+
+
+def without_faulty_files(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, refused) of parsed records, which are read several times and best stored before.
+
+    A file is refused whole, with a reason, if its quotes don't match, a record has not one field for every
+    column, a value does not fit its column, or an id is missing or repeated in it. `refused` has file_id and reason.
+    """
     ids = rows.filter("not _none").groupBy("file_id", "id").agg(F.count("*").alias("n"))
     bad_ids = ids.filter("id is null or n > 1").select("file_id", F.lit("missing or repeated id").alias("reason"))
     faults = rows.select("file_id", F.when(F.col("_torn"), "unmatched quotes").when(~F.col("_none") & F.col("_short"), "wrong number of fields")

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from opsledger.plans import cafes, car_sales, workforce
-from opsledger.sources.sales_export import parse_sales_files
+from opsledger.sources.sales_export import parse_records, without_faulty_files
 
 D = dt.date
 HEADER = "id,auto,gasoline_consumption,price,date,person,phone,discount,brand_origin\n"
@@ -18,7 +18,7 @@ def test_files_load_whole_or_not_at_all(spark):
     faulty = [f"1,{rest}\n1,{rest}", f"null,{rest}", f"1,{rest},x", "1,A", f"x,{rest}", "1,A,1,1,2020-1-2,b,1,0,c", f'1,"{rest}\n',
               f"1,{rest}\n\n2,{rest}", '1,"A"b,1,1,2020-01-02,b,1,0,c', "1,A,,1,2020-01-02,b,1,0,c"]
     files = [(0, HEADER + good), (1, HEADER), (2, "")] + [(i, HEADER + text) for i, text in enumerate(faulty, 10)]
-    rows, refused = parse_sales_files(spark.createDataFrame(files, "file_id long, content string"))
+    rows, refused = without_faulty_files(parse_records(spark.createDataFrame(files, "file_id long, content string")))
     assert {tuple(r) for r in rows.collect()} == {
         (0, 1, 'Aro "X", red\nmatt', None, Decimal("10.00001"), D(2020, 1, 2), " Ann ", "null", 5, None),
         (0, 2, 'A" b', Decimal("1.3"), Decimal("1.00000"), D(2020, 1, 3), "", "1", 0, "")}
@@ -64,3 +64,12 @@ def test_rates_over_time_price_the_hours(spark):
                                  "id string, project_id string, employee_id string, work_date date, work_hours int")
     assert {tuple(r) for r in workforce.project_labour_cost(logs, periods).collect()} == {
         ("p", D(2021, 3, 1), 3, 3210, 0), ("p", D(2021, 2, 1), 4, 0, 4)}
+
+
+def test_texts_are_parsed_once(spark):
+    """Each use of a parsed value would otherwise repeat the parsing."""
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    files = parse_records(spark.createDataFrame([(1, HEADER)], "file_id long, content string"))
+    assert plan(files).count("regexp_extract_all") <= 2
+    requests = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "[]")], "request_id long, requested_at timestamp, payload string")
+    assert all(plan(part).count("from_json") == 1 for part in workforce.parse_rate_requests(requests))
