@@ -8,8 +8,8 @@
 * `closest_pair` first looks for points sharing a location, then searches cube sizes
   until the candidate count stays within a budget and the closest candidate is provably
   the closest pair. Only a handful of one-row aggregates reach the driver.
-* `points_in_polygons` covers each polygon's bounding box with grid cells, joins points on
-  their cell and runs the exact planar test on the few candidates.
+* `points_in_polygons` covers each polygon with square cells that are split where its border runs,
+  joins points on their cells, and runs the exact planar test only in cells on a border.
 
 Exact distances (Vincenty, in a pandas UDF) are computed only for candidates that pass a
 JVM-side filter with a safety margin.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.geo import ecef, geodesic_distance, local_distance, strictly_within
+from opsledger.operators.rows import computed_once
 
 # Relative and absolute margins between the JVM distance estimate and the exact distance.
 _REL_MARGIN = 1e-3
@@ -130,6 +131,7 @@ def _closest_pair(points: DataFrame, group: list[str], id_col: str, budget_per_p
             .agg(F.sum("_n").alias("_near"))
         load = occupancy.join(around, group + ["_cx", "_cy", "_cz"]) \
             .agg(F.sum(F.col("_n") * F.col("_near")).alias("pairs")).first()["pairs"] or 0
+        # A side whose half is too small holds few points of a group: they lie further apart than that half.
         if load > budget and cell / 2 > too_small:
             cell /= 2
             continue
@@ -158,39 +160,59 @@ def _no_pairs(points: DataFrame, group: list[str], id_col: str) -> DataFrame:
             .drop("_approx", "_cx", "_cy", "_cz"))
 
 
-def polygon_cells(polygons: DataFrame, geom_col: str, cell_deg: float) -> DataFrame:
-    """Each polygon repeated once per grid cell its bounding box touches."""
-    pts = F.flatten(F.col(geom_col))
-    lo_x = F.floor(F.array_min(F.transform(pts, lambda p: p["lon"])) / cell_deg)
-    hi_x = F.floor(F.array_max(F.transform(pts, lambda p: p["lon"])) / cell_deg)
-    lo_y = F.floor(F.array_min(F.transform(pts, lambda p: p["lat"])) / cell_deg)
-    hi_y = F.floor(F.array_max(F.transform(pts, lambda p: p["lat"])) / cell_deg)
-    return (polygons.select("*", F.explode(F.sequence(lo_x, hi_x)).alias("_gx"), lo_y.alias("_ly"), hi_y.alias("_hy"))
-            .select("*", F.explode(F.sequence("_ly", "_hy")).alias("_gy")).drop("_ly", "_hy"))
+# A segment of ring r touches the closed cell: their bounding boxes meet, and the cell's corners don't all lie
+# on one side of it. The cell is taken a little larger, so that rounding never hides a touch.
+_RING_MEETS_CELL = """exists(sequence(1, size(ring) - 1), i ->
+    least(ring[i - 1].lon, ring[i].lon) <= _x1 AND greatest(ring[i - 1].lon, ring[i].lon) >= _x0
+    AND least(ring[i - 1].lat, ring[i].lat) <= _y1 AND greatest(ring[i - 1].lat, ring[i].lat) >= _y0
+    AND abs(aggregate(array(array(_x0, _y0), array(_x0, _y1), array(_x1, _y0), array(_x1, _y1)), 0, (n, c) -> n + int(sign(
+        (ring[i].lon - ring[i - 1].lon) * (c[1] - ring[i - 1].lat) - (ring[i].lat - ring[i - 1].lat) * (c[0] - ring[i - 1].lon))))) < 4)"""
 
 
-def grid_size_for(polygons: DataFrame, geom_col: str, per_side: int = 4) -> float:
-    """A grid cell size: the median polygon's larger bounding-box side over `per_side`.
+def polygon_cells(polygons: DataFrame, geom_col: str, depth: int = 4) -> DataFrame:
+    """Each polygon repeated for the cells (_level, _gx, _gy) that cover it, with `_inside`.
 
-    Each polygon then covers about per_side^2 cells, whatever the polygons' scale.
+    A cell of level n is 2^n degrees wide. Up to four cells as large as the polygon are split where a border runs,
+    `depth` times, and those outside are dropped. So a polygon has a number of cells that depends on its shape
+    and not on its size. No border touches the cells with `_inside`; they lie in the polygon as a whole.
     """
-    pts = F.flatten(F.col(geom_col))
-    xs = F.transform(pts, lambda p: p["lon"])
-    ys = F.transform(pts, lambda p: p["lat"])
-    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys))
-    median = polygons.agg(F.percentile_approx(side, 0.5).alias("m")).first()["m"]
-    return max(float(median or 0.0) / per_side, 1e-6)
+    points = F.flatten(F.col(geom_col))
+    xs, ys = F.transform(points, lambda p: p["lon"]), F.transform(points, lambda p: p["lat"])
+    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys), F.lit(1e-9))
+    level = F.ceil(F.log2(side)).cast("int")
+    touched = lambda values: F.sequence(F.floor(F.array_min(values) / F.pow(F.lit(2.0), F.col("_level"))),
+                                        F.floor(F.array_max(values) / F.pow(F.lit(2.0), F.col("_level"))))
+    cells = polygons.select("*", level.alias("_level"), F.lit(False).alias("_inside"))
+    cells = cells.select("*", F.explode(touched(xs)).alias("_gx")).select("*", F.explode(touched(ys)).alias("_gy"))
+    for step in range(depth + 1):
+        width = F.pow(F.lit(2.0), F.col("_level"))
+        corner = lambda g, far: (F.col(g) + far + (2 * far - 1) * 1e-9) * width
+        placed = cells.select("*", corner("_gx", 0).alias("_x0"), corner("_gx", 1).alias("_x1"), corner("_gy", 0).alias("_y0"),
+                              corner("_gy", 1).alias("_y1"), ((F.col("_gx") + 0.5) * width).alias("_mx"), ((F.col("_gy") + 0.5) * width).alias("_my"))
+        on_border = ~F.col("_inside") & F.expr(f"exists({geom_col}, ring -> {_RING_MEETS_CELL})")
+        inside = F.col("_inside") | (~F.col("_border") & strictly_within(geom_col, "_mx", "_my"))
+        judged = placed.select(*cells.columns, "_mx", "_my", computed_once(on_border).alias("_border")) \
+            .select(*polygons.columns, "_level", "_gx", "_gy", "_border", computed_once(inside).alias("_inside")) \
+            .filter("_border or _inside")
+        if step == depth:
+            return judged.drop("_border")
+        cell = lambda split, i, j: F.struct((F.col("_level") - split).alias("level"), (F.col("_gx") * (1 + split) + i).alias("gx"),
+                                            (F.col("_gy") * (1 + split) + j).alias("gy"))
+        parts = F.when(F.col("_border"), F.array(*[cell(1, i, j) for i in (0, 1) for j in (0, 1)])).otherwise(F.array(cell(0, 0, 0)))
+        cells = judged.select(*polygons.columns, "_inside", F.explode(parts).alias("_cell")).select(
+            *polygons.columns, "_inside", F.col("_cell.level").alias("_level"), F.col("_cell.gx").alias("_gx"), F.col("_cell.gy").alias("_gy"))
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, geom_col: str,
-                       x: str = "lon", y: str = "lat", cell_deg: float | None = None) -> DataFrame:
+                       x: str = "lon", y: str = "lat", depth: int = 4) -> DataFrame:
     """Pairs (point, polygon) where the point lies strictly inside the polygon (planar).
 
-    `cell_deg` defaults to a size derived from the polygons (see `grid_size_for`).
+    See `polygon_cells` for `depth`. A point meets the polygons of its own cells only, one for each cell size in use.
     """
-    cell_deg = cell_deg or grid_size_for(polygons, geom_col)
-    cells = polygon_cells(polygons, geom_col, cell_deg)
-    keyed = points.select("*", F.floor(F.col(x) / cell_deg).alias("_gx"),
-                          F.floor(F.col(y) / cell_deg).alias("_gy"))
-    joined = keyed.join(cells, ["_gx", "_gy"]).drop("_gx", "_gy")
-    return joined.filter(strictly_within(geom_col, x, y))
+    cells = polygon_cells(polygons, geom_col, depth)
+    levels = [row[0] for row in cells.select("_level").distinct().collect()]  # powers of two, a few dozen at most
+    at = F.array(*[F.struct(F.lit(n).alias("_level"), F.floor(F.col(x) / 2.0 ** n).alias("_gx"), F.floor(F.col(y) / 2.0 ** n).alias("_gy"))
+                   for n in levels]) if levels else F.expr("cast(array() as array<struct<_level: int, _gx: bigint, _gy: bigint>>)")
+    keyed = points.select("*", F.explode(at).alias("_at")).select(*points.columns, "_at.*")
+    joined = keyed.join(cells, ["_level", "_gx", "_gy"]).filter(F.col("_inside") | strictly_within(geom_col, x, y))
+    return joined.drop("_level", "_gx", "_gy", "_inside")

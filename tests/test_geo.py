@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
 
 from opsledger.functions.geo import vincenty_inverse
-from opsledger.operators.spatial import closest_pair, pairs_within, points_in_polygons
+from opsledger.operators.spatial import closest_pair, pairs_within, points_in_polygons, polygon_cells
 from opsledger.plans import cafe_geo
 
 
@@ -80,7 +81,8 @@ HOLE = [{"lon": 0.5, "lat": 0.5}, {"lon": 1.0, "lat": 0.5}, {"lon": 1.0, "lat":
         {"lon": 0.5, "lat": 1.0}, {"lon": 0.5, "lat": 0.5}]
 
 
-def test_point_in_polygon_borders_and_holes(spark):
+@pytest.mark.parametrize("depth", [0, 1, 4])
+def test_point_in_polygon_borders_and_holes(spark, depth):
     polys = spark.createDataFrame([("Ring", SQUARE + [HOLE]), ("Park", [HOLE]),
                                    ("East", [[{"lon": 2.0, "lat": 0.0}, {"lon": 4.0, "lat": 0.0},
                                               {"lon": 3.0, "lat": 2.0}, {"lon": 2.0, "lat": 0.0}]])],
@@ -89,7 +91,7 @@ def test_point_in_polygon_borders_and_holes(spark):
         ("inside", 1.5, 1.5), ("in_hole", 0.75, 0.75), ("hole_edge", 1.0, 0.75), ("outer_edge", 0.0, 1.0),
         ("corner", 2.0, 2.0), ("shared_edge", 2.0, 0.5), ("outside", 5.0, 5.0), ("triangle", 3.0, 1.0),
         ("slanted_edge", 3.5, 1.0)], "venue_id string, lon double, lat double")
-    got = {(r.venue_id, r.district_name) for r in points_in_polygons(pts, polys, "district_geom", cell_deg=0.25).collect()}
+    got = {(r.venue_id, r.district_name) for r in points_in_polygons(pts, polys, "district_geom", depth=depth).collect()}
     assert got == {("inside", "Ring"), ("in_hole", "Park"), ("triangle", "East")}
 
 
@@ -118,6 +120,26 @@ def _on_ring(ring, x, y):
                for (x1, y1), (x2, y2) in zip(ring, ring[1:]))
 
 
+def test_polygons_of_all_sizes_equal_brute_force(spark):
+    """Stars with many corners from a hundredth of a degree to half the globe, and a crowd of points in one place."""
+    draw = random.Random(4)
+    shapes = []
+    for i in range(12):
+        size, x0, y0 = 0.005 * 2.5 ** i, draw.uniform(-1, 1), draw.uniform(-1, 1)
+        ring = [(x0 + size * r * math.cos(a / 5 * math.pi), y0 + size * r * math.sin(a / 5 * math.pi)) for a, r in
+                ((a, draw.uniform(0.3, 1)) for a in range(10))]
+        shapes.append((f"s{i}", [ring + ring[:1]]))
+    spots = [(f"p{i}", draw.gauss(0, 10 ** draw.uniform(-3, 2)), draw.gauss(0, 10 ** draw.uniform(-3, 1.5))) for i in range(1500)]
+    spots += [(f"q{i}", 0.01 + i * 1e-7, 0.02) for i in range(500)]
+    polygons = spark.createDataFrame([(n, [[{"lon": x, "lat": y} for x, y in r] for r in rings]) for n, rings in shapes],
+                                     "name string, geom array<array<struct<lon:double,lat:double>>>")
+    points = spark.createDataFrame(spots, "id string, lon double, lat double")
+    got = [(r.id, r.name) for r in points_in_polygons(points, polygons, "geom").collect()]
+    assert sorted(got) == sorted((p, n) for p, x, y in spots for n, (ring,) in shapes if _even_odd(ring, x, y) and not _on_ring(ring, x, y))
+    cells = polygon_cells(polygons, "geom").groupBy("name").count().collect()
+    assert len(cells) == 12 and max(r["count"] for r in cells) < 400
+
+
 def test_spatial_jobs_on_real_venues_equal_brute_force(spark, data_dir):
     from opsledger.jobs import cafes as cafe_jobs
     from opsledger.sources.tables import Inputs
