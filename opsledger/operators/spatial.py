@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.geo import ecef, geodesic_distance, local_distance, strictly_within
@@ -169,20 +169,26 @@ _RING_MEETS_CELL = """exists(sequence(1, size(ring) - 1), i ->
         (ring[i].lon - ring[i - 1].lon) * (c[1] - ring[i - 1].lat) - (ring[i].lat - ring[i - 1].lat) * (c[0] - ring[i - 1].lon))))) < 4)"""
 
 
-def polygon_cells(polygons: DataFrame, geom_col: str, depth: int = 4) -> DataFrame:
+def _cell_level(geom_col: str) -> Column:
+    """The smallest power of two, in degrees, that is as wide as the polygon."""
+    points = F.flatten(F.col(geom_col))
+    xs, ys = F.transform(points, lambda p: p["lon"]), F.transform(points, lambda p: p["lat"])
+    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys), F.lit(1e-9))
+    return F.ceil(F.log2(side)).cast("int")
+
+
+def polygon_cells(polygons: DataFrame, geom_col: str, depth: int = 2) -> DataFrame:
     """Each polygon repeated for the cells (_level, _gx, _gy) that cover it, with `_inside`.
 
     A cell of level n is 2^n degrees wide. Up to four cells as large as the polygon are split where a border runs,
-    `depth` times, and those outside are dropped. So a polygon has a number of cells that depends on its shape
+    `depth` times (more spare more exact tests, which pays for borders of many corners), and those outside are dropped. So a polygon has a number of cells that depends on its shape
     and not on its size. No border touches the cells with `_inside`; they lie in the polygon as a whole.
     """
     points = F.flatten(F.col(geom_col))
     xs, ys = F.transform(points, lambda p: p["lon"]), F.transform(points, lambda p: p["lat"])
-    side = F.greatest(F.array_max(xs) - F.array_min(xs), F.array_max(ys) - F.array_min(ys), F.lit(1e-9))
-    level = F.ceil(F.log2(side)).cast("int")
     touched = lambda values: F.sequence(F.floor(F.array_min(values) / F.pow(F.lit(2.0), F.col("_level"))),
                                         F.floor(F.array_max(values) / F.pow(F.lit(2.0), F.col("_level"))))
-    cells = polygons.select("*", level.alias("_level"), F.lit(False).alias("_inside"))
+    cells = polygons.select("*", _cell_level(geom_col).alias("_level"), F.lit(False).alias("_inside"))
     cells = cells.select("*", F.explode(touched(xs)).alias("_gx")).select("*", F.explode(touched(ys)).alias("_gy"))
     for step in range(depth + 1):
         width = F.pow(F.lit(2.0), F.col("_level"))
@@ -204,13 +210,14 @@ def polygon_cells(polygons: DataFrame, geom_col: str, depth: int = 4) -> DataFra
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, geom_col: str,
-                       x: str = "lon", y: str = "lat", depth: int = 4) -> DataFrame:
+                       x: str = "lon", y: str = "lat", depth: int = 2) -> DataFrame:
     """Pairs (point, polygon) where the point lies strictly inside the polygon (planar).
 
     See `polygon_cells` for `depth`. A point meets the polygons of its own cells only, one for each cell size in use.
     """
     cells = polygon_cells(polygons, geom_col, depth)
-    levels = [row[0] for row in cells.select("_level").distinct().collect()]  # powers of two, a few dozen at most
+    largest = [row[0] for row in polygons.select(_cell_level(geom_col)).distinct().collect()]  # a few dozen at most
+    levels = sorted({n - step for n in largest if n is not None for step in range(depth + 1)})
     at = F.array(*[F.struct(F.lit(n).alias("_level"), F.floor(F.col(x) / 2.0 ** n).alias("_gx"), F.floor(F.col(y) / 2.0 ** n).alias("_gy"))
                    for n in levels]) if levels else F.expr("cast(array() as array<struct<_level: int, _gx: bigint, _gy: bigint>>)")
     keyed = points.select("*", F.explode(at).alias("_at")).select(*points.columns, "_at.*")

@@ -136,7 +136,7 @@ def test_polygons_of_all_sizes_equal_brute_force(spark):
     points = spark.createDataFrame(spots, "id string, lon double, lat double")
     got = [(r.id, r.name) for r in points_in_polygons(points, polygons, "geom").collect()]
     assert sorted(got) == sorted((p, n) for p, x, y in spots for n, (ring,) in shapes if _even_odd(ring, x, y) and not _on_ring(ring, x, y))
-    cells = polygon_cells(polygons, "geom").groupBy("name").count().collect()
+    cells = polygon_cells(polygons, "geom", depth=4).groupBy("name").count().collect()
     assert len(cells) == 12 and max(r["count"] for r in cells) < 400
 
 
