@@ -1,15 +1,13 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's root knows how often each word occurs. Deeper states stand for one or two preceding
-words. A context is worth a state if it makes up a minimum share of the corpus and if what
-follows it diverges enough from what its shorter suffix predicts. A word is scored in the longest
+The tree's root knows how often each word occurs. Deeper states stand for up to three preceding
+words. A context is worth a state if it occurs often enough and if what follows it diverges enough from what its shorter suffix predicts. A word is scored in the longest
 state that the words before it end in; words rarely or never seen there fall back to the next shorter
 suffix with the probability that the state leaves over.
 
-Everything is counted over the whole corpus. States, their frequent successors and frequent words
-each make up a minimum share of it, so there are at most 1 / share of them however large the
-corpus grows, and every task can hold them. The count of any other word is joined to its
-occurrences.
+Everything is counted over the whole corpus. How often is enough rises with the square root of its
+size, so a corpus a hundred times as large may have ten times as many states, successors and
+frequent words, and tasks can still hold them. The count of any other word is joined to its occurrences.
 """
 
 from __future__ import annotations
@@ -159,15 +157,15 @@ def _score(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordB
             names=["doc_id", "n_tokens", "n_frequent", "frequent_base", "frequent_score", "rare"])
 
 
-def suffix_tree_scores(documents: DataFrame, corpus: DataFrame, depth: int = 2, word_share: float = 1e-6,
-                       state_share: float = 1e-4, successor_share: float = 1e-6,
-                       divergence: float = 0.02) -> DataFrame:
+def suffix_tree_scores(documents: DataFrame, corpus: DataFrame, depth: int = 3, state_count: float = 0.1,
+                       successor_count: float = 0.005, divergence: float = 0.02) -> DataFrame:
     """Score every row of `documents` with a tree learned from the column text of `corpus`.
 
     Returns doc_id, n_tokens (words in lower case, and one end), n_known (tokens the corpus
     has), train_tokens (its size), base_score and score: the text's log10 probability by the root
-    alone and by the whole tree. At most 1 / share words, states of one depth and successors are
-    held by each task. Missing texts are empty ones, which have an end only. Repeated rows
+    alone and by the whole tree. States have `depth` words at most. In a corpus of n tokens, a state must
+    occur `state_count` times the square root of n (and 20 times), and a successor or frequent word `successor_count`
+    times it (and 4 times). Missing texts are empty ones, which have an end only. Repeated rows
     are scored as often as they occur; other columns are not read. An empty corpus gives every
     token probability 1.
     """
@@ -175,11 +173,12 @@ def suffix_tree_scores(documents: DataFrame, corpus: DataFrame, depth: int = 2,
     words = stored(texts.mapInArrow(_count_words, "word binary, count long").groupBy("word")
                    .agg(F.sum("count").alias("count")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = words.filter(F.col("count") >= word_share * total).orderBy("word").toPandas()
+    least, successor = max(state_count * total ** 0.5, 20), max(successor_count * total ** 0.5, 4)
+    frequent = words.filter(F.col("count") >= successor).orderBy("word").toPandas()
     tree = Tree([bytes(w) for w in frequent["word"]], frequent["count"].to_numpy(np.int64), total, distinct)
 
     # Candidates for states are frequent words, then frequent pairs of them; a text's end has no successor.
-    least, end = max(state_share * total, 20), tree.index.get(END, -1)
+    end = tree.index.get(END, -1)
     candidates = np.flatnonzero(tree.known >= least)
     candidates = candidates[candidates != end]
     follows = tree.known[candidates]
@@ -188,7 +187,7 @@ def suffix_tree_scores(documents: DataFrame, corpus: DataFrame, depth: int = 2,
             break
         found = stored(texts.mapInArrow(partial(_count_successors, tree=tree, depth=level, candidates=candidates),
                                         "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
-                       .filter(F.col("count") >= successor_share * total), "successors").toPandas()
+                       .filter(F.col("count") >= successor), "successors").toPandas()
         where, word = np.divmod(found["code"].to_numpy(np.int64), tree.size)
         counts = found["count"].to_numpy(np.int64)
         tree.grow(candidates, follows, where, word, counts, divergence)
