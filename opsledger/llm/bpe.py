@@ -14,12 +14,11 @@ import re
 import sys
 import unicodedata
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ ship(sys.modules[__name__])
 
 # How byte-level vocabularies part a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_WORDS = 250_000
-PORTION = 4_000_000  # characters
+MEMO_WORDS = 150_000
+PORTION = 2_000_000  # bytes
 MEMO_LENGTH = 100  # longer words are not remembered
 
 
@@ -179,21 +178,27 @@ class ByteBpe(dict):
         return coded
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch by few enough bytes in its second column; lists of words take ten times their room."""
+    if batch.num_rows:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION
+        starts = [0, *(np.flatnonzero(ends[1:] != ends[:-1]) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     coder = worker_state(f"byte bpe:{path}", lambda: ByteBpe(path))
-    for batch in batches:
-        texts = batch.column(1).to_pylist()
-        # Lists of words take ten times the room of their texts, so few texts are split at a time.
-        portions = np.cumsum([len(t) for t in texts]) // PORTION
-        ids = [i for _, part in groupby(zip(portions, texts), key=itemgetter(0)) for i in coder.encode([t for _, t in part])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+    for part in (part for batch in batches for part in portions(batch)):
+        ids = coder.encode(part.column(1).to_pylist())
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     pieces = worker_state(f"byte pieces:{path}", lambda: Pieces(vocabulary_file(path)))
-    for batch in batches:
-        texts = [pieces.decode(ids.as_py() or b"") for ids in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+    for part in (part for batch in batches for part in portions(batch)):
+        texts = [pieces.decode(ids.as_py() or b"") for ids in part.column(1)]
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
 
 def encode(documents: DataFrame, model: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
