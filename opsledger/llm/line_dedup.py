@@ -162,3 +162,14 @@ def without_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
     rows = rows.select("document", "text", "repeats", lines.alias("lines"), n_removed.alias("n_removed"))
     return rows.select("document", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(rest).alias("text"),
                        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), "n_removed")
+
+
+def repeated_line_groups(documents: DataFrame) -> DataFrame:
+    """Return line, doc_id and copies for every line that occurs at least twice, in one document or several.
+
+    Lines are equal if all their characters are; empty ones are left out. Missing texts have none.
+    """
+    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).filter("line <> ''")
+    held = lines.groupBy("line", "doc_id").agg(F.count("*").alias("copies"))
+    repeated = lines.groupBy("line").agg(F.count("*").alias("all")).filter("all > 1")
+    return held.join(repeated, "line", "left_semi").select("line", "doc_id", "copies")

@@ -10,7 +10,7 @@ from opsledger.llm.common import fold, read
 from opsledger.llm.decontaminate import benchmark_passages
 from opsledger.llm.hard_negatives import hard_negatives
 from opsledger.llm.language import predict_languages
-from opsledger.llm.line_dedup import without_repeated_lines
+from opsledger.llm.line_dedup import repeated_line_groups, without_repeated_lines
 from opsledger.llm.line_quality import line_quality
 from opsledger.llm.packing import pack, token_pieces
 from opsledger.llm.simhash import near_duplicates
@@ -110,3 +110,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     parts = white.select("*", F.posexplode("whitened").alias("at", "coordinate"))
     return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
                         F.col("coordinate").alias("whitened"), F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def repeated_lines_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that occur more than once, with the documents that hold them."""
+    return repeated_line_groups(read(spark, root, "documents"))

@@ -15,7 +15,7 @@ from opsledger.llm import decontaminate, packing, simhash, token_counts
 from opsledger.llm.common import bounded_sample, tokenizer_path
 from opsledger.llm.graph import connected_components
 from opsledger.llm.language import predict_languages
-from opsledger.llm.line_dedup import without_repeated_lines
+from opsledger.llm.line_dedup import repeated_line_groups, without_repeated_lines
 from opsledger.llm.line_quality import line_quality
 from opsledger.llm.suffix_tree import suffix_tree_scores
 from opsledger.llm.toxicity import toxicity_scores
@@ -288,3 +288,8 @@ def test_loser_tree_merges_runs(runs):
     parts = [sorted(((str(draw.randint(0, 30)), "t", draw.randint(0, 9)) for _ in range(draw.randint(0, 20))), key=order)
              for _ in range(runs)]
     assert [order(c) for c in LoserTree([iter(p) for p in parts])] == sorted(order(c) for p in parts for c in p)
+
+
+def test_groups_of_repeated_lines(spark):
+    frame = spark.createDataFrame([(1, "a\nb\na\n\n"), (2, "b\nc\n\nB"), (3, None), (4, "")], "doc_id long, text string")
+    assert sorted(map(tuple, repeated_line_groups(frame).collect())) == [("a", 1, 2), ("b", 1, 1), ("b", 2, 1)]
