@@ -25,6 +25,8 @@ ship(sys.modules[__name__])
 
 END = (0).to_bytes(4, "little")
 MEMO_WORDS = 700_000
+# So many texts are held as lists of words at a time.
+TEXTS_AT_ONCE = 500
 
 
 class WordIds(dict):
@@ -68,7 +70,7 @@ class WordIds(dict):
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     known = worker_state(f"word ids:{path}", lambda: WordIds(path))
-    for batch in batches:
+    for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
         rows: list[tuple[int, int, int, bytes]] = []
         texts = [text.split() for text in batch.column(1).to_pylist()]
         known.learn(set().union(*texts).difference(known))
