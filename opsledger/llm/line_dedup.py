@@ -1,10 +1,9 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
 Lines are compared by their words in lower case, without punctuation around the line. Equal lines of any length
-form a group. Lines whose words differ by few edits are linked: an edit changes at most two pairs of neighbouring
-words, so if every line puts its pairs in one common order, similar lines share some of their first ones. Lines meet
-in a join on those, and an edit distance decides. No similar line is missed. Of each connected group
-of lines only the first occurrence stays. All of it is DataFrame and SQL functions.
+form a group. Lines whose words differ by few edits are linked: they share keys made of neighbouring words (see
+`line_words`). Lines meet in a join on those, and an edit distance decides. No similar line is missed. Of each
+connected group of lines only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,15 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import SPACES, stored
+from opsledger.llm.common import SPACES, stored, stored_alone
 from opsledger.llm.graph import connected_components
-
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-HASH_BITS = 48
-# Lines of so many words must share more than one pair, as their parities tell little.
-LONG = 100
-# Of lines with more copies only the first one is shuffled; copies of the others meet in the shuffle.
-COPIES = 4
+from opsledger.llm.line_words import PUNCTUATION, line_features, shared_keys
 
 
 def _words(line: Column) -> Column:
@@ -35,64 +28,9 @@ def word_letters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def allowed_edits(words: Column, similarity: float, each: int = 1) -> Column:
-    """How many edits a line of so many words may have, times `each`; rounding never takes one away."""
-    return F.floor(words * (each * (1 - similarity)) + 1e-6).cast("int")
-
-
-def _coded(texts: DataFrame) -> DataFrame:
-    """Return place (doc_id, version, pos), line, n and codes of every line with a word.
-
-    `line` is a hash of the words in their order and `n` their number. `codes` are the words' own hashes, with
-    their length in front.
-    """
-    lines = texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "text"))
-    # Behind inline, Spark makes the words once; otherwise it makes them again for each filter.
-    made = F.struct(F.struct("doc_id", "version", "pos").alias("place"), _words(F.col("text")).alias("words"))
-    words = lines.select(F.inline(F.array(made))).filter(F.size("words") > 0)
-    return words.select("place", F.xxhash64("words").alias("line"), F.size("words").alias("n"), F.transform("words", lambda w: (
-        F.least(F.length(w), F.lit(8191)).cast("long") * F.lit(1 << HASH_BITS)
-        + F.xxhash64(w).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))).alias("codes"))
-
-
-def line_features(texts: DataFrame) -> DataFrame:
-    """Return place, line and the parities `even` and `odd` of every line with a word.
-
-    Each word flips one of the 128 bits of both parities, so an edit changes two at most.
-    """
-    zero = F.lit(0).cast("long")
-    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
-    parity = lambda half: F.aggregate("codes", zero, lambda bits, code: F.when(
-        code.bitwiseAND(F.lit(64)) == half, bits.bitwiseXOR(bit(code))).otherwise(bits))
-    return _coded(texts).select("place", "line", parity(0).alias("even"), parity(64).alias("odd"))
-
-
-def line_keys(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Return key, line, n and need: the keys of each distinct line that a line of fitting length has too.
-
-    The keys of a line are its first pairs of neighbouring words, those of long words first, as they are rare;
-    similar lines share at least `need` of them. Most keys belong to one line only. So the rows that are shuffled
-    hold no more than is needed to drop those.
-    """
-    n = F.col("n")
-    pairs = F.array_distinct(F.zip_with(F.slice("codes", 1, n - 1), F.slice("codes", 2, n - 1), lambda a, b: a + b))
-    changed, more = allowed_edits(n, similarity, 2), F.when(n > LONG, F.floor(n / 10).cast("int")).otherwise(1)
-    keyed = _coded(texts).filter(allowed_edits(n + 1, similarity) > 0).select(
-        "place", "line", "n", F.slice(F.sort_array(pairs, asc=False), 1, changed + more).alias("keys"))
-    repeated = stored(distinct.filter(F.col("count") > COPIES).select("line", "first"), "repeated-lines")
-    once = keyed.join(repeated, "line", "left").filter(F.col("first").isNull() | F.col("place").eqNullSafe(F.col("first")))
-    # Both numbers in one column, ordered by n, take little room.
-    sizes = F.shiftleft(n.cast("long"), 32) + F.greatest(F.lit(1), F.size("keys") - changed)
-    # No line is without keys here, and the plain explode would make them again to test that.
-    rows = once.select(F.explode_outer("keys").alias("key"), "line", sizes.alias("sizes")).repartition("key").distinct()
-
-    by_size = Window.partitionBy("key").orderBy("sizes")
-    length = lambda sizes: F.shiftright(sizes, 32).cast("int")
-    # If any line of the key fits in length, so does the next longer or the next shorter one.
-    fits = lambda one, other: F.coalesce(length(other) - length(one) <= allowed_edits(length(other), similarity), F.lit(False))
-    near = rows.select("*", F.lag("sizes").over(by_size).alias("shorter"), F.lead("sizes").over(by_size).alias("longer")) \
-        .filter(fits(F.col("shorter"), F.col("sizes")) | fits(F.col("sizes"), F.col("longer")))
-    return near.select("key", "line", length(F.col("sizes")).alias("n"), F.col("sizes").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("need"))
+def allowed_edits(words: Column, similarity: float) -> Column:
+    """How many edits a line of so many words may have; rounding never takes one away."""
+    return F.floor(words * (1 - similarity) + 1e-6).cast("int")
 
 
 def is_similar(left: Column, right: Column, similarity: float) -> Column:
@@ -115,14 +53,14 @@ def _candidates(met: DataFrame) -> DataFrame:
             .filter("shared >= need").select("a", "b"))
 
 
-def similar_lines(texts: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(texts: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Return line and group of all lines that are linked to others by similarity.
 
     First the lines of each key are compared with one of them, which joins large groups of like lines. Then all
     lines that share a key are compared unless they are in one group already.
     """
-    keys = stored(line_keys(texts, distinct, similarity), "line-keys")
-    keyed = keys.join(distinct.select("line", "even", "odd"), "line").select("key", F.struct("line", "n", "even", "odd", "need").alias("l"))
+    keys = stored_alone(texts.sparkSession, lambda: shared_keys(lines, similarity), "line-keys")
+    keyed = keys.join(distinct.select("line", "n", "need", "even", "odd"), "line").select("key", F.struct("line", "n", "even", "odd", "need").alias("l"))
     same = Window.partitionBy("key")
     shared = keyed.select("key", "l", F.min("l").over(same).alias("r"), F.count("*").over(same).alias("lines")).filter("lines > 1")
     shared = stored(shared.select("key", "l", F.when((F.col("l.line") != F.col("r.line")) & _may_be_similar(similarity), F.col("r")).alias("r")),
@@ -166,13 +104,13 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     if not 2 / 3 < similarity <= 1:
         raise ValueError(f"similarity must be over 2/3 and at most 1, not {similarity}")
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
-    lines = stored(line_features(texts), "lines")
+    lines = stored(line_features(texts, similarity), "lines")
     distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count"),
-                                                F.max("even").alias("even"), F.max("odd").alias("odd")), "distinct-lines")
-    groups = similar_lines(texts, distinct, similarity)
+                                                *(F.max(c).alias(c) for c in ("even", "odd", "n", "need"))), "distinct-lines")
+    groups = similar_lines(texts, lines, distinct, similarity)
 
     named = (distinct.join(groups, "line", "left")
-             .select("line", F.coalesce("group", "line").alias("group"), "first", "count"))
+             .filter("count > 1 OR group IS NOT NULL").select("line", F.coalesce("group", "line").alias("group"), "first", "count"))
     repeated = (named.groupBy("group").agg(F.min("first").alias("stays"), F.sum("count").alias("count"))
                 .filter("count > 1"))
     going = lines.select("line", "place").join(named.select("line", "group").join(repeated, "group").select("line", "stays"), "line") \
@@ -186,7 +124,8 @@ def without_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
     One row per input row; see `repeated_lines` for what goes and for `settings`. Missing
     texts stay missing. Rows without an id keep all their lines.
     """
-    gone = repeated_lines(documents, **settings).withColumnRenamed("version", "gone_version")
+    gone = stored_alone(documents.sparkSession, lambda: repeated_lines(documents, **settings), "repeated-lines") \
+        .withColumnRenamed("version", "gone_version")
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text")
     here = (F.col("id") == F.col("doc_id")) & (F.xxhash64("text") == F.col("gone_version"))
     rows = rows.join(gone, here, "left")

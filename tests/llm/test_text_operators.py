@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from opsledger.llm.line_quality import line_quality
 from opsledger.llm.suffix_tree import suffix_tree_scores
 from opsledger.llm.toxicity import toxicity_scores
 from opsledger.llm.warc import LoserTree, archive_pages, order, payload_digest
+from opsledger.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -198,6 +200,15 @@ def test_short_repeated_lines_go(spark):
     assert got == {1: rows[0][1], 2: "--\n--"}
 
 
+def test_only_the_repeats_stay_stored(spark):
+    """What was stored on the way to them would otherwise take room until the session ends."""
+    folder = Path(work_dir(spark).removeprefix("file:")) / "opsledger/llm"
+    before = set(folder.glob("*"))
+    rows = without_repeated_lines(spark.createDataFrame([(1, "a b c d e"), (2, "a b c d f")], "doc_id int, text string"))
+    assert [p.name.rpartition("-")[0] for p in set(folder.glob("*")) - before] == ["repeated-lines"]
+    assert sorted(r.n_removed for r in rows.collect()) == [0, 1]
+
+
 def test_long_line_with_words_put_in_front_goes(spark):
     long = " ".join(prose(7, 3000, 3000).split())
     rows = [(1, long), (2, f"{' '.join(prose(8, 120, 120).split())} {long}")]
