@@ -53,13 +53,12 @@ def _candidates(met: DataFrame) -> DataFrame:
             .filter("shared >= need").select("a", "b"))
 
 
-def similar_lines(texts: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Return line and group of all lines that are linked to others by similarity.
+def similar_lines(texts: DataFrame, keys: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """Return line and group of all lines that are linked to others by similarity; `keys` are their shared ones.
 
     First the lines of each key are compared with one of them, which joins large groups of like lines. Then all
     lines that share a key are compared unless they are in one group already.
     """
-    keys = stored_alone(texts.sparkSession, lambda: shared_keys(lines, similarity), "line-keys")
     keyed = keys.join(distinct.select("line", "n", "need", "even", "odd"), "line").select("key", F.struct("line", "n", "even", "odd", "need").alias("l"))
     same = Window.partitionBy("key")
     shared = keyed.select("key", "l", F.min("l").over(same).alias("r"), F.count("*").over(same).alias("lines")).filter("lines > 1")
@@ -104,10 +103,16 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     if not 2 / 3 < similarity <= 1:
         raise ValueError(f"similarity must be over 2/3 and at most 1, not {similarity}")
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
-    lines = stored(line_features(texts, similarity), "lines")
+
+    def lines_and_keys() -> list[DataFrame]:
+        keyed = stored(line_features(texts, similarity), "keyed-lines")
+        return [keyed.drop("keys"), shared_keys(keyed, similarity)]
+
+    # All keys together take more room than the lines, so they don't stay.
+    lines, keys = stored_alone(documents.sparkSession, lines_and_keys, "lines")
     distinct = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("count"),
                                                 *(F.max(c).alias(c) for c in ("even", "odd", "n", "need"))), "distinct-lines")
-    groups = similar_lines(texts, lines, distinct, similarity)
+    groups = similar_lines(texts, keys, distinct, similarity)
 
     named = (distinct.join(groups, "line", "left")
              .filter("count > 1 OR group IS NOT NULL").select("line", F.coalesce("group", "line").alias("group"), "first", "count"))
@@ -124,8 +129,8 @@ def without_repeated_lines(documents: DataFrame, **settings) -> DataFrame:
     One row per input row; see `repeated_lines` for what goes and for `settings`. Missing
     texts stay missing. Rows without an id keep all their lines.
     """
-    gone = stored_alone(documents.sparkSession, lambda: repeated_lines(documents, **settings), "repeated-lines") \
-        .withColumnRenamed("version", "gone_version")
+    [gone] = stored_alone(documents.sparkSession, lambda: [repeated_lines(documents, **settings)], "repeated-lines")
+    gone = gone.withColumnRenamed("version", "gone_version")
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text")
     here = (F.col("id") == F.col("doc_id")) & (F.xxhash64("text") == F.col("gone_version"))
     rows = rows.join(gone, here, "left")
