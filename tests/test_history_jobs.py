@@ -50,6 +50,17 @@ def test_chains_with_cycles(spark, scratch):
     assert shortest_chains(found.select("start", "end").limit(0), TableStore(spark, scratch), "none").count() == 0
 
 
+def test_pairs_of_chains_are_not_stored(spark, scratch):
+    links = spark.range(300).selectExpr("id AS start", "(id * 7 + 1) % 300 AS end").union(
+        spark.range(300).selectExpr("id AS start", "(id + 1) % 300 AS end"))
+    store = TableStore(spark, scratch)
+    found = shortest_chains(links, store, "held")
+    joined = shortest_chains(links, store, "joined", held_links=10)
+    assert found.schema.simpleString() == joined.schema.simpleString()
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, joined.collect()))
+    assert found.count() == 300 * 299 and store.read_batches("held").count() < 600
+
+
 @FOLDERS
 def test_dividend_ledger(spark, data_dir, folder):
     root = str(data_dir / folder)
