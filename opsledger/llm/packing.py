@@ -10,9 +10,12 @@ a bounded number; a group wastes less than one sequence more than packing all at
 from __future__ import annotations
 
 import math
+import re
 import sys
 from functools import partial
+from itertools import islice
 from typing import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +27,26 @@ from opsledger.llm.common import ship, stored, tokenizer_path, utf8, worker_stat
 ship(sys.modules[__name__])
 
 END = (0).to_bytes(4, "little")
+WORD_END = re.compile(rb"(?<=[a-z])(?=[.,])")
 MEMO_WORDS = 700_000
 # So many texts are held as lists of words at a time.
 TEXTS_AT_ONCE = 500
 
 
+def _is_letters(word: bytes) -> bool:
+    """Whether the tokenizer takes the word as one run of letters, also once it has composed and lowered them."""
+    if word.isalpha():
+        return True
+    text = word.decode()
+    return text.isalpha() and text.lower().isalpha() and is_normalized("NFC", text)
+
+
 class WordIds(dict):
     """Token ids of a word as little-endian 32-bit numbers, with a memo of the words seen.
 
     The tokenizer parts texts at white space and between letters and punctuation, and lowers
-    them, so a word's ids don't depend on its neighbours, nor on stops after its last letter.
+    them, so a word's ids don't depend on its neighbours.
+    Words that the memo doesn't hold are in `rest` while the texts they are from are worked on.
     """
 
     def __init__(self, path: str):
@@ -41,38 +54,43 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.rest: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(b".,")
-        if core != word and core[-1:].isalpha():
-            return self[core] + self[word[len(core):]]
-        if core.isalpha() and not core.islower():
-            return self[core.lower()]
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        coded = np.array(ids, dtype="<u4").tobytes()
-        if len(self) < MEMO_WORDS:
-            self[word] = coded
+        coded = self.rest.get(word)
+        if coded is None:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            coded = self.rest[word] = np.array(ids, dtype="<u4").tobytes()
+            if len(self) < MEMO_WORDS:
+                self[word] = coded
         return coded
 
-
     def learn(self, words: set[bytes]) -> None:
-        """Encode words not seen before in one call, which takes half the time of a call for each."""
-        cores = {w.rstrip(b".,") for w in words}
-        cores = sorted({w.lower() for w in cores if w.isalpha()} - self.keys())[:max(MEMO_WORDS - len(self), 0)]
-        if not cores:
-            return
-        coded = self.tokenizer.encode(b" ".join(cores).decode(), add_special_tokens=False)
-        ids, word = np.array(coded.ids, dtype="<u4"), np.array(coded.word_ids)
-        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        if len(starts) == len(cores):
-            self.update(zip(cores, (part.tobytes() for part in np.split(ids, starts[1:]))))
+        """Encode the runs of letters among new words in one call, which takes half the time of a call for each."""
+        self.rest = {}
+        new = list(filter(_is_letters, words))
+        if new:
+            coded = self.tokenizer.encode(b" ".join(new).decode(), add_special_tokens=False)
+            ids, word = np.array(coded.ids, dtype="<u4").tobytes(), np.array(coded.word_ids)
+            cuts = [0, *(4 * np.flatnonzero(word[1:] != word[:-1]) + 4).tolist(), len(ids)]
+            if len(cuts) == len(new) + 1:
+                self.rest = {core: ids[start:end] for core, start, end in zip(new, cuts, cuts[1:])}
+                self.update(islice(self.rest.items(), max(MEMO_WORDS - len(self), 0)))
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Parts of a text that the tokenizer encodes apart: words, in lower case and without the stops after them.
+
+    Special strings are told by their case, so a text that may hold one is only split at white space.
+    """
+    return text.split() if b"<|" in text else WORD_END.sub(b" ", text.lower()).split()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     known = worker_state(f"word ids:{path}", lambda: WordIds(path))
     for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
         rows: list[tuple[int, int, int, bytes]] = []
-        texts = [text.split() for text in batch.column(1).to_pylist()]
+        texts = [_words(text) for text in batch.column(1).to_pylist()]
         known.learn(set().union(*texts).difference(known))
         for row, words in enumerate(texts):
             ids = b"".join(map(known.__getitem__, words)) + END

@@ -101,6 +101,28 @@ def test_packing_places_every_piece_once(documents, nothing):
         assert np.frombuffer(coded, "<u4").tolist() == want
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """With a full memo too, and with the library's ids for words in other cases, with stops, or odd ones made up here."""
+    monkeypatch.setattr(packing, "MEMO_WORDS", 0)
+    words = packing.WordIds(tokenizer_path("word_bpe_49k.json"))
+    library, calls = words.tokenizer, []
+
+    class Counting:
+        def encode(self, text, **options):
+            calls.append(text)
+            return library.encode(text, **options)
+
+    words.tokenizer = Counting()
+    texts = [prose(5, 400), "It's. IT'S, a.. b., (c). 3.14,5 \u0130. \u03a3\u03b1\u03c2. \u00c9t\u00e9, e\u0301. \u0958.", "<|endoftext|> A. <|ENDOFTEXT|>,x"]
+    for number, text in enumerate(texts):
+        parts = packing._words(text.encode())
+        words.learn(set(parts))
+        coded = b"".join(map(words.__getitem__, parts))
+        assert np.frombuffer(coded, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        if number == 0:
+            assert len(set(parts)) > 20 and len(calls) < 5
+
+
 def test_best_fit_takes_the_tightest_sequence():
     draw = random.Random(5)
     lengths = np.array([draw.randint(1, 50) for _ in range(400)])
