@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from functools import partial
+from itertools import repeat
 from typing import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ ship(sys.modules[__name__])
 # Stands for the end of a text; no word holds a space.
 END = b" "
 FLUSH = 400_000
+# Texts are worked on together until they have so many tokens.
+BLOCK_TOKENS = 1 << 16
 DISCOUNT = 0.75
 
 
@@ -55,6 +58,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield emit()
 
 
+def token_blocks(texts: pa.Array) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Tokens of several texts in a row, and where each text's begin and the last one's end.
+
+    No state holds the end of a text, so none reaches from one text into the next.
+    """
+    tokens, bounds = [], [0]
+    for text in texts:
+        tokens += tokens_of(text.as_py())
+        bounds.append(len(tokens))
+        if len(tokens) >= BLOCK_TOKENS:
+            yield tokens, bounds
+            tokens, bounds = [], [0]
+    if tokens:
+        yield tokens, bounds
+
+
 class Tree:
     """Frequent words by number, and per depth the states and their frequent successors.
 
@@ -71,8 +90,7 @@ class Tree:
         self.depths: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
 
     def ids(self, tokens: list[bytes]) -> np.ndarray:
-        get = self.index.get
-        return np.fromiter((get(t, 0) for t in tokens), dtype=np.int64, count=len(tokens))
+        return np.fromiter(map(self.index.get, tokens, repeat(0)), dtype=np.int64, count=len(tokens))
 
     def contexts(self, ids: np.ndarray, depth: int) -> np.ndarray:
         """Code of the `depth` words before each token; 0 if one is missing or not frequent."""
@@ -130,8 +148,8 @@ def _count_successors(batches: Iterator[pa.RecordBatch], tree: Tree, depth: int,
     """How often each frequent word follows each candidate state."""
     for batch in batches:
         found = [np.zeros(0, np.int64)]
-        for text in batch.column(0):
-            ids = tree.ids(tokens_of(text.as_py()))
+        for tokens, _ in token_blocks(batch.column(0)):
+            ids = tree.ids(tokens)
             contexts = tree.contexts(ids, depth)
             at = np.minimum(np.searchsorted(candidates, contexts), len(candidates) - 1)
             here = np.flatnonzero((candidates[at] == contexts) & (ids > 0))
@@ -142,18 +160,19 @@ def _count_successors(batches: Iterator[pa.RecordBatch], tree: Tree, depth: int,
 
 def _score(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, known, base, scores, rare = [], [], [], [], []
-        for text in batch.column(1):
-            tokens = tokens_of(text.as_py())
+        sizes, base, scores, rare, rares = [], [], [], [], [0]
+        for tokens, bounds in token_blocks(batch.column(1)):
             ids = tree.ids(tokens)
-            sizes.append(len(ids))
-            known.append(int(np.count_nonzero(ids)))
-            base.append(float(tree.root[ids].sum()))
-            scores.append(float(tree.text_chances(ids).sum()))
-            rare.append([tokens[i] for i in np.flatnonzero(ids == 0)])
+            root, chances, missing = tree.root[ids], tree.text_chances(ids), np.flatnonzero(ids == 0)
+            for start, end in zip(bounds, bounds[1:]):
+                sizes.append(end - start)
+                base.append(float(root[start:end].sum()))
+                scores.append(float(chances[start:end].sum()))
+            rares.extend((len(rare) + np.searchsorted(missing, bounds[1:])).tolist())
+            rare.extend(tokens[i] for i in missing.tolist())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-             pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sizes, np.int64) - np.diff(rares)), pa.array(base, pa.float64()),
+             pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(rares, pa.int32()), pa.array(rare, pa.binary()))],
             names=["doc_id", "n_tokens", "n_frequent", "frequent_base", "frequent_score", "rare"])
 
 
