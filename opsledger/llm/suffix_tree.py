@@ -143,13 +143,35 @@ class Tree:
         self.depths.append((states[kept], np.log10(left / free)[kept], pairs[order], values[order]))
 
 
+def _number_tokens(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
+    """The numbers of each text's tokens, so that a text is split once for all depths."""
+    for batch in batches:
+        numbers = []
+        for tokens, bounds in token_blocks(batch.column(0)):
+            ids = tree.ids(tokens).astype(np.int32)
+            numbers.extend(ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.binary())], names=["ids"])
+
+
+def _number_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Numbers of the tokens of several texts in a row; like `token_blocks`."""
+    held, size = [], 0
+    for ids in texts.to_pylist():
+        held.append(ids)
+        size += len(ids) // 4
+        if size >= BLOCK_TOKENS:
+            yield np.frombuffer(b"".join(held), np.int32).astype(np.int64)
+            held, size = [], 0
+    if held:
+        yield np.frombuffer(b"".join(held), np.int32).astype(np.int64)
+
+
 def _count_successors(batches: Iterator[pa.RecordBatch], tree: Tree, depth: int,
                       candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
     """How often each frequent word follows each candidate state."""
     for batch in batches:
         found = [np.zeros(0, np.int64)]
-        for tokens, _ in token_blocks(batch.column(0)):
-            ids = tree.ids(tokens)
+        for ids in _number_blocks(batch.column(0)):
             contexts = tree.contexts(ids, depth)
             at = np.minimum(np.searchsorted(candidates, contexts), len(candidates) - 1)
             here = np.flatnonzero((candidates[at] == contexts) & (ids > 0))
@@ -201,10 +223,11 @@ def suffix_tree_scores(documents: DataFrame, corpus: DataFrame, depth: int = 3,
     candidates = np.flatnonzero(tree.known >= least)
     candidates = candidates[candidates != end]
     follows = tree.known[candidates]
+    numbered = stored(texts.mapInArrow(partial(_number_tokens, tree=tree), "ids binary"), "token-numbers")
     for level in range(1, depth + 1):
         if not len(candidates):
             break
-        found = stored(texts.mapInArrow(partial(_count_successors, tree=tree, depth=level, candidates=candidates),
+        found = stored(numbered.mapInArrow(partial(_count_successors, tree=tree, depth=level, candidates=candidates),
                                         "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
                        .filter(F.col("count") >= successor), "successors").toPandas()
         where, word = np.divmod(found["code"].to_numpy(np.int64), tree.size)

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+from opsledger.llm import suffix_tree
 from opsledger.llm.suffix_tree import suffix_tree_scores
 
 END = "<end>"
@@ -62,3 +63,17 @@ def test_scores_equal_a_slow_version(spark):
     for row in found:
         assert math.isclose(row.score, want[row.doc_id], rel_tol=1e-9), row
     assert suffix_tree_scores(frame.limit(0), learned).count() == 0
+
+
+def test_texts_are_split_once_for_all_depths(spark, monkeypatch):
+    splits, split = spark.sparkContext.accumulator(0), suffix_tree.tokens_of
+
+    def counted(text):
+        splits.add(1)
+        return split(text)
+
+    monkeypatch.setattr(suffix_tree, "tokens_of", counted)
+    texts = spark.createDataFrame([(i, "the old king of the north " * 30) for i in range(10)], "doc_id long, text string")
+    assert len(suffix_tree_scores(texts, texts).collect()) == 10
+    # Once to count words, once to number them and once to score them.
+    assert splits.value == 30
