@@ -1,8 +1,9 @@
 """Hashes, parities and keys of lines of words, computed over whole blocks of text at a time.
 
 Similar lines share pairs of neighbouring words, as an edit of a word changes two of them at most. Every line takes its
-keys from its pairs in one common order, and takes more than the edits of a similar line can change. Pairs of long words come
-first, as they are rare.
+keys from its pairs in one common order, and takes more than the edits of a similar line can change. Rare pairs come first,
+so that few lines meet that are not similar: those not found twice in a sample of the texts, longer words before shorter
+ones, then the others, from rare to common. No similar line is missed in any order.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Lines of so many words must share more than one pair, as their parities tell little.
 LONG = 100
 KEY_BITS = 40
+# About so many texts show which pairs are common. Pairs are counted by so many bits of their hash.
+SAMPLE_TEXTS = 8192
+COUNT_BITS = 22
 # So many bytes of text are worked on at a time; longer texts are taken alone.
 BLOCK_BYTES = 1 << 18
 # So many lines put their keys into one set of parcels.
@@ -108,22 +112,50 @@ def allowed(words: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor(words * (1 - similarity) + 1e-6).astype(np.int64)
 
 
-def line_keys(lines: Lines, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return all lines' keys in order, how many each line has, and how many of them similar lines share at least."""
+def _pairs(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all neighbouring words in the chosen lines, each one's number among those lines, and its first word's place."""
+    pairs = lines.n[chosen] - 1
+    ends = np.cumsum(pairs)
+    at = np.arange(pairs.sum()) + np.repeat((np.cumsum(lines.n) - lines.n)[chosen] - ends + pairs, pairs)
+    return _mixed(lines.codes[at] + (lines.codes[at + 1] << U(1))), np.repeat(np.arange(len(pairs)), pairs), at
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for _, texts in _blocks(batch.column(0).to_pylist()):
+            lines = split_lines(texts)
+            np.add.at(counts, (_pairs(lines, lines.n > 1)[0] & U(len(counts) - 1)).astype(np.int64), 1)
+    several = np.flatnonzero(counts > 1)
+    yield pa.RecordBatch.from_arrays([pa.array(several), pa.array(counts[several])], names=["slot", "count"])
+
+
+def common_pairs(texts: DataFrame) -> np.ndarray:
+    """How common pairs are, by the last bits of their hash: 0 for up to one in a sample, 1 for two or three, 2 for up to seven and so on."""
+    share = min(1.0, SAMPLE_TEXTS / max(texts.count(), 1))
+    sample = texts.select(F.lower("text").cast("binary").alias("text")).sample(share, seed=1).repartition(1)
+    found = sample.mapInArrow(_count_pairs, "slot long, count long").toPandas()
+    levels = np.zeros(1 << COUNT_BITS, np.uint8)
+    levels[found["slot"].to_numpy(np.int64)] = np.log2(found["count"].to_numpy(np.float64)).astype(np.uint8)
+    return levels
+
+
+def line_keys(lines: Lines, similarity: float, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return all lines' keys in order, how many each line has, and how many of them similar lines share at least.
+
+    `levels` tells how common pairs are; see `common_pairs`.
+    """
     counts, need = np.zeros(len(lines.n), np.int64), np.ones(len(lines.n), np.int64)
     able = allowed(lines.n + 1, similarity) > 0
     able &= lines.n > 1
     if not able.any():
         return np.zeros(0, U), counts, need
     n = lines.n[able]
-    pairs = n - 1
-    ends = np.cumsum(pairs)
-    owner = np.repeat(np.arange(len(n)), pairs)
-    at = np.arange(ends[-1]) + np.repeat((np.cumsum(lines.n) - lines.n)[able] - ends + pairs, pairs)
-
-    short = U(63) - np.minimum(lines.lengths[at] + lines.lengths[at + 1], 63).astype(U)
-    pair = _mixed(lines.codes[at] + (lines.codes[at + 1] << U(1)))
-    keys = np.sort(owner.astype(U) << U(KEY_BITS) | short << U(KEY_BITS - 6) | pair >> U(64 - KEY_BITS + 6))
+    pair, owner, at = _pairs(lines, able)
+    level = levels[pair & U(len(levels) - 1)]
+    short = 31 - np.minimum(lines.lengths[at] + lines.lengths[at + 1], 31)
+    rank = np.where(level > 0, np.minimum(level, 32) + 31, short).astype(U)
+    keys = np.sort(owner.astype(U) << U(KEY_BITS) | rank << U(KEY_BITS - 6) | pair >> U(64 - KEY_BITS + 6))
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
     owner = (keys >> U(KEY_BITS)).astype(np.int64)
     held = np.bincount(owner, minlength=len(n))
@@ -152,12 +184,12 @@ def _binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _features(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], similarity: float, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in _blocks(batch.column(2).to_pylist()):
             lines = split_lines(texts)
             line, even, odd = line_hashes(lines)
-            keys, counts, need = line_keys(lines, similarity)
+            keys, counts, need = line_keys(lines, similarity, levels)
             rows = pa.array(lines.text + start)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(lines.pos.astype(np.int32)),
@@ -174,7 +206,7 @@ def line_features(texts: DataFrame, similarity: float) -> DataFrame:
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
     found = texts.select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").cast("binary").alias("text")).mapInArrow(
-        partial(_features, similarity=similarity),
+        partial(_features, similarity=similarity, levels=common_pairs(texts)),
         f"doc_id {kind}, version long, pos int, line long, even long, odd long, n int, need int, keys binary")
     return found.select(F.struct("doc_id", "version", "pos").alias("place"), "line", "even", "odd", "n", "need", "keys")
 

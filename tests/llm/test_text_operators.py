@@ -18,6 +18,7 @@ from opsledger.llm.graph import connected_components
 from opsledger.llm.language import predict_languages
 from opsledger.llm.line_dedup import repeated_line_groups, without_repeated_lines
 from opsledger.llm.line_quality import line_quality
+from opsledger.llm.line_words import line_features, shared_keys
 from opsledger.llm.suffix_tree import suffix_tree_scores
 from opsledger.llm.toxicity import toxicity_scores
 from opsledger.llm.warc import LoserTree, archive_pages, order, payload_digest
@@ -216,6 +217,13 @@ def test_similar_lines_equal_all_pairs(spark):
     assert stay == set(group)
 
 
+def test_common_words_do_not_bring_unlike_lines_together(spark):
+    """Made-up lines of 200 words each, which share nothing but two long words."""
+    lines = [" ".join(["internationalization", "responsibilities", *(f"w{i}x{k}" for k in range(198))]) for i in range(40)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert shared_keys(line_features(texts, 0.8), 0.8).count() == 0
+
+
 def test_short_repeated_lines_go(spark):
     rows = [(1, "All rights reserved.\nHome"), (2, "all rights reserved\n--\n--\nhome!")]
     got = {r.document.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
