@@ -126,18 +126,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _blocks(batch.column(0).to_pylist()):
             lines = split_lines(texts)
             np.add.at(counts, (_pairs(lines, lines.n > 1)[0] & U(len(counts) - 1)).astype(np.int64), 1)
-    several = np.flatnonzero(counts > 1)
-    yield pa.RecordBatch.from_arrays([pa.array(several), pa.array(counts[several])], names=["slot", "count"])
+    yield pa.RecordBatch.from_arrays([pa.array([np.log2(np.maximum(counts, 1)).astype(np.uint8).tobytes()])], names=["levels"])
 
 
 def common_pairs(texts: DataFrame) -> np.ndarray:
     """How common pairs are, by the last bits of their hash: 0 for up to one in a sample, 1 for two or three, 2 for up to seven and so on."""
     share = min(1.0, SAMPLE_TEXTS / max(texts.count(), 1))
     sample = texts.select(F.lower("text").cast("binary").alias("text")).sample(share, seed=1).repartition(1)
-    found = sample.mapInArrow(_count_pairs, "slot long, count long").toPandas()
-    levels = np.zeros(1 << COUNT_BITS, np.uint8)
-    levels[found["slot"].to_numpy(np.int64)] = np.log2(found["count"].to_numpy(np.float64)).astype(np.uint8)
-    return levels
+    # One value of fixed size: a row for each pair would take hundreds of megabytes of the driver's memory.
+    found = sample.mapInArrow(_count_pairs, "levels binary").first()
+    return np.frombuffer(found.levels, np.uint8) if found else np.zeros(1 << COUNT_BITS, np.uint8)
 
 
 def line_keys(lines: Lines, similarity: float, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

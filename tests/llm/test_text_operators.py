@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from opsledger.llm.graph import connected_components
 from opsledger.llm.language import predict_languages
 from opsledger.llm.line_dedup import repeated_line_groups, without_repeated_lines
 from opsledger.llm.line_quality import line_quality
-from opsledger.llm.line_words import line_features, shared_keys
+from opsledger.llm.line_words import common_pairs, line_features, shared_keys
 from opsledger.llm.suffix_tree import suffix_tree_scores
 from opsledger.llm.toxicity import toxicity_scores
 from opsledger.llm.warc import LoserTree, archive_pages, order, payload_digest
@@ -224,6 +225,24 @@ def test_common_words_do_not_bring_unlike_lines_together(spark):
     assert shared_keys(line_features(texts, 0.8), 0.8).count() == 0
 
 
+def test_common_pairs_take_little_memory(spark):
+    """Made-up text with 200,000 pairs of words, each found twice, read without Arrow."""
+    text = " ".join(f"w{i}" for i in range(200_000))
+    texts = spark.createDataFrame([(text,), (text,)], "text string")
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")
+    tracemalloc.start()
+    try:
+        levels = common_pairs(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(arrow, before)
+    assert np.count_nonzero(levels) > 190_000 and levels.max() >= 1
+    assert peak < 24 << 20
+
+
 def test_short_repeated_lines_go(spark):
     rows = [(1, "All rights reserved.\nHome"), (2, "all rights reserved\n--\n--\nhome!")]
     got = {r.document.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
